@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,19 @@ class HistoryTables:
 
     log: DataFrame
     scope: str = "name"
+    persist: bool = True
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a fold that several tables and joins read.
+
+        Without it each branch of a report would re-scan and re-parse the log,
+        since branches prune the fold differently and their exchanges cannot
+        be shared. Memory-and-disk storage spills rather than fails, and a lost
+        block is recomputed from lineage.
+        """
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+
     # -- deduplicated events per kind
     @cached_property
     def pod_events(self) -> DataFrame:
@@ -63,15 +75,15 @@ class HistoryTables:
     # -- per-uid folds
     @cached_property
     def pods(self) -> DataFrame:
-        return L.fold_pods(self.pod_events)
+        return self._keep(L.fold_pods(self.pod_events))
 
     @cached_property
     def pvs(self) -> DataFrame:
-        return L.fold_volumes(self.pv_events)
+        return self._keep(L.fold_volumes(self.pv_events))
 
     @cached_property
     def claims(self) -> DataFrame:
-        return L.fold_claims(self.pvc_events, L.bind_events(self.pv_events))
+        return self._keep(L.fold_claims(self.pvc_events, L.bind_events(self.pv_events)))
 
     # -- the eight tables
     @cached_property
@@ -125,9 +137,9 @@ class HistoryTables:
         return {t: self.table(t) for t in TABLES}
 
 
-def build_history(log: DataFrame, scope: str = "name") -> HistoryTables:
+def build_history(log: DataFrame, scope: str = "name", persist: bool = True) -> HistoryTables:
     """History tables of a watch log (kind, observed_at, json)."""
-    return HistoryTables(log=log, scope=scope)
+    return HistoryTables(log=log, scope=scope, persist=persist)
 
 
 @dataclass
