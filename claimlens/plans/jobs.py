@@ -18,9 +18,12 @@ from claimlens.operators import events as E
 from claimlens.operators import lifecycle as L
 from claimlens.operators import mounts as M
 from claimlens.operators.flatten import claim_specs, container_claim_mounts, volume_specs
+from claimlens.plans import analytics as A
+from claimlens.plans import quality as Q
 from claimlens.plans import reports as R
 from claimlens.plans.history import HistoryTables, build_history, kind_events
 from claimlens.sources import decode as D
+from claimlens.sources import store as S
 from claimlens.sources.watch_log import (
     PV,
     PVC,
@@ -252,3 +255,148 @@ def resource_counts(spark, data_dir):
 
 def cluster_listing(spark, data_dir):
     return read_cluster_listing(spark, table_path(data_dir, "cluster_listing"))
+
+
+# ---- analytics ----------------------------------------------------------------------------
+
+# Namespaces the trailing-window job looks at by default: the cluster's default namespace.
+DEFAULT_WINDOW_NAMESPACES = ["default"]
+
+
+def _hist_and_as_of(spark, data_dir):
+    h = history(spark, data_dir)
+    return h, end_of_capture(h.log)
+
+
+def space_by_namespace(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.space_by_namespace(h, a)
+
+
+def namespaces_for_volume(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.namespaces_for_volume(h, a)
+
+
+def apps_on_volume(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.apps_on_volume(h, a)
+
+
+def storage_touched_in_window(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.storage_touched_in_window(h, DEFAULT_WINDOW_NAMESPACES, a, days=30)
+
+
+def volume_idle_time(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.volume_idle_time(h, a)
+
+
+def app_set_changes(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.app_set_changes(h, a)
+
+
+def volume_creation_rate(spark, data_dir):
+    return A.volume_creation_rate(history(spark, data_dir))
+
+
+def containers_using_claim(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.containers_using_claim(h, a)
+
+
+def pods_started_in_claim_lifetime(spark, data_dir):
+    return A.pods_started_in_claim_lifetime(history(spark, data_dir))
+
+
+def close_vanished_objects(spark, data_dir):
+    listing = cluster_listing(spark, data_dir)
+    listed_at = listing.agg(F.max("listed_at").alias("m")).first()["m"]
+    return A.close_vanished_objects(history(spark, data_dir), listing, listed_at)
+
+
+def claim_bind_latency(spark, data_dir):
+    return A.claim_bind_latency(history(spark, data_dir))
+
+
+def released_volumes_leak(spark, data_dir):
+    return A.released_volumes_leak(history(spark, data_dir))
+
+
+def volume_peak_concurrency(spark, data_dir):
+    return A.volume_peak_concurrency(history(spark, data_dir))
+
+
+def volume_usage_intervals(spark, data_dir):
+    return A.volume_usage_intervals(history(spark, data_dir))
+
+
+def claim_overprovision(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.claim_overprovision(h, a)
+
+
+def namespace_storage_daily(spark, data_dir):
+    return A.namespace_storage_daily(history(spark, data_dir))
+
+
+def storage_demand_forecast(spark, data_dir):
+    return A.storage_demand_forecast(A.namespace_storage_daily(history(spark, data_dir)))
+
+
+def claim_name_reuse(spark, data_dir):
+    return A.claim_name_reuse(history(spark, data_dir))
+
+
+def claim_spec_history(spark, data_dir):
+    return A.claim_spec_history(claim_specs(kind_events(watch_log(spark, data_dir), PVC)))
+
+
+def volume_spec_history(spark, data_dir):
+    return A.volume_spec_history(volume_specs(kind_events(watch_log(spark, data_dir), PV)))
+
+
+def noisy_objects(spark, data_dir):
+    return A.noisy_objects(E.replay_dedup(D.decode_events(watch_log(spark, data_dir))))
+
+
+def nfs_server_usage(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.nfs_server_usage(h, a)
+
+
+def image_storage_footprint(spark, data_dir):
+    h, a = _hist_and_as_of(spark, data_dir)
+    return A.image_storage_footprint(h, a)
+
+
+def namespace_pod_churn(spark, data_dir):
+    return A.namespace_pod_churn(history(spark, data_dir))
+
+
+def approx_distinct_pods_per_volume(spark, data_dir):
+    return A.approx_distinct_pods_per_volume(history(spark, data_dir))
+
+
+def approx_pod_lifetime_quantiles(spark, data_dir):
+    return A.approx_pod_lifetime_quantiles(history(spark, data_dir))
+
+
+def shared_storage_groups(spark, data_dir):
+    return A.shared_storage_groups(history(spark, data_dir))
+
+
+def log_quality_summary(spark, data_dir):
+    return Q.log_quality_summary(watch_log(spark, data_dir))
+
+
+def relist_recovery(spark, data_dir):
+    log = watch_log(spark, data_dir)
+    return Q.relist_recovery(log, E.replay_dedup(D.decode_events(log)))
+
+
+def adhoc_sql(spark, data_dir):
+    """Example of user SQL over the tables: the node of every running pod, read from the raw JSON."""
+    return S.node_of_each_running_pod(spark, history(spark, data_dir).tables())
