@@ -137,11 +137,55 @@ def fold_claims(pvc_events: DataFrame, binds: DataFrame) -> DataFrame:
         F.max(_when(pend, s)).alias("upd_seq"),
         F.max_by(F.struct("pv_uid", "bind_time"), _when(bind, s)).alias("bnd"),
         F.min(_when(bind, s)).alias("first_bind_seq"),
+        F.max(_when(bind, s)).alias("last_bind_seq"),
         F.max_by("close_time", _when(dele, s)).alias("close_time"),
         F.max(_when(dele, s)).alias("last_del_seq"),
     )
 
 
+# ---- merging folds of two slices of a log --------------------------------------------
+# Every fold column is a first or last by log position, so folds of disjoint
+# slices combine associatively: re-aggregate the union, keeping each value
+# with the position that chose it.
+
+
+def merge_pod_folds(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("uid").agg(
+        F.min_by("ins", "add_seq").alias("ins"),
+        F.min("add_seq").alias("add_seq"),
+        F.max_by("close_time", "last_del_seq").alias("close_time"),
+        F.max("last_del_seq").alias("last_del_seq"),
+        F.min("first_del_seq").alias("first_del_seq"),
+    )
+
+
+def merge_volume_folds(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("uid").agg(
+        F.min_by("ins", "add_seq").alias("ins"),
+        F.min("add_seq").alias("add_seq"),
+        F.max_by("upd", "upd_seq").alias("upd"),
+        F.max("upd_seq").alias("upd_seq"),
+        F.max_by("close_time", "last_del_seq").alias("close_time"),
+        F.max("last_del_seq").alias("last_del_seq"),
+        F.max("last_bind_seq").alias("last_bind_seq"),
+    )
+
+
+def merge_claim_folds(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("uid").agg(
+        F.max_by("ups", "last_add_seq").alias("ups"),
+        F.max("last_add_seq").alias("last_add_seq"),
+        F.min("first_add_seq").alias("first_add_seq"),
+        F.max_by("upd", "upd_seq").alias("upd"),
+        F.max("upd_seq").alias("upd_seq"),
+        F.max_by("bnd", "last_bind_seq").alias("bnd"),
+        F.min("first_bind_seq").alias("first_bind_seq"),
+        F.max("last_bind_seq").alias("last_bind_seq"),
+        F.max_by("close_time", "last_del_seq").alias("close_time"),
+        F.max("last_del_seq").alias("last_del_seq"),
+    )
+
+
 # ---- table views over the folds -------------------------------------------------
 
 
@@ -258,7 +302,7 @@ def _after(a: str, b: str):
     return F.when(F.col(a) > F.col(b), F.col(a))
 
 
-def resource_versions(pods: DataFrame, pvs: DataFrame, claims: DataFrame) -> DataFrame:
+def resource_versions(pods: DataFrame, pvs: DataFrame, claims: DataFrame, positions: bool = False) -> DataFrame:
     """Version of the last applied event per watched kind, in log order.
 
     Applied means it changed a table: the first ADDED of a pod or volume,
@@ -290,6 +334,18 @@ def resource_versions(pods: DataFrame, pvs: DataFrame, claims: DataFrame) -> Dat
     # and they are counted there already; claim rows contribute claim events only.
     rows = pod_last.unionByName(pv_last).unionByName(claim_last).filter(F.col("s").isNotNull())
     per_kind = rows.groupBy(F.col("s.kind").alias("resource")).agg(F.max("s").alias("s"))
+    if positions:
+        return per_kind
+    return resource_version_rows(per_kind)
+
+
+def last_applied(pods: DataFrame, pvs: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per kind, the log position of the last applied event (resource, s)."""
+    return resource_versions(pods, pvs, claims, positions=True)
+
+
+def resource_version_rows(per_kind: DataFrame) -> DataFrame:
+    """The resume-point table from per-kind last applied positions (resource, s)."""
     return per_kind.select(
         "resource",
         F.when(F.col("resource") == PV, F.lit("default")).otherwise(F.lit("")).alias("namespace"),

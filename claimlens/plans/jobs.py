@@ -19,12 +19,15 @@ from claimlens.operators import lifecycle as L
 from claimlens.operators import mounts as M
 from claimlens.operators.flatten import claim_specs, container_claim_mounts, volume_specs
 from claimlens.plans import analytics as A
+from claimlens.plans import incremental as I
 from claimlens.plans import quality as Q
 from claimlens.plans import reports as R
 from claimlens.plans.history import HistoryTables, build_history, kind_events
 from claimlens.sources import decode as D
 from claimlens.sources import store as S
+from claimlens.streaming import history as SH
 from claimlens.sources.watch_log import (
+    WATCH_LOG_SCHEMA,
     PV,
     PVC,
     read_cluster_listing,
@@ -400,3 +403,84 @@ def relist_recovery(spark, data_dir):
 def adhoc_sql(spark, data_dir):
     """Example of user SQL over the tables: the node of every running pod, read from the raw JSON."""
     return S.node_of_each_running_pod(spark, history(spark, data_dir).tables())
+
+
+# ---- whole jobs: stored tables, merges and streams ------------------------------------------
+
+
+def history_tables(spark, data_dir):
+    """Build the eight tables from the whole log and write them (replacing the last run's)."""
+    store = I.HistoryStore(spark, I.store_root(spark, data_dir, "history_tables"))
+    return store.build(watch_log(spark, data_dir))
+
+
+def incremental_history_merge(spark, data_dir, cutoff=None):
+    """Store the tables of the log up to ``cutoff`` (default: mid-capture), then merge the rest."""
+    log = watch_log(spark, data_dir)
+    if cutoff is None:
+        b = log.agg(F.min("observed_at").alias("lo"), F.max("observed_at").alias("hi")).first()
+        cutoff = b["lo"] + (b["hi"] - b["lo"]) / 2
+    store = I.HistoryStore(spark, I.store_root(spark, data_dir, "incremental_history_merge"))
+    store.build(log.filter(F.col("observed_at") <= F.lit(cutoff)))
+    return store.merge(log.filter(F.col("observed_at") > F.lit(cutoff)))
+
+
+def _streamed_store(spark, data_dir, job):
+    """Stream the folder's log into a fresh store and wait for it to catch up."""
+    import uuid
+
+    root = f"{I.store_root(spark, data_dir, job)}/run-{uuid.uuid4().hex[:12]}"
+    store = I.HistoryStore(spark, root)
+    src = table_path(data_dir, "watch_log")
+    q = SH.stream_history(SH.watch_log_stream(spark, src, max_files_per_trigger=1), store, f"{root}/_stream")
+    q.awaitTermination()
+    return store
+
+
+def stream_history(spark, data_dir):
+    return _streamed_store(spark, data_dir, "stream_history").counts()
+
+
+def stream_late_bind(spark, data_dir):
+    return _streamed_store(spark, data_dir, "stream_late_bind").table("pvc")
+
+
+def stream_mount_repair(spark, data_dir):
+    return _streamed_store(spark, data_dir, "stream_mount_repair").table("pod_mount")
+
+
+def stream_live_usage(spark, data_dir):
+    return R.volumes_for_pods_running(_streamed_store(spark, data_dir, "stream_live_usage").history())
+
+
+def watch_log_stream(spark, data_dir):
+    import uuid
+
+    root = f"{I.store_root(spark, data_dir, 'watch_log_stream')}/run-{uuid.uuid4().hex[:12]}"
+    q = SH.copy_stream(SH.watch_log_stream(spark, table_path(data_dir, "watch_log")), f"{root}/rows", f"{root}/_stream")
+    q.awaitTermination()
+    return spark.read.schema(WATCH_LOG_SCHEMA).parquet(f"{root}/rows")
+
+
+def _memory_run(spark, df, job, data_dir, mode):
+    import uuid
+
+    name = f"{job}_{uuid.uuid4().hex[:8]}"
+    root = f"{I.store_root(spark, data_dir, job)}/run-{uuid.uuid4().hex[:12]}"
+    SH.run_to_table(df, name, f"{root}/_stream", mode=mode).awaitTermination()
+    return spark.table(name)
+
+
+def stream_replay_dedup(spark, data_dir):
+    stream = SH.watch_log_stream(spark, table_path(data_dir, "watch_log"))
+    return _memory_run(spark, SH.stream_replay_dedup(stream), "stream_replay_dedup", data_dir, "append")
+
+
+def stream_event_rate(spark, data_dir):
+    stream = SH.watch_log_stream(spark, table_path(data_dir, "watch_log"))
+    return _memory_run(spark, SH.stream_event_rate(stream), "stream_event_rate", data_dir, "complete")
+
+
+def export_history_database(spark, data_dir):
+    """The tables as a portable SQL script (schema reset, then inserts), one statement per row."""
+    return S.sql_script(history(spark, data_dir).tables())

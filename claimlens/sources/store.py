@@ -73,6 +73,51 @@ def _column_types(name: str) -> str:
     return ", ".join(parts)
 
 
+def _literal(col: str, dtype) -> "F.Column":
+    from pyspark.sql import types as T
+
+    c = F.col(col)
+    if isinstance(dtype, T.StringType):
+        txt = F.concat(F.lit("'"), F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("''")), F.lit("'"))
+    elif isinstance(dtype, T.TimestampType):
+        txt = F.concat(F.lit("'"), F.date_format(F.to_utc_timestamp(c, "UTC"), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("'"))
+    elif isinstance(dtype, T.BooleanType):
+        txt = F.when(c, F.lit("TRUE")).otherwise(F.lit("FALSE"))
+    else:
+        txt = c.cast("string")
+    return F.when(c.isNull(), F.lit("NULL")).otherwise(txt)
+
+
+def sql_script(tables: dict[str, DataFrame]) -> DataFrame:
+    """The tables as SQL statements that reset a database's schema and load the rows.
+
+    One row per statement (``table``, ``step``, ``statement``): ``DROP TABLE``
+    and ``CREATE TABLE`` (step 0 and 1) then one ``INSERT`` per row (step 2),
+    built on the executors. Write it out with ``write.text`` ordered by step,
+    or feed it to any SQL client; :func:`export_jdbc` is the direct route when
+    a JDBC driver is available.
+    """
+    parts = []
+    spark = None
+    for name, df in tables.items():
+        spark = df.sparkSession
+        cols = ", ".join(df.columns)
+        values = F.concat_ws(", ", *[_literal(f.name, f.dataType) for f in df.schema.fields])
+        inserts = df.select(
+            F.lit(name).alias("table"), F.lit(2).alias("step"),
+            F.concat(F.lit(f"INSERT INTO {name} ({cols}) VALUES ("), values, F.lit(");")).alias("statement"),
+        )
+        ddl = spark.createDataFrame(
+            [(name, 0, f"DROP TABLE IF EXISTS {name};"), (name, 1, f"CREATE TABLE {name} ({EXPORT_DDL[name]});")],
+            "table string, step int, statement string",
+        )
+        parts.append(ddl.unionByName(inserts))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame], prefix: str = "") -> list[str]:
     """Register the tables as temporary views for ad hoc SQL; returns the view names.
 
@@ -103,4 +148,4 @@ def node_of_each_running_pod(spark: SparkSession, tables: dict[str, DataFrame])
     )
 
 
-__all__ = ["EXPORT_DDL", "adhoc_sql", "export_jdbc", "register_views", "write_tables"]
+__all__ = ["EXPORT_DDL", "adhoc_sql", "export_jdbc", "register_views", "sql_script", "write_tables"]
