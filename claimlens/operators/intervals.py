@@ -102,3 +102,56 @@ def stab(
     )
     hits = pe.join(iv, on=[*keys, "level", "block"], how="inner")
     return hits.groupBy(*keys, point).agg(fn("_v").alias(out))
+
+
+def stab_before(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: list[str],
+    lo: str,
+    hi: str,
+    order: str,
+    value: str,
+    point: str,
+    point_order: str,
+    out: str,
+    strict: bool,
+    bucket_width: int,
+) -> DataFrame:
+    """Per distinct (keys, point, point_order): max of ``value`` over intervals that
+    contain ``point`` and whose ``order`` is below ``point_order`` (``<`` when
+    ``strict``, else ``<=``).
+
+    The containment axis is cut into dyadic blocks as in :func:`stab`; inside
+    each (key, level, block) the order condition is a running maximum along
+    ``order``, computed by :func:`claimlens.operators.sweeps.running_total`
+    split into buckets of ``bucket_width``, so a hot key never lands in one
+    task and no (point, interval) pairs are formed.
+    """
+    from claimlens.operators.sweeps import running_total
+
+    iv_rank, pt_rank = (1, 0) if strict else (0, 1)
+    iv = dyadic_cover(intervals.filter(F.col(lo) <= F.col(hi)), lo, hi)
+    iv = iv.select(
+        *keys, F.explode("blocks").alias("b"), F.col(order).cast("long").alias("_o"),
+        F.col(value).cast("long").alias("_v"), F.lit(iv_rank).alias("_r"),
+        F.lit(None).cast("long").alias("_p"), F.lit(None).cast("long").alias("_q"),
+    )
+    pts = points.select(*keys, point, point_order).filter(
+        F.col(point).isNotNull() & F.col(point_order).isNotNull()
+    ).distinct()
+    pe = ancestors(pts, point).select(
+        *keys, F.explode("blocks").alias("b"), F.col(point_order).cast("long").alias("_o"),
+        F.lit(None).cast("long").alias("_v"), F.lit(pt_rank).alias("_r"),
+        F.col(point).cast("long").alias("_p"), F.col(point_order).cast("long").alias("_q"),
+    )
+    rows = iv.unionByName(pe).select(
+        *keys, F.col("b.level").alias("level"), F.col("b.block").alias("block"), "_o", "_v", "_r", "_p", "_q"
+    )
+    bucket = F.floor(F.col("_o") / F.lit(bucket_width))
+    rows = running_total(rows, [*keys, "level", "block"], [F.col("_o"), F.col("_r")], bucket, F.col("_v"),
+                         how="max", out="_best")
+    hits = rows.filter(F.col("_p").isNotNull())
+    return hits.groupBy(*keys, F.col("_p").alias(point), F.col("_q").alias(point_order)).agg(
+        F.max("_best").alias(out)
+    )

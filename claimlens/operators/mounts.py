@@ -151,3 +151,21 @@ def pod_mounts(resolved: DataFrame) -> DataFrame:
 def step_rows(resolved: DataFrame, step: str) -> DataFrame:
     """Rows of one resolution rule, before the purge."""
     return resolved.filter(F.col("step") == step).select(*STEP_COLUMNS)
+
+
+def mode_differences(event_time: DataFrame, arrival: DataFrame) -> DataFrame:
+    """Container mounts whose claim uids differ between two pod_mount tables.
+
+    Per (pod_uid, container_name, pvc_name): the sorted uid lists of each mode
+    (null written as ''), a group missing from one side counting as empty.
+    """
+    keys = ["pod_uid", "container_name", "pvc_name"]
+
+    def lists(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.coalesce("pvc_uid", F.lit("")))).alias(name))
+
+    j = lists(event_time, "event_time_uids").join(lists(arrival, "arrival_uids"), keys, "full")
+    empty = F.array().cast("array<string>")
+    j = j.select(*keys, F.coalesce("event_time_uids", empty).alias("event_time_uids"),
+                 F.coalesce("arrival_uids", empty).alias("arrival_uids"))
+    return j.filter(F.col("event_time_uids") != F.col("arrival_uids"))

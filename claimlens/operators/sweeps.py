@@ -50,7 +50,9 @@ def running_total(
     fn = F.sum if how == "sum" else F.max
     d = df.withColumn("_bk", bucket).withColumn("_val", value)
     per_bucket = d.groupBy(*keys, "_bk").agg(fn("_val").alias("_bval"))
-    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    # With no key the per-bucket table has one row per bucket (a calendar), small enough for one task.
+    outer = Window.partitionBy(*keys) if keys else Window
+    before = outer.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select(*keys, "_bk", fn("_bval").over(before).alias("_pre"))
     end = 0 if include_current else -1
     inside = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)

@@ -124,6 +124,20 @@ class HistoryTables:
     def pod_mount(self) -> DataFrame:
         return pod_mounts(self.resolved)
 
+    @cached_property
+    def resolved_arrival(self) -> DataFrame:
+        """Mount requests resolved in arrival order (before the purge)."""
+        from claimlens.operators.arrival import resolve_arrival_mounts
+
+        return resolve_arrival_mounts(self.mounts, self.pods, self.claims, self.pvc, self.scope)
+
+    @cached_property
+    def pod_mount_arrival(self) -> DataFrame:
+        """The pod_mount table in arrival mode."""
+        from claimlens.operators.arrival import pod_mounts_arrival
+
+        return pod_mounts_arrival(self.resolved_arrival)
+
     @cached_property
     def resource_version(self) -> DataFrame:
         return L.resource_versions(self.pods, self.pvs, self.claims)

@@ -292,3 +292,76 @@ MOUNT_ASOF_FORWARD_SQL = with_history(
 MOUNT_UNRESOLVED_SQL = with_history(
     "SELECT pod_uid, container_name, pvc_name, read_only, pvc_uid FROM resolved WHERE step = 'unresolved'"
 )
+
+
+_ARRIVAL = """
+pod_first_del AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY observed_at, rv NULLS FIRST, kind, trank) AS rn
+                 FROM ev WHERE kind = 'pods' AND type = 'DELETED') WHERE rn = 1
+),
+claim_first_add AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY observed_at, rv NULLS FIRST, kind, trank) AS rn
+                 FROM ev WHERE kind = 'persistentvolumeclaims' AND type = 'ADDED') WHERE rn = 1
+),
+claim_last_del AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY observed_at DESC, rv DESC NULLS LAST, kind DESC, trank DESC) AS rn
+                 FROM ev WHERE kind = 'persistentvolumeclaims' AND type = 'DELETED') WHERE rn = 1
+),
+pos AS (
+  SELECT uid, what, row_number() OVER (ORDER BY observed_at, rv NULLS FIRST, kind, trank) AS p FROM (
+    SELECT uid, 'pod_add' AS what, observed_at, rv, kind, trank FROM pod_add
+    UNION ALL SELECT uid, 'pod_del', observed_at, rv, kind, trank FROM pod_first_del
+    UNION ALL SELECT uid, 'claim_add', observed_at, rv, kind, trank FROM claim_first_add
+    UNION ALL SELECT uid, 'claim_del', observed_at, rv, kind, trank FROM claim_last_del)
+),
+areq AS (
+  SELECT m.*, pa.p AS s, pd.p AS pod_del_p FROM mounts m
+  JOIN pos pa ON pa.uid = m.pod_uid AND pa.what = 'pod_add'
+  LEFT JOIN pos pd ON pd.uid = m.pod_uid AND pd.what = 'pod_del'
+),
+aclaims AS (
+  SELECT n.*, ca.p AS add_p, cd.p AS del_p FROM named n
+  JOIN pos ca ON ca.uid = n.pvc_uid AND ca.what = 'claim_add'
+  LEFT JOIN pos cd ON cd.uid = n.pvc_uid AND cd.what = 'claim_del'
+),
+aq AS (SELECT DISTINCT pvc_name, t, s FROM areq),
+a_back AS (
+  SELECT q.pvc_name, q.t, q.s, max(c.c) AS mb FROM aq q JOIN aclaims c ON c.name = q.pvc_name AND c.add_p < q.s
+    AND c.c <= q.t AND (c.del_p IS NULL OR c.del_p > q.s OR c.d >= q.t) GROUP BY ALL
+),
+a_fwd AS (
+  SELECT q.pvc_name, q.t, q.s, min(c.c) AS mf FROM aq q JOIN aclaims c ON c.name = q.pvc_name AND c.add_p < q.s
+    AND c.c >= q.t AND (c.del_p IS NULL OR c.del_p > q.s OR c.d > q.t) GROUP BY ALL
+),
+a_bf AS (
+  SELECT r.pod_uid, r.pvc_name, arg_max(c.pvc_uid, c.add_p) AS bf_uid, arg_max(c.c, c.add_p) AS bf_create
+  FROM (SELECT DISTINCT pod_uid, pvc_name, s, pod_del_p FROM areq) r JOIN aclaims c ON c.name = r.pvc_name
+    AND c.add_p > r.s AND (r.pod_del_p IS NULL OR c.add_p < r.pod_del_p)
+  GROUP BY r.pod_uid, r.pvc_name
+),
+a_res AS (
+  SELECT m.pod_uid, m.container_name, m.pvc_name, m.read_only,
+         coalesce(bf.bf_uid, c.pvc_uid) AS pvc_uid,
+         CASE WHEN bf.bf_uid IS NOT NULL THEN bf.bf_create ELSE c.c END AS claim_create
+  FROM areq m
+  LEFT JOIN a_back b ON b.pvc_name = m.pvc_name AND b.t = m.t AND b.s = m.s
+  LEFT JOIN a_fwd f ON f.pvc_name = m.pvc_name AND f.t = m.t AND f.s = m.s
+  LEFT JOIN aclaims c ON c.name = m.pvc_name AND c.c = coalesce(b.mb, f.mf) AND c.add_p < m.s
+  LEFT JOIN a_bf bf ON bf.pod_uid = m.pod_uid AND bf.pvc_name = m.pvc_name
+),
+a_purged AS (
+  SELECT r.pod_uid FROM a_res r JOIN pod p ON p.uid = r.pod_uid GROUP BY r.pod_uid
+  HAVING bool_or(r.pvc_uid IS NOT NULL AND p.delete_time IS NOT NULL AND r.claim_create > p.delete_time)
+)
+"""
+
+
+def with_arrival(select: str) -> str:
+    return "WITH " + HISTORY_CTES.strip() + ",\n" + _ARRIVAL.strip() + "\n" + select
+
+
+POD_MOUNTS_ARRIVAL_SQL = with_arrival(
+    "SELECT pod_uid, pvc_uid, container_name, pvc_name, read_only FROM a_res "
+    "WHERE pod_uid NOT IN (SELECT pod_uid FROM a_purged)"
+)
+MOUNT_BACKFILL_SQL = with_arrival("SELECT pod_uid, pvc_name, bf_uid AS pvc_uid FROM a_bf")

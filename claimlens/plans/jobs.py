@@ -196,6 +196,24 @@ def pod_mounts_by_namespace(spark, data_dir):
     return history(spark, data_dir, scope="namespace").pod_mount
 
 
+def pod_mounts_arrival(spark, data_dir):
+    return history(spark, data_dir).pod_mount_arrival
+
+
+def mount_backfill(spark, data_dir):
+    from claimlens.operators import arrival as AR
+
+    h = history(spark, data_dir)
+    positions = AR.log_positions(h.pods, h.claims)
+    req = AR.arrival_requests(h.mounts, positions)
+    return AR.mount_backfill(req, AR.arrival_claims(h.pvc, positions)).select("pod_uid", "pvc_name", "pvc_uid")
+
+
+def mount_mode_differences(spark, data_dir):
+    h = history(spark, data_dir)
+    return M.mode_differences(h.pod_mount, h.pod_mount_arrival)
+
+
 def cross_namespace_mounts(spark, data_dir):
     h = history(spark, data_dir)
     pod = h.pod.select(F.col("uid").alias("pod_uid"), F.col("namespace").alias("pod_namespace"))

@@ -67,3 +67,15 @@ def test_pv_durations_lists_live_volumes_first(spark, sf001):
     assert nulls == sorted(nulls, reverse=True)
     present = [d for d in deletes if d is not None]
     assert present == sorted(present)
+
+
+ARRIVAL_CASES = [
+    ("pod_mounts_arrival", J.pod_mounts_arrival, HS.POD_MOUNTS_ARRIVAL_SQL),
+    ("mount_backfill", J.mount_backfill, HS.MOUNT_BACKFILL_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ARRIVAL_CASES, ids=[c[0] for c in ARRIVAL_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_arrival_mode_matches_sql(spark, data_root, folder, name, job, sql):
+    _check(spark, f"{data_root}/{folder}", job, sql)

@@ -173,3 +173,41 @@ def test_row_order_partitioning_and_redelivery_change_nothing(spark, sf0001):
     shuffled = log.unionByName(log.sample(0.3, seed=7)).repartition(5, F.rand(3))
     again = Counter(tuple(r) for r in R.volumes_for_pods(build_history(shuffled)).collect())
     assert base == again and sum(base.values()) > 0
+
+
+def arrival_of(spark, log: LogBuilder):
+    h = build_history(log.frame(spark))
+    return Counter((r.pod_uid, r.container_name, r.pvc_name, r.pvc_uid) for r in h.pod_mount_arrival.collect())
+
+
+def test_running_pod_moves_to_a_recreated_claim_only_in_arrival_mode(spark):
+    b = LogBuilder()
+    b.claim("ADDED", "c1", "x", 0)
+    b.pod("ADDED", "p", "web", 1, mounts=["x"])
+    b.claim("DELETED", "c1", "x", 0, deleted=2)
+    b.claim("ADDED", "c2", "x", 3)
+    assert mounts_of(spark, b) == Counter({("p", "main", "x", "c1"): 1})
+    assert arrival_of(spark, b) == Counter({("p", "main", "x", "c2"): 1})
+
+
+def test_pod_deleted_before_its_claim_appears(spark):
+    b = LogBuilder()
+    b.pod("ADDED", "p", "web", 0, mounts=["x"])
+    b.pod("DELETED", "p", "web", 0, mounts=["x"], deleted=1)
+    b.claim("ADDED", "c1", "x", 2)
+    assert mounts_of(spark, b) == Counter()
+    assert arrival_of(spark, b) == Counter({("p", "main", "x", None): 1})
+    from claimlens.operators.mounts import mode_differences
+
+    h = build_history(b.frame(spark))
+    diff = [(r.pod_uid, r.event_time_uids, r.arrival_uids) for r in mode_differences(h.pod_mount, h.pod_mount_arrival).collect()]
+    assert diff == [("p", [], [""])]
+
+
+def test_late_claim_is_backfilled_in_arrival_mode(spark):
+    b = LogBuilder()
+    b.pod("ADDED", "p", "web", 2, mounts=["x"])
+    b.claim("ADDED", "c1", "x", 0)
+    b.claim("ADDED", "c2", "x", 1, ns="other")
+    assert mounts_of(spark, b) == Counter({("p", "main", "x", "c2"): 1})
+    assert arrival_of(spark, b) == Counter({("p", "main", "x", "c2"): 1})
