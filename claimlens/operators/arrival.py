@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.intervals import AXIS_MAX, AXIS_MIN, stab, stab_before, time_axis
 from claimlens.operators.mounts import MOUNT_COLUMNS, purge_flags, scope_keys
-from claimlens.operators.sweeps import DAY_MICROS, running_total, utc_day
+from claimlens.operators.sweeps import DAY_MICROS, materialize, running_total, utc_day
 
 POS_BUCKET = 1 << 16
 
@@ -50,14 +50,21 @@ def log_positions(pods_fold: DataFrame, claims_fold: DataFrame) -> DataFrame:
     return counted.select("uid", "what", F.col("pos").cast("long").alias("pos"))
 
 
-def _pos(positions: DataFrame, what: str, alias: str) -> DataFrame:
-    return positions.filter(F.col("what") == what).select("uid", F.col("pos").alias(alias))
+def per_uid_positions(positions: DataFrame) -> DataFrame:
+    """One row per uid: s / pod_del_pos for pods, add_pos / del_pos for claims."""
+    pos = F.col("pos")
+    return positions.groupBy("uid").agg(
+        F.max(F.when(F.col("what") == "pod_add", pos)).alias("s"),
+        F.max(F.when(F.col("what") == "pod_del", pos)).alias("pod_del_pos"),
+        F.max(F.when(F.col("what") == "claim_add", pos)).alias("add_pos"),
+        F.max(F.when(F.col("what") == "claim_del", pos)).alias("del_pos"),
+    )
 
 
 def arrival_claims(claims: DataFrame, positions: DataFrame) -> DataFrame:
-    """Named claims with their creation/deletion times (micros) and log positions."""
+    """Named claims with their creation/deletion times and log positions (from :func:`per_uid_positions`)."""
     c = claims.filter(F.col("name").isNotNull() & F.col("create_time").isNotNull())
-    c = c.join(_pos(positions, "claim_add", "add_pos"), "uid").join(_pos(positions, "claim_del", "del_pos"), "uid", "left")
+    c = c.join(positions.filter(F.col("add_pos").isNotNull()).select("uid", "add_pos", "del_pos"), "uid")
     return c.select(
         "name", "namespace", F.col("uid").alias("pvc_uid"), F.col("create_time").alias("c"),
         F.col("delete_time").alias("d"), "add_pos", "del_pos",
@@ -66,8 +73,8 @@ def arrival_claims(claims: DataFrame, positions: DataFrame) -> DataFrame:
 
 def arrival_requests(mounts: DataFrame, positions: DataFrame) -> DataFrame:
     """Mount requests with the pod's first ADDED and first DELETED positions."""
-    m = mounts.join(_pos(positions, "pod_add", "s").withColumnRenamed("uid", "pod_uid"), "pod_uid")
-    return m.join(_pos(positions, "pod_del", "pod_del_pos").withColumnRenamed("uid", "pod_uid"), "pod_uid", "left")
+    p = positions.filter(F.col("s").isNotNull()).select(F.col("uid").alias("pod_uid"), "s", "pod_del_pos")
+    return mounts.join(p, "pod_uid")
 
 
 def resolve_at_arrival(req: DataFrame, claims: DataFrame, scope: str = "name") -> DataFrame:
@@ -131,9 +138,9 @@ def resolve_arrival_mounts(mounts: DataFrame, pods_fold: DataFrame, claims_fold:
                            scope: str = "name") -> DataFrame:
     """Every mount request resolved in arrival order, backfilled, with purge flags."""
     keys = scope_keys(scope)
-    positions = log_positions(pods_fold, claims_fold)
-    ac = arrival_claims(claims, positions)
-    req = arrival_requests(mounts, positions)
+    positions = materialize(per_uid_positions(log_positions(pods_fold, claims_fold)))
+    ac = materialize(arrival_claims(claims, positions))
+    req = materialize(arrival_requests(mounts, positions))
     res = resolve_at_arrival(req, ac, scope)
     m = req.withColumn("name", F.col("pvc_name")).withColumn("tu", F.unix_micros("pod_create"))
     if scope == "namespace":

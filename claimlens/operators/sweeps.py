@@ -15,6 +15,22 @@ from pyspark.sql import functions as F
 DAY_MICROS = 86_400_000_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame that many later branches read, once.
+
+    With a checkpoint folder configured on the session this is an eager
+    ``checkpoint()``: the rows are written to that shared folder and the
+    lineage is cut, so later plans stay small and a lost executor does not
+    force recomputation. Without one, the frame is persisted (memory and
+    disk) instead.
+    """
+    from pyspark import StorageLevel
+
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def utc_day(ts: Column) -> Column:
     """Start of the UTC day of a timestamp, whatever the session time zone."""
     us = F.unix_micros(ts)

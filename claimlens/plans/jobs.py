@@ -18,6 +18,7 @@ from claimlens.operators import events as E
 from claimlens.operators import lifecycle as L
 from claimlens.operators import mounts as M
 from claimlens.operators.flatten import claim_specs, container_claim_mounts, volume_specs
+from claimlens.operators.sweeps import materialize
 from claimlens.plans import analytics as A
 from claimlens.plans import incremental as I
 from claimlens.plans import quality as Q
@@ -204,7 +205,7 @@ def mount_backfill(spark, data_dir):
     from claimlens.operators import arrival as AR
 
     h = history(spark, data_dir)
-    positions = AR.log_positions(h.pods, h.claims)
+    positions = materialize(AR.per_uid_positions(AR.log_positions(h.pods, h.claims)))
     req = AR.arrival_requests(h.mounts, positions)
     return AR.mount_backfill(req, AR.arrival_claims(h.pvc, positions)).select("pod_uid", "pvc_name", "pvc_uid")
 
