@@ -26,9 +26,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     from pyspark import StorageLevel
 
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        # persisted first, so writing the checkpoint does not recompute the rows
+        out = kept.checkpoint()
+        kept.unpersist()
+        return out
+    return kept
 
 
 def utc_day(ts: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.operators.sweeps import DAY_MICROS, lit_ts, running_total, utc_day
+from claimlens.operators.sweeps import DAY_MICROS, lit_ts, materialize, running_total, utc_day
 from claimlens.plans.reports import usage
 
 
@@ -111,18 +111,18 @@ def app_set_changes(h, as_of) -> DataFrame:
         F.col("pod_delete_time").isNull(), last_day
     ).otherwise(F.least(last_day, _day_index(F.col("pod_delete_time") - F.expr("INTERVAL 1 MICROSECOND"))))
     spans = x.select("pv_uid", "pv_name", "image", first.alias("s"), last.alias("e")).filter(F.col("s") <= F.col("e"))
+    spans = materialize(spans)
     keys = ["pv_uid", "image"]
     spans = running_total(
         spans, keys, [F.col("s"), F.col("e")], F.floor(F.col("s") / 32), F.col("e"), how="max",
         out="prev_end", include_current=False,
     )
     spans = spans.withColumn("new_run", F.col("prev_end").isNull() | (F.col("s") > F.col("prev_end") + 1))
-    run_id = F.sum(F.col("new_run").cast("long")).over(
-        Window.partitionBy(*keys).orderBy("s", "e").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    runs = spans.withColumn("run", run_id).groupBy("pv_uid", "pv_name", "image", "run").agg(
+    spans = running_total(spans, keys, [F.col("s"), F.col("e")], F.floor(F.col("s") / 32),
+                          F.col("new_run").cast("long"), out="run")
+    runs = materialize(spans.groupBy("pv_uid", "pv_name", "image", "run").agg(
         F.min("s").alias("s"), F.max("e").alias("e")
-    )
+    ))
     first_day = runs.groupBy("pv_uid").agg(F.min("s").alias("vol_first"))
     runs = runs.join(first_day, "pv_uid")
     gains = runs.filter(F.col("s") > F.col("vol_first")).select(
@@ -248,17 +248,20 @@ def volume_peak_concurrency(h) -> DataFrame:
     A sweep over +1 (pod start) and -1 (pod end) events; at equal times ends
     come first, as [start, end) lives that touch do not overlap.
     """
-    lives = _pod_volume_lives(h)
+    lives = materialize(_pod_volume_lives(h))
     starts = lives.select("pv_uid", "pv_name", F.col("pod_create_time").alias("t"), F.lit(1).alias("delta"))
     ends = lives.filter(F.col("pod_delete_time").isNotNull()).select(
         "pv_uid", "pv_name", F.col("pod_delete_time").alias("t"), F.lit(-1).alias("delta")
     )
     ev = starts.unionByName(ends)
     ev = running_total(ev, ["pv_uid"], [F.col("t"), F.col("delta")], utc_day(F.col("t")), F.col("delta"), out="level")
-    per = ev.groupBy("pv_uid", "pv_name").agg(F.max("level").alias("peak_pods"))
-    at_peak = ev.join(per.select("pv_uid", "peak_pods"), "pv_uid").filter(F.col("level") == F.col("peak_pods"))
-    first = at_peak.groupBy("pv_uid").agg(F.min("t").alias("peak_at"))
-    return per.join(first, "pv_uid").select("pv_uid", "pv_name", F.col("peak_pods").cast("long").alias("peak_pods"), "peak_at")
+    # the highest level, and among equal levels the earliest time: one aggregate
+    best = F.max(F.struct(F.col("level"), (-F.unix_micros("t")).alias("neg_t")))
+    per = ev.groupBy("pv_uid", "pv_name").agg(best.alias("b"))
+    return per.select(
+        "pv_uid", "pv_name", F.col("b.level").cast("long").alias("peak_pods"),
+        F.timestamp_micros(-F.col("b.neg_t")).alias("peak_at"),
+    )
 
 
 _FAR_FUTURE = 253402300799000000  # 9999-12-31T23:59:59Z in microseconds: "never ends"
@@ -266,7 +269,7 @@ _FAR_FUTURE = 253402300799000000  # 9999-12-31T23:59:59Z in microseconds: "never
 
 def volume_usage_intervals(h) -> DataFrame:
     """Maximal periods in which each volume had at least one pod (touching lives merge)."""
-    lives = _pod_volume_lives(h).select(
+    lives = materialize(_pod_volume_lives(h)).select(
         "pv_uid",
         F.col("pod_create_time").alias("s"),
         F.coalesce(F.unix_micros("pod_delete_time"), F.lit(_FAR_FUTURE)).alias("e_us"),
@@ -276,10 +279,9 @@ def volume_usage_intervals(h) -> DataFrame:
         out="prev_end", include_current=False,
     )
     lives = lives.withColumn("new_run", F.col("prev_end").isNull() | (F.unix_micros("s") > F.col("prev_end")))
-    run = F.sum(F.col("new_run").cast("long")).over(
-        Window.partitionBy("pv_uid").orderBy("s", "e_us").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    runs = lives.withColumn("run", run).groupBy("pv_uid", "run").agg(F.min("s").alias("start_time"), F.max("e_us").alias("e"))
+    lives = running_total(lives, ["pv_uid"], [F.col("s"), F.col("e_us")], utc_day(F.col("s")),
+                          F.col("new_run").cast("long"), out="run")
+    runs = lives.groupBy("pv_uid", "run").agg(F.min("s").alias("start_time"), F.max("e_us").alias("e"))
     end = F.when(F.col("e") < _FAR_FUTURE, F.timestamp_micros("e"))
     return runs.select("pv_uid", "start_time", end.alias("end_time"))
 

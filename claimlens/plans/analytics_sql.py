@@ -156,3 +156,25 @@ LOG_QUALITY_SUMMARY_SQL = with_history(
     "FROM raw GROUP BY kind) w LEFT JOIN (SELECT kind, count(*) AS n FROM decoded GROUP BY kind) d ON d.kind = w.kind "
     "LEFT JOIN (SELECT kind, count(*) AS n FROM ev GROUP BY kind) e ON e.kind = w.kind"
 )
+
+_DAY_SETS = (
+    f"(SELECT DISTINCT u.pv_uid, u.pv_name, days.d, k.image FROM usage u "
+    f"JOIN container k ON k.pod_uid = u.pod_uid AND k.name = u.container_name "
+    f"JOIN (SELECT unnest(generate_series(date_trunc('day', (SELECT min(pod_create_time) FROM usage)), "
+    f"date_trunc('day', {AS_OF}), INTERVAL 1 DAY)) AS d) days "
+    f"ON u.pod_create_time IS NOT NULL AND u.pod_create_time < days.d + INTERVAL 1 DAY "
+    f"AND (u.pod_delete_time IS NULL OR u.pod_delete_time > days.d))"
+)
+APP_SET_CHANGES_SQL = with_history(
+    f"SELECT pv_name, d AS period_start, "
+    f"coalesce(list_sort(list(image) FILTER (WHERE change = 'added')), []) AS added, "
+    f"coalesce(list_sort(list(image) FILTER (WHERE change = 'removed')), []) AS removed FROM ("
+    f"SELECT a.pv_uid, a.pv_name, a.d, a.image, 'added' AS change FROM {_DAY_SETS} a "
+    f"WHERE a.d > (SELECT min(f.d) FROM {_DAY_SETS} f WHERE f.pv_uid = a.pv_uid) "
+    f"AND NOT EXISTS (SELECT 1 FROM {_DAY_SETS} b WHERE b.pv_uid = a.pv_uid AND b.image = a.image "
+    f"AND b.d = a.d - INTERVAL 1 DAY) "
+    f"UNION ALL SELECT b.pv_uid, b.pv_name, b.d + INTERVAL 1 DAY, b.image, 'removed' FROM {_DAY_SETS} b "
+    f"WHERE b.d + INTERVAL 1 DAY <= date_trunc('day', {AS_OF}) "
+    f"AND NOT EXISTS (SELECT 1 FROM {_DAY_SETS} a WHERE a.pv_uid = b.pv_uid AND a.image = b.image "
+    f"AND a.d = b.d + INTERVAL 1 DAY)) GROUP BY pv_uid, pv_name, d"
+)

@@ -118,7 +118,7 @@ class HistoryTables:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return resolve_mounts(self.mounts, self.pvc, self.scope)
+        return self._keep(resolve_mounts(self.mounts, self.pvc, self.scope))
 
     @cached_property
     def pod_mount(self) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = [
     ("volume_peak_concurrency", J.volume_peak_concurrency, AS.VOLUME_PEAK_CONCURRENCY_SQL),
     ("volume_usage_intervals", J.volume_usage_intervals, AS.VOLUME_USAGE_INTERVALS_SQL),
     ("log_quality_summary", J.log_quality_summary, AS.LOG_QUALITY_SUMMARY_SQL),
+    ("app_set_changes", J.app_set_changes, AS.APP_SET_CHANGES_SQL),
 ]
 
 
