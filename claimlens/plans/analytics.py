@@ -470,12 +470,12 @@ def storage_demand_forecast(daily: DataFrame, horizon_days: int = 30) -> DataFra
     ``daily`` is :func:`namespace_storage_daily`; days from a namespace's first
     row to the last day of the whole series count, missing days as 0.
     """
-    bounds = daily.agg(F.max("day").alias("last")).first()
+    bounds = daily.agg(F.max(_day_index(F.col("day"))).alias("last")).first()
     if bounds is None or bounds["last"] is None:
         return daily.sparkSession.createDataFrame(
             [], "namespace string, days long, slope_bytes_per_day double, forecast_bytes double"
         )
-    last = _day_index(F.lit(bounds["last"]).cast("timestamp"))
+    last = F.lit(int(bounds["last"])).cast("long")
     d = daily.select("namespace", _day_index(F.col("day")).alias("d"), F.col("requested_bytes").cast("double").alias("y"))
     firsts = d.groupBy("namespace").agg(F.min("d").alias("d0"))
     cal = firsts.select("namespace", "d0", F.explode(F.sequence(F.col("d0"), last)).alias("d"))

@@ -10,6 +10,16 @@ from claimlens.plans.history_sql import with_history
 AS_OF = "(SELECT max(observed_at) FROM watch_log)"
 
 
+def _day(x: str) -> str:
+    """UTC day start of a TIMESTAMPTZ as a plain timestamp, whatever the session time zone."""
+    return f"date_trunc('day', ({x}) AT TIME ZONE 'UTC')"
+
+
+def _tz(x: str) -> str:
+    """A plain UTC timestamp back as TIMESTAMPTZ."""
+    return f"(({x}) AT TIME ZONE 'UTC')"
+
+
 def _live(c: str, d: str, a: str = AS_OF) -> str:
     return f"({c} IS NOT NULL AND {c} <= {a} AND ({d} IS NULL OR {d} > {a}))"
 
@@ -40,10 +50,11 @@ VOLUME_IDLE_TIME_SQL = with_history(
     f"ON x.pv_uid = v.uid WHERE {_live('v.create_time', 'v.delete_time')} AND NOT coalesce(x.busy, false)"
 )
 VOLUME_CREATION_RATE_SQL = with_history(
-    "SELECT d AS period_start, coalesce(n, 0) AS created, coalesce(n, 0) - lag(coalesce(n, 0)) OVER (ORDER BY d) AS delta "
-    "FROM (SELECT unnest(generate_series(min(date_trunc('day', create_time)), max(date_trunc('day', create_time)), "
-    "INTERVAL 1 DAY)) AS d FROM pv) cal LEFT JOIN (SELECT date_trunc('day', create_time) AS day, count(*) AS n "
-    "FROM pv GROUP BY 1) k ON k.day = cal.d"
+    f"SELECT {_tz('d')} AS period_start, coalesce(n, 0) AS created, "
+    f"coalesce(n, 0) - lag(coalesce(n, 0)) OVER (ORDER BY d) AS delta "
+    f"FROM (SELECT unnest(generate_series(min({_day('create_time')}), max({_day('create_time')}), "
+    f"INTERVAL 1 DAY)) AS d FROM pv) cal LEFT JOIN (SELECT {_day('create_time')} AS day, count(*) AS n "
+    f"FROM pv GROUP BY 1) k ON k.day = cal.d"
 )
 CONTAINERS_USING_CLAIM_SQL = with_history(
     f"SELECT m.pvc_name, p.name AS pod_name, m.container_name, m.read_only FROM pod_mount m "
@@ -81,11 +92,11 @@ CLAIM_OVERPROVISION_SQL = with_history(
     f"WHERE {_live('c.create_time', 'c.delete_time')}"
 )
 NAMESPACE_STORAGE_DAILY_SQL = with_history(
-    "SELECT c.namespace, cal.d AS day, count(*) AS claims, sum(coalesce(c.storage, 0)) AS requested_bytes "
-    "FROM (SELECT unnest(generate_series(min(date_trunc('day', create_time)), max(date_trunc('day', create_time)), "
-    "INTERVAL 1 DAY)) AS d FROM pvc WHERE namespace IS NOT NULL) cal JOIN pvc c "
-    "ON c.namespace IS NOT NULL AND c.create_time <= cal.d + INTERVAL 1 DAY "
-    "AND (c.delete_time IS NULL OR c.delete_time > cal.d + INTERVAL 1 DAY) GROUP BY ALL"
+    f"SELECT c.namespace, {_tz('cal.d')} AS day, count(*) AS claims, sum(coalesce(c.storage, 0)) AS requested_bytes "
+    f"FROM (SELECT unnest(generate_series(min({_day('create_time')}), max({_day('create_time')}), "
+    f"INTERVAL 1 DAY)) AS d FROM pvc WHERE namespace IS NOT NULL) cal JOIN pvc c "
+    f"ON c.namespace IS NOT NULL AND c.create_time <= {_tz('cal.d + INTERVAL 1 DAY')} "
+    f"AND (c.delete_time IS NULL OR c.delete_time > {_tz('cal.d + INTERVAL 1 DAY')}) GROUP BY ALL"
 )
 CLAIM_NAME_REUSE_SQL = with_history(
     "SELECT g.namespace, g.name, g.generations, g.first_create, g.last_create, "
@@ -117,9 +128,9 @@ IMAGE_STORAGE_FOOTPRINT_SQL = with_history(
     f"LEFT JOIN pvc c ON c.uid = x.pvc_uid LEFT JOIN pv v ON v.uid = c.pv_uid GROUP BY image"
 )
 NAMESPACE_POD_CHURN_SQL = with_history(
-    "SELECT namespace, day, sum(c) AS created, sum(d) AS deleted FROM ("
-    "SELECT namespace, date_trunc('day', create_time) AS day, 1 AS c, 0 AS d FROM pod WHERE create_time IS NOT NULL "
-    "UNION ALL SELECT namespace, date_trunc('day', delete_time), 0, 1 FROM pod WHERE delete_time IS NOT NULL) GROUP BY ALL"
+    f"SELECT namespace, {_tz('day')} AS day, sum(c) AS created, sum(d) AS deleted FROM ("
+    f"SELECT namespace, {_day('create_time')} AS day, 1 AS c, 0 AS d FROM pod WHERE create_time IS NOT NULL "
+    f"UNION ALL SELECT namespace, {_day('delete_time')}, 0, 1 FROM pod WHERE delete_time IS NOT NULL) GROUP BY ALL"
 )
 _LIVES = (
     "(SELECT DISTINCT pv_uid, pv_name, pod_uid, pod_create_time AS s, pod_delete_time AS e FROM usage "
@@ -160,13 +171,13 @@ LOG_QUALITY_SUMMARY_SQL = with_history(
 _DAY_SETS = (
     f"(SELECT DISTINCT u.pv_uid, u.pv_name, days.d, k.image FROM usage u "
     f"JOIN container k ON k.pod_uid = u.pod_uid AND k.name = u.container_name "
-    f"JOIN (SELECT unnest(generate_series(date_trunc('day', (SELECT min(pod_create_time) FROM usage)), "
-    f"date_trunc('day', {AS_OF}), INTERVAL 1 DAY)) AS d) days "
-    f"ON u.pod_create_time IS NOT NULL AND u.pod_create_time < days.d + INTERVAL 1 DAY "
-    f"AND (u.pod_delete_time IS NULL OR u.pod_delete_time > days.d))"
+    f"JOIN (SELECT unnest(generate_series({_day('(SELECT min(pod_create_time) FROM usage)')}, "
+    f"{_day(AS_OF)}, INTERVAL 1 DAY)) AS d) days "
+    f"ON u.pod_create_time IS NOT NULL AND u.pod_create_time < {_tz('days.d + INTERVAL 1 DAY')} "
+    f"AND (u.pod_delete_time IS NULL OR u.pod_delete_time > {_tz('days.d')}))"
 )
 APP_SET_CHANGES_SQL = with_history(
-    f"SELECT pv_name, d AS period_start, "
+    f"SELECT pv_name, {_tz('d')} AS period_start, "
     f"coalesce(list_sort(list(image) FILTER (WHERE change = 'added')), []) AS added, "
     f"coalesce(list_sort(list(image) FILTER (WHERE change = 'removed')), []) AS removed FROM ("
     f"SELECT a.pv_uid, a.pv_name, a.d, a.image, 'added' AS change FROM {_DAY_SETS} a "
@@ -174,7 +185,7 @@ APP_SET_CHANGES_SQL = with_history(
     f"AND NOT EXISTS (SELECT 1 FROM {_DAY_SETS} b WHERE b.pv_uid = a.pv_uid AND b.image = a.image "
     f"AND b.d = a.d - INTERVAL 1 DAY) "
     f"UNION ALL SELECT b.pv_uid, b.pv_name, b.d + INTERVAL 1 DAY, b.image, 'removed' FROM {_DAY_SETS} b "
-    f"WHERE b.d + INTERVAL 1 DAY <= date_trunc('day', {AS_OF}) "
+    f"WHERE b.d + INTERVAL 1 DAY <= {_day(AS_OF)} "
     f"AND NOT EXISTS (SELECT 1 FROM {_DAY_SETS} a WHERE a.pv_uid = b.pv_uid AND a.image = b.image "
     f"AND a.d = b.d + INTERVAL 1 DAY)) GROUP BY pv_uid, pv_name, d"
 )

@@ -9,8 +9,6 @@ end of the capture (the latest arrival time in the log).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from claimlens.operators import events as E
 from claimlens.operators import lifecycle as L
 from claimlens.operators import mounts as M
 from claimlens.operators.flatten import claim_specs, container_claim_mounts, volume_specs
-from claimlens.operators.sweeps import materialize
+from claimlens.operators.sweeps import lit_ts, materialize
 from claimlens.plans import analytics as A
 from claimlens.plans import incremental as I
 from claimlens.plans import quality as Q
@@ -46,9 +44,9 @@ def history(spark: SparkSession, data_dir: str, scope: str = "name") -> HistoryT
     return build_history(watch_log(spark, data_dir), scope=scope)
 
 
-def end_of_capture(log: DataFrame) -> dt.datetime:
-    """Latest arrival time in the log: the default "as of" of the analytics."""
-    return log.agg(F.max("observed_at").alias("m")).first()["m"]
+def end_of_capture(log: DataFrame) -> int:
+    """Latest arrival time in the log (epoch microseconds): the default "as of" of the analytics."""
+    return log.agg(F.max(F.unix_micros("observed_at")).alias("m")).first()["m"]
 
 
 # ---- sources -----------------------------------------------------------------------
@@ -335,7 +333,7 @@ def pods_started_in_claim_lifetime(spark, data_dir):
 
 def close_vanished_objects(spark, data_dir):
     listing = cluster_listing(spark, data_dir)
-    listed_at = listing.agg(F.max("listed_at").alias("m")).first()["m"]
+    listed_at = listing.agg(F.max(F.unix_micros("listed_at")).alias("m")).first()["m"]
     return A.close_vanished_objects(history(spark, data_dir), listing, listed_at)
 
 
@@ -437,11 +435,13 @@ def incremental_history_merge(spark, data_dir, cutoff=None):
     """Store the tables of the log up to ``cutoff`` (default: mid-capture), then merge the rest."""
     log = watch_log(spark, data_dir)
     if cutoff is None:
-        b = log.agg(F.min("observed_at").alias("lo"), F.max("observed_at").alias("hi")).first()
-        cutoff = b["lo"] + (b["hi"] - b["lo"]) / 2
+        us = F.unix_micros("observed_at")
+        b = log.agg(F.min(us).alias("lo"), F.max(us).alias("hi")).first()
+        cutoff = b["lo"] + (b["hi"] - b["lo"]) // 2
+    at = lit_ts(cutoff)
     store = I.HistoryStore(spark, I.store_root(spark, data_dir, "incremental_history_merge"))
-    store.build(log.filter(F.col("observed_at") <= F.lit(cutoff)))
-    return store.merge(log.filter(F.col("observed_at") > F.lit(cutoff)))
+    store.build(log.filter(F.col("observed_at") <= at))
+    return store.merge(log.filter(F.col("observed_at") > at))
 
 
 def _streamed_store(spark, data_dir, job):

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 TABLE_NAMES = ("watch_log", "cluster_listing", "saved_versions")
 
 
-def duckdb_connection(data_dir: str):
-    """DuckDB connection with the folder's tables registered as views, in UTC."""
+def duckdb_connection(data_dir: str, time_zone: str = "UTC"):
+    """DuckDB connection with the folder's tables registered as views."""
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in TABLE_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir.rstrip('/')}/{name}.parquet')")
     return con

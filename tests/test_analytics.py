@@ -130,3 +130,16 @@ def test_relist_epochs_account_for_every_event(spark, sf001):
     rows = J.relist_recovery(spark, sf001).collect()
     assert sum(r.events for r in rows) == J.replay_dedup(spark, sf001).count()
     assert any(r.epoch > 0 and r.relisted > 0 for r in rows)
+
+
+DAY_CASES = [c for c in CASES if c[0] in (
+    "volume_creation_rate", "namespace_storage_daily", "namespace_pod_churn", "app_set_changes", "volume_idle_time",
+)]
+
+
+@pytest.mark.parametrize("name,job,sql", DAY_CASES, ids=[c[0] for c in DAY_CASES])
+def test_reference_sql_does_not_depend_on_the_sql_session_zone(spark, sf001, name, job, sql):
+    got = spark_rows(job(spark, sf001))
+    want = duckdb_rows(duckdb_connection(sf001, time_zone="America/New_York"), sql)
+    diff = bag_difference(got, want)
+    assert not diff, diff
