@@ -531,3 +531,33 @@ def shared_storage_groups(h, max_rounds: int = 64) -> DataFrame:
         if changed == 0:
             break
     return pod_label.select("pod_uid", F.col("label").alias("group_id"))
+
+
+def unresolved_claim_references(h) -> DataFrame:
+    """Claim names that pods mount but that match no usable claim, per pod namespace.
+
+    An audit of misconfigured or orphaned workloads: mount rows left with a
+    null claim uid, how many there are and how many distinct pods they span,
+    with the first and last pod creation time.
+    """
+    m = h.pod_mount.filter(F.col("pvc_uid").isNull())
+    pod = h.pod.select(F.col("uid").alias("pod_uid"), F.col("namespace").alias("pod_namespace"), "create_time")
+    j = m.join(pod, "pod_uid")
+    return j.groupBy("pod_namespace", "pvc_name").agg(
+        F.count(F.lit(1)).alias("mounts"),
+        F.countDistinct("pod_uid").alias("pods"),
+        F.min("create_time").alias("first_pod_created"),
+        F.max("create_time").alias("last_pod_created"),
+    )
+
+
+def orphan_bindings(h) -> DataFrame:
+    """Volumes bound to claims that never appeared themselves (stub claims), with the volume's state."""
+    stubs = h.pvc.filter(F.col("name").isNull() & F.col("create_time").isNull()).select(
+        F.col("uid").alias("pvc_uid"), "pv_uid", "bind_time", F.col("delete_time").alias("claim_delete_time")
+    )
+    pv = h.pv.select(F.col("uid").alias("pv_uid"), F.col("name").alias("pv_name"), "storage",
+                     F.col("delete_time").alias("pv_delete_time"))
+    return stubs.join(pv, "pv_uid", "left").select(
+        "pvc_uid", "pv_uid", "pv_name", "storage", "bind_time", "claim_delete_time", "pv_delete_time"
+    )

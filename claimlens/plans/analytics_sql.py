@@ -189,3 +189,14 @@ APP_SET_CHANGES_SQL = with_history(
     f"AND NOT EXISTS (SELECT 1 FROM {_DAY_SETS} a WHERE a.pv_uid = b.pv_uid AND a.image = b.image "
     f"AND a.d = b.d + INTERVAL 1 DAY)) GROUP BY pv_uid, pv_name, d"
 )
+
+UNRESOLVED_CLAIM_REFERENCES_SQL = with_history(
+    "SELECT p.namespace AS pod_namespace, m.pvc_name, count(*) AS mounts, count(DISTINCT m.pod_uid) AS pods, "
+    "min(p.create_time) AS first_pod_created, max(p.create_time) AS last_pod_created "
+    "FROM pod_mount m JOIN pod p ON p.uid = m.pod_uid WHERE m.pvc_uid IS NULL GROUP BY p.namespace, m.pvc_name"
+)
+ORPHAN_BINDINGS_SQL = with_history(
+    "SELECT c.uid AS pvc_uid, c.pv_uid, v.name AS pv_name, v.storage, c.bind_time, c.delete_time AS claim_delete_time, "
+    "v.delete_time AS pv_delete_time FROM pvc c LEFT JOIN pv v ON v.uid = c.pv_uid "
+    "WHERE c.name IS NULL AND c.create_time IS NULL"
+)

@@ -408,6 +408,14 @@ def shared_storage_groups(spark, data_dir):
     return A.shared_storage_groups(history(spark, data_dir))
 
 
+def unresolved_claim_references(spark, data_dir):
+    return A.unresolved_claim_references(history(spark, data_dir))
+
+
+def orphan_bindings(spark, data_dir):
+    return A.orphan_bindings(history(spark, data_dir))
+
+
 def log_quality_summary(spark, data_dir):
     return Q.log_quality_summary(watch_log(spark, data_dir))
 

@@ -35,6 +35,8 @@ CASES = [
     ("volume_usage_intervals", J.volume_usage_intervals, AS.VOLUME_USAGE_INTERVALS_SQL),
     ("log_quality_summary", J.log_quality_summary, AS.LOG_QUALITY_SUMMARY_SQL),
     ("app_set_changes", J.app_set_changes, AS.APP_SET_CHANGES_SQL),
+    ("unresolved_claim_references", J.unresolved_claim_references, AS.UNRESOLVED_CLAIM_REFERENCES_SQL),
+    ("orphan_bindings", J.orphan_bindings, AS.ORPHAN_BINDINGS_SQL),
 ]
 
 
