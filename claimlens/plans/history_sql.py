@@ -365,3 +365,116 @@ POD_MOUNTS_ARRIVAL_SQL = with_arrival(
     "WHERE pod_uid NOT IN (SELECT pod_uid FROM a_purged)"
 )
 MOUNT_BACKFILL_SQL = with_arrival("SELECT pod_uid, pvc_name, bf_uid AS pvc_uid FROM a_bf")
+
+_OK = "j IS NOT NULL"
+_IS_EVENT = (
+    "(j IS NOT NULL AND j->>'$.type' IN ('ADDED', 'MODIFIED', 'DELETED') "
+    "AND coalesce(j->>'$.object.kind', '') <> 'Status' AND j->>'$.object.metadata.uid' IS NOT NULL)"
+)
+_IS_STATUS = (
+    "(j IS NOT NULL AND ((j->>'$.type' = 'ERROR' AND j->>'$.object.kind' = 'Status') "
+    "OR (j->>'$.type' IS NULL AND (j->'$.object') IS NULL AND j->>'$.kind' = 'Status')))"
+)
+STATUS_EVENTS_SQL = with_history(
+    f"SELECT kind, observed_at, CASE WHEN {_IS_STATUS} THEN 'status' ELSE 'undecodable' END AS category, "
+    f"CASE WHEN {_IS_STATUS} THEN TRY_CAST(CASE WHEN (j->'$.object') IS NOT NULL THEN j->>'$.object.code' "
+    f"ELSE j->>'$.code' END AS INTEGER) END AS code, "
+    f"CASE WHEN {_IS_STATUS} THEN CASE WHEN (j->'$.object') IS NOT NULL THEN j->>'$.object.reason' "
+    f"ELSE j->>'$.reason' END END AS reason, json FROM raw WHERE NOT coalesce({_IS_EVENT}, false)"
+)
+NAMESPACE_SCOPE_SQL = with_history(
+    "SELECT kind, type, uid, name, namespace, rv, observed_at, phase, create_time, delete_ts, json FROM decoded "
+    "WHERE kind = 'persistentvolumes' OR namespace = 'default'"
+)
+_ROUTE_SRC = "(SELECT *, j->>'$.object.spec.claimRef.uid' AS ref FROM decoded_all)"
+ROUTE_EVENTS_SQL = with_history(
+    "SELECT kind, uid, rv, observed_at, type, action, target_uid FROM ("
+    f"SELECT *, 'pod_insert' AS action, uid AS target_uid FROM {_ROUTE_SRC} WHERE kind = 'pods' AND type = 'ADDED' "
+    f"UNION ALL SELECT *, 'pod_close', uid FROM {_ROUTE_SRC} WHERE kind = 'pods' AND type = 'DELETED' "
+    f"UNION ALL SELECT *, 'pv_insert', uid FROM {_ROUTE_SRC} WHERE kind = 'persistentvolumes' AND type = 'ADDED' "
+    f"UNION ALL SELECT *, 'pvc_bind', ref FROM {_ROUTE_SRC} WHERE kind = 'persistentvolumes' AND ref IS NOT NULL "
+    f"AND (type = 'ADDED' OR (type = 'MODIFIED' AND phase = 'Bound')) "
+    f"UNION ALL SELECT *, 'quarantine', uid FROM {_ROUTE_SRC} WHERE kind = 'persistentvolumes' AND type = 'MODIFIED' "
+    f"AND phase = 'Bound' AND ref IS NULL "
+    f"UNION ALL SELECT *, 'pv_update', uid FROM {_ROUTE_SRC} WHERE kind = 'persistentvolumes' AND type = 'MODIFIED' "
+    f"AND phase = 'Available' "
+    f"UNION ALL SELECT *, 'pv_close', uid FROM {_ROUTE_SRC} WHERE kind = 'persistentvolumes' AND type = 'DELETED' "
+    f"UNION ALL SELECT *, 'pvc_upsert', uid FROM {_ROUTE_SRC} WHERE kind = 'persistentvolumeclaims' AND type = 'ADDED' "
+    f"UNION ALL SELECT *, 'pvc_update', uid FROM {_ROUTE_SRC} WHERE kind = 'persistentvolumeclaims' "
+    f"AND type = 'MODIFIED' AND phase = 'Pending' "
+    f"UNION ALL SELECT *, 'pvc_close', uid FROM {_ROUTE_SRC} WHERE kind = 'persistentvolumeclaims' AND type = 'DELETED')"
+)
+RESUME_AFTER_VERSION_SQL = with_history(
+    "SELECT d.kind, d.type, d.uid, d.name, d.namespace, d.rv, d.observed_at, d.phase, d.create_time, d.delete_ts, d.json "
+    "FROM decoded d LEFT JOIN (SELECT resource, max(TRY_CAST(resource_version AS DECIMAL(38,0))) AS saved "
+    "FROM saved_versions WHERE namespace = CASE WHEN resource = 'persistentvolumes' THEN 'default' ELSE '' END "
+    "GROUP BY resource) s ON s.resource = d.kind WHERE s.saved IS NULL OR CAST(d.rv AS DECIMAL(38,0)) > s.saved"
+)
+CONTAINER_CLAIM_MOUNTS_SQL = with_history("SELECT pod_uid, container_name, pvc_name, read_only FROM mounts")
+VOLUME_SPECS_SQL = with_history(
+    f"SELECT uid, rv, observed_at, type, phase, CASE WHEN {_NFS} IS NOT NULL THEN 'NFS' WHEN {_ISCSI} IS NOT NULL "
+    f"THEN 'ISCSI' ELSE 'Unknown' END AS backend_type, {_NFS_SERVER} AS nfs_server, {_NFS_PATH} AS nfs_path, "
+    f"{_PORTAL} AS iscsi_portal, {_IQN} AS iscsi_iqn, {_LUN} AS iscsi_lun, "
+    f"CASE WHEN {_ISCSI} IS NOT NULL THEN {_FS} END AS iscsi_fs_type, storage AS storage_bytes, access_modes "
+    f"FROM pv_ev WHERE type IN ('ADDED', 'MODIFIED')"
+)
+CLAIM_SPECS_SQL = with_history(
+    "SELECT uid, rv, observed_at, type, phase, storage AS storage_bytes, access_modes FROM pvc_ev "
+    "WHERE type IN ('ADDED', 'MODIFIED')"
+)
+POD_INSERT_SQL = with_history("SELECT uid, name, namespace, create_time, json FROM pod_add")
+POD_CLOSE_SQL = with_history("SELECT d.uid, d.delete_time FROM pod_del d JOIN pod_add a USING (uid)")
+PV_INSERT_SQL = with_history(
+    "SELECT uid, name, create_time, storage, access_modes, json, nfs_id, iscsi_id FROM pv_add"
+)
+PV_UPDATE_SQL = with_history("SELECT uid, storage, access_modes, nfs_id, iscsi_id, json FROM pv_upd")
+PV_CLOSE_SQL = with_history("SELECT d.uid, d.delete_time FROM pv_del d JOIN pv_add a USING (uid)")
+PVC_UPSERT_SQL = with_history("SELECT uid, name, namespace, create_time, storage, access_modes, json FROM pvc_add")
+PVC_UPDATE_SQL = with_history("SELECT uid, storage, access_modes, json FROM pvc_upd")
+PVC_BIND_SQL = with_history(
+    "SELECT claim_uid AS pvc_uid, pv_uid, bind_time, claim_uid NOT IN (SELECT uid FROM pvc_add) AS stub FROM last_bind"
+)
+PVC_CLOSE_SQL = with_history("SELECT d.uid, d.delete_time FROM pvc_del d JOIN pvc_uids k ON k.uid = d.uid")
+CROSS_NAMESPACE_MOUNTS_SQL = with_history(
+    "SELECT m.pod_uid, p.namespace AS pod_namespace, m.container_name, m.pvc_name, m.pvc_uid, "
+    "c.namespace AS pvc_namespace FROM pod_mount m JOIN pod p ON p.uid = m.pod_uid JOIN pvc c ON c.uid = m.pvc_uid "
+    "WHERE p.namespace IS DISTINCT FROM c.namespace"
+)
+POD_MOUNTS_BY_NAMESPACE_SQL = with_history(
+    "SELECT pod_uid, pvc_uid, container_name, pvc_name, read_only FROM ("
+    "SELECT m.*, n.pvc_uid, n.c AS claim_create, p.delete_time AS pod_delete FROM mounts m JOIN pod p ON p.uid = m.pod_uid "
+    "LEFT JOIN named n ON n.name = m.pvc_name AND n.namespace = m.pod_ns AND n.c = coalesce("
+    "(SELECT max(b.c) FROM named b WHERE b.name = m.pvc_name AND b.namespace = m.pod_ns AND b.c <= m.t "
+    "AND (b.d IS NULL OR b.d >= m.t)), "
+    "(SELECT min(f.c) FROM named f WHERE f.name = m.pvc_name AND f.namespace = m.pod_ns AND f.c >= m.t "
+    "AND (f.d IS NULL OR f.d > m.t)))) r "
+    "WHERE pod_uid NOT IN (SELECT x.pod_uid FROM ("
+    "SELECT m.pod_uid, n.pvc_uid, n.c AS cc, p.delete_time AS pd FROM mounts m JOIN pod p ON p.uid = m.pod_uid "
+    "JOIN named n ON n.name = m.pvc_name AND n.namespace = m.pod_ns AND n.c = coalesce("
+    "(SELECT max(b.c) FROM named b WHERE b.name = m.pvc_name AND b.namespace = m.pod_ns AND b.c <= m.t "
+    "AND (b.d IS NULL OR b.d >= m.t)), "
+    "(SELECT min(f.c) FROM named f WHERE f.name = m.pvc_name AND f.namespace = m.pod_ns AND f.c >= m.t "
+    "AND (f.d IS NULL OR f.d > m.t)))) x WHERE x.pd IS NOT NULL AND x.cc > x.pd)"
+)
+_APPLIED = """(
+  SELECT 'pods' AS resource, observed_at, rv, kind, trank FROM pod_add
+  UNION ALL SELECT 'pods', d.observed_at, d.rv, d.kind, d.trank FROM ev d JOIN pod_add a USING (uid)
+    WHERE d.kind = 'pods' AND d.type = 'DELETED' AND (d.observed_at, d.rv, d.kind, d.trank) > (a.observed_at, a.rv, a.kind, a.trank)
+  UNION ALL SELECT 'persistentvolumes', observed_at, rv, kind, trank FROM pv_add
+  UNION ALL SELECT 'persistentvolumes', e.observed_at, e.rv, e.kind, e.trank FROM pv_ev e JOIN pv_add a USING (uid)
+    WHERE ((e.type = 'MODIFIED' AND e.phase = 'Available') OR e.type = 'DELETED')
+      AND (e.observed_at, e.rv, e.kind, e.trank) > (a.observed_at, a.rv, a.kind, a.trank)
+  UNION ALL SELECT 'persistentvolumes', observed_at, rv, kind, trank FROM binds
+  UNION ALL SELECT 'persistentvolumeclaims', observed_at, rv, kind, trank FROM pvc_ev WHERE type = 'ADDED'
+  UNION ALL SELECT 'persistentvolumeclaims', e.observed_at, e.rv, e.kind, e.trank FROM pvc_ev e
+    JOIN (SELECT uid, min((observed_at, rv, kind, trank)) AS start FROM (
+            SELECT uid, observed_at, rv, kind, trank FROM pvc_ev WHERE type = 'ADDED'
+            UNION ALL SELECT claim_uid, observed_at, rv, kind, trank FROM binds) GROUP BY uid) s USING (uid)
+    WHERE ((e.type = 'MODIFIED' AND e.phase = 'Pending') OR e.type = 'DELETED')
+      AND (e.observed_at, e.rv, e.kind, e.trank) > s.start
+)"""
+RESOURCE_VERSIONS_SQL = with_history(
+    "SELECT resource, CASE WHEN resource = 'persistentvolumes' THEN 'default' ELSE '' END AS namespace, "
+    "CAST(arg_max(rv, (observed_at, rv, kind, trank)) AS VARCHAR) AS resource_version FROM "
+    + _APPLIED + " GROUP BY resource"
+)

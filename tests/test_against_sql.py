@@ -25,6 +25,35 @@ HISTORY_CASES = [
     ("pod_mounts", J.pod_mounts, HS.POD_MOUNTS_SQL),
 ]
 
+OPERATOR_CASES = [
+    ("status_events", J.status_events, HS.STATUS_EVENTS_SQL),
+    ("namespace_scope", J.namespace_scope, HS.NAMESPACE_SCOPE_SQL),
+    ("route_events", J.route_events, HS.ROUTE_EVENTS_SQL),
+    ("resume_after_version", J.resume_after_version, HS.RESUME_AFTER_VERSION_SQL),
+    ("container_claim_mounts", J.container_claim_mounts_job, HS.CONTAINER_CLAIM_MOUNTS_SQL),
+    ("volume_specs", J.volume_specs_job, HS.VOLUME_SPECS_SQL),
+    ("claim_specs", J.claim_specs_job, HS.CLAIM_SPECS_SQL),
+    ("pod_insert", J.pod_insert, HS.POD_INSERT_SQL),
+    ("pod_close", J.pod_close, HS.POD_CLOSE_SQL),
+    ("pv_insert", J.pv_insert, HS.PV_INSERT_SQL),
+    ("pv_update", J.pv_update, HS.PV_UPDATE_SQL),
+    ("pv_close", J.pv_close, HS.PV_CLOSE_SQL),
+    ("pvc_upsert", J.pvc_upsert, HS.PVC_UPSERT_SQL),
+    ("pvc_update", J.pvc_update, HS.PVC_UPDATE_SQL),
+    ("pvc_bind", J.pvc_bind, HS.PVC_BIND_SQL),
+    ("pvc_close", J.pvc_close, HS.PVC_CLOSE_SQL),
+    ("cross_namespace_mounts", J.cross_namespace_mounts, HS.CROSS_NAMESPACE_MOUNTS_SQL),
+    ("pod_mounts_by_namespace", J.pod_mounts_by_namespace, HS.POD_MOUNTS_BY_NAMESPACE_SQL),
+    ("resource_versions", J.resource_versions, HS.RESOURCE_VERSIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", OPERATOR_CASES, ids=[c[0] for c in OPERATOR_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_operators_match_sql(spark, data_root, folder, name, job, sql):
+    _check(spark, f"{data_root}/{folder}", job, sql)
+
+
 REPORT_CASES = [
     ("volumes_for_pods", J.volumes_for_pods, RS.VOLUMES_FOR_PODS_SQL),
     ("volumes_for_pods_running", J.volumes_for_pods_running, RS.VOLUMES_FOR_PODS_RUNNING_SQL),
