@@ -200,3 +200,20 @@ ORPHAN_BINDINGS_SQL = with_history(
     "v.delete_time AS pv_delete_time FROM pvc c LEFT JOIN pv v ON v.uid = c.pv_uid "
     "WHERE c.name IS NULL AND c.create_time IS NULL"
 )
+
+_DAILY = (
+    f"(SELECT c.namespace, cal.d AS day, sum(coalesce(c.storage, 0)) AS requested_bytes "
+    f"FROM (SELECT unnest(generate_series(min({_day('create_time')}), max({_day('create_time')}), "
+    f"INTERVAL 1 DAY)) AS d FROM pvc WHERE namespace IS NOT NULL) cal JOIN pvc c "
+    f"ON c.namespace IS NOT NULL AND c.create_time <= {_tz('cal.d + INTERVAL 1 DAY')} "
+    f"AND (c.delete_time IS NULL OR c.delete_time > {_tz('cal.d + INTERVAL 1 DAY')}) GROUP BY ALL)"
+)
+STORAGE_DEMAND_FORECAST_SQL = with_history(
+    f"SELECT namespace, count(*) AS days, regr_slope(y, x) AS slope_bytes_per_day, "
+    f"regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 30) AS forecast_bytes FROM ("
+    f"SELECT s.namespace, CAST(datediff('day', s.first, s.d) AS DOUBLE) AS x, "
+    f"CAST(coalesce(k.requested_bytes, 0) AS DOUBLE) AS y FROM ("
+    f"SELECT namespace, first, unnest(generate_series(first, (SELECT max(day) FROM {_DAILY}), INTERVAL 1 DAY)) AS d "
+    f"FROM (SELECT namespace, min(day) AS first FROM {_DAILY} GROUP BY namespace)) s "
+    f"LEFT JOIN {_DAILY} k ON k.namespace = s.namespace AND k.day = s.d) GROUP BY namespace HAVING count(*) >= 2"
+)

@@ -478,3 +478,79 @@ RESOURCE_VERSIONS_SQL = with_history(
     "CAST(arg_max(rv, (observed_at, rv, kind, trank)) AS VARCHAR) AS resource_version FROM "
     + _APPLIED + " GROUP BY resource"
 )
+
+_EPOCHS = """(
+  SELECT e.*, (SELECT count(*) FROM raw r WHERE r.kind = e.kind AND r.observed_at <= e.observed_at
+               AND r.j IS NOT NULL AND ((r.j->>'$.type' = 'ERROR' AND r.j->>'$.object.kind' = 'Status')
+                 OR (r.j->>'$.type' IS NULL AND (r.j->'$.object') IS NULL AND r.j->>'$.kind' = 'Status'))
+               AND TRY_CAST(CASE WHEN (r.j->'$.object') IS NOT NULL THEN r.j->>'$.object.code'
+                                 ELSE r.j->>'$.code' END AS INTEGER) = 410) AS epoch
+  FROM ev e
+)"""
+RELIST_RECOVERY_SQL = with_history(
+    "SELECT x.kind, CAST(x.epoch AS INTEGER) AS epoch, count(*) AS events, "
+    "count(*) FILTER (WHERE x.type = 'ADDED' AND x.epoch > f.fe) AS relisted, "
+    "(SELECT count(*) FROM (SELECT kind, uid, min(epoch) AS fe FROM " + _EPOCHS + " WHERE type = 'ADDED' GROUP BY ALL) g "
+    "WHERE g.kind = x.kind AND g.fe = x.epoch) AS new_objects "
+    "FROM " + _EPOCHS + " x LEFT JOIN (SELECT kind, uid, min(epoch) AS fe FROM " + _EPOCHS + " WHERE type = 'ADDED' "
+    "GROUP BY ALL) f ON f.kind = x.kind AND f.uid = x.uid GROUP BY x.kind, x.epoch"
+)
+_ORDER = "observed_at, rv NULLS FIRST, trank"
+CLAIM_SPEC_HISTORY_SQL = with_history(
+    f"SELECT uid AS pvc_uid, observed_at AS valid_from, lead(observed_at) OVER (PARTITION BY uid ORDER BY {_ORDER}) "
+    f"AS valid_to, storage, access_modes FROM (SELECT *, row_number() OVER o AS rn, lag(storage) OVER o AS ps, "
+    f"lag(access_modes) OVER o AS pm FROM pvc_ev WHERE type = 'ADDED' OR (type = 'MODIFIED' AND phase = 'Pending') "
+    f"WINDOW o AS (PARTITION BY uid ORDER BY {_ORDER})) "
+    f"WHERE rn = 1 OR ps IS DISTINCT FROM storage OR pm IS DISTINCT FROM access_modes"
+)
+_PV_VERSIONS = (
+    f"(SELECT e.*, CASE WHEN {_NFS} IS NOT NULL THEN 'NFS' WHEN {_ISCSI} IS NOT NULL THEN 'ISCSI' ELSE 'Unknown' END AS bt, "
+    f"{_NFS_SERVER} AS ns_, {_NFS_PATH} AS np_, {_PORTAL} AS ip_, {_IQN} AS iq_, {_LUN} AS il_, "
+    f"CASE WHEN {_ISCSI} IS NOT NULL THEN {_FS} END AS if_ FROM pv_ev e "
+    f"JOIN (SELECT uid, observed_at AS a_o, rv AS a_rv, kind AS a_k, trank AS a_t FROM pv_add) a USING (uid) "
+    f"WHERE (e.type = 'ADDED' AND (e.observed_at, e.rv, e.trank) = (a.a_o, a.a_rv, a.a_t)) "
+    f"OR (e.type = 'MODIFIED' AND e.phase = 'Available' "
+    f"AND (e.observed_at, e.rv, e.kind, e.trank) > (a.a_o, a.a_rv, a.a_k, a.a_t)))"
+)
+_PV_FIELDS = ["storage", "access_modes", "bt", "ns_", "np_", "ip_", "iq_", "il_", "if_"]
+VOLUME_SPEC_HISTORY_SQL = with_history(
+    f"SELECT uid AS pv_uid, observed_at AS valid_from, lead(observed_at) OVER (PARTITION BY uid ORDER BY {_ORDER}) "
+    f"AS valid_to, storage, access_modes, bt AS backend_type, ns_ AS nfs_server, np_ AS nfs_path FROM ("
+    f"SELECT *, row_number() OVER o AS rn, "
+    + ", ".join(f"lag({c}) OVER o AS p_{c}" for c in _PV_FIELDS)
+    + f" FROM {_PV_VERSIONS} WINDOW o AS (PARTITION BY uid ORDER BY {_ORDER})) WHERE rn = 1 OR "
+    + " OR ".join(f"p_{c} IS DISTINCT FROM {c}" for c in _PV_FIELDS)
+)
+
+
+def _lists(src: str, name: str) -> str:
+    return (
+        f"(SELECT pod_uid, container_name, pvc_name, list_sort(list(coalesce(pvc_uid, ''))) AS {name} "
+        f"FROM {src} GROUP BY ALL)"
+    )
+
+
+MOUNT_MODE_DIFFERENCES_SQL = with_arrival(
+    "SELECT pod_uid, container_name, pvc_name, coalesce(e.event_time_uids, []) AS event_time_uids, "
+    "coalesce(a.arrival_uids, []) AS arrival_uids FROM " + _lists("pod_mount", "event_time_uids") + " e FULL JOIN "
+    + _lists("(SELECT * FROM a_res WHERE pod_uid NOT IN (SELECT pod_uid FROM a_purged))", "arrival_uids")
+    + " a USING (pod_uid, container_name, pvc_name) "
+    "WHERE coalesce(e.event_time_uids, []) <> coalesce(a.arrival_uids, [])"
+)
+
+WATCH_LOG_SCAN_SQL = "SELECT kind, observed_at, json FROM watch_log"
+TABLE_COUNTS_SQL = with_history(
+    "SELECT 'nfs' AS \"table\", count(*) AS rows FROM nfs UNION ALL SELECT 'iscsi', count(*) FROM iscsi "
+    "UNION ALL SELECT 'pv', count(*) FROM pv UNION ALL SELECT 'pvc', count(*) FROM pvc "
+    "UNION ALL SELECT 'pod', count(*) FROM pod UNION ALL SELECT 'pod_mount', count(*) FROM pod_mount "
+    "UNION ALL SELECT 'container', count(*) FROM container "
+    "UNION ALL SELECT 'resource_version', count(DISTINCT resource) FROM " + _APPLIED
+)
+STREAM_EVENT_RATE_SQL = with_history(
+    f"SELECT kind, to_timestamp(floor(epoch(observed_at) / 600) * 600) AS window_start, "
+    f"to_timestamp(floor(epoch(observed_at) / 600) * 600 + 600) AS window_end, count(*) AS lines, "
+    f"count(*) FILTER (WHERE coalesce({_IS_EVENT}, false)) AS events FROM raw GROUP BY ALL"
+)
+RUNNING_POD_NODES_SQL = with_history(
+    "SELECT name, namespace, json->>'$.object.spec.nodeName' AS node FROM pod WHERE delete_time IS NULL"
+)

@@ -45,6 +45,9 @@ OPERATOR_CASES = [
     ("cross_namespace_mounts", J.cross_namespace_mounts, HS.CROSS_NAMESPACE_MOUNTS_SQL),
     ("pod_mounts_by_namespace", J.pod_mounts_by_namespace, HS.POD_MOUNTS_BY_NAMESPACE_SQL),
     ("resource_versions", J.resource_versions, HS.RESOURCE_VERSIONS_SQL),
+    ("relist_recovery", J.relist_recovery, HS.RELIST_RECOVERY_SQL),
+    ("claim_spec_history", J.claim_spec_history, HS.CLAIM_SPEC_HISTORY_SQL),
+    ("volume_spec_history", J.volume_spec_history, HS.VOLUME_SPEC_HISTORY_SQL),
 ]
 
 
@@ -101,6 +104,7 @@ def test_pv_durations_lists_live_volumes_first(spark, sf001):
 ARRIVAL_CASES = [
     ("pod_mounts_arrival", J.pod_mounts_arrival, HS.POD_MOUNTS_ARRIVAL_SQL),
     ("mount_backfill", J.mount_backfill, HS.MOUNT_BACKFILL_SQL),
+    ("mount_mode_differences", J.mount_mode_differences, HS.MOUNT_MODE_DIFFERENCES_SQL),
 ]
 
 
@@ -108,3 +112,22 @@ ARRIVAL_CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_arrival_mode_matches_sql(spark, data_root, folder, name, job, sql):
     _check(spark, f"{data_root}/{folder}", job, sql)
+
+
+WHOLE_JOB_CASES = [
+    ("watch_log_scan", J.watch_log_scan, HS.WATCH_LOG_SCAN_SQL),
+    ("watch_log_stream", J.watch_log_stream, HS.WATCH_LOG_SCAN_SQL),
+    ("history_tables", J.history_tables, HS.TABLE_COUNTS_SQL),
+    ("incremental_history_merge", J.incremental_history_merge, HS.TABLE_COUNTS_SQL),
+    ("stream_history", J.stream_history, HS.TABLE_COUNTS_SQL),
+    ("stream_late_bind", J.stream_late_bind, HS.CLAIM_HISTORY_SQL),
+    ("stream_mount_repair", J.stream_mount_repair, HS.POD_MOUNTS_SQL),
+    ("stream_live_usage", J.stream_live_usage, RS.VOLUMES_FOR_PODS_RUNNING_SQL),
+    ("stream_event_rate", J.stream_event_rate, HS.STREAM_EVENT_RATE_SQL),
+    ("adhoc_sql", J.adhoc_sql, HS.RUNNING_POD_NODES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", WHOLE_JOB_CASES, ids=[c[0] for c in WHOLE_JOB_CASES])
+def test_whole_jobs_match_sql(spark, sf001, name, job, sql):
+    _check(spark, sf001, job, sql)

@@ -37,6 +37,7 @@ CASES = [
     ("app_set_changes", J.app_set_changes, AS.APP_SET_CHANGES_SQL),
     ("unresolved_claim_references", J.unresolved_claim_references, AS.UNRESOLVED_CLAIM_REFERENCES_SQL),
     ("orphan_bindings", J.orphan_bindings, AS.ORPHAN_BINDINGS_SQL),
+    ("storage_demand_forecast", J.storage_demand_forecast, AS.STORAGE_DEMAND_FORECAST_SQL),
 ]
 
 
