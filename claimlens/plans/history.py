@@ -29,11 +29,18 @@ TABLES = ("nfs", "iscsi", "pv", "pvc", "pod", "pod_mount", "container", "resourc
 
 
 def kind_events(log: DataFrame, kind: str, types: tuple[str, ...] | None = None) -> DataFrame:
-    """Deduplicated decoded events of one stream kind, with the parsed spec."""
+    """Deduplicated decoded events of one stream kind, with the parsed spec.
+
+    The events are hash-partitioned by uid once: both the redelivery removal
+    (keyed by kind, uid, type, version) and the per-uid fold that follows are
+    satisfied by that partitioning, so the wide rows cross the network once.
+    No uid is hot here: the only object with an event flood is a pod whose
+    MODIFIED events are filtered out before.
+    """
     ev = decode_with_spec(log.filter(F.col("kind") == kind))
     if types:
         ev = ev.filter(F.col("type").isin(*types))
-    return replay_dedup(ev)
+    return replay_dedup(ev.repartition("uid"))
 
 
 @dataclass
@@ -62,15 +69,15 @@ class HistoryTables:
     # -- deduplicated events per kind
     @cached_property
     def pod_events(self) -> DataFrame:
-        return kind_events(self.log, POD, ("ADDED", "DELETED"))
+        return self._keep(kind_events(self.log, POD, ("ADDED", "DELETED")))
 
     @cached_property
     def pv_events(self) -> DataFrame:
-        return kind_events(self.log, PV)
+        return self._keep(kind_events(self.log, PV))
 
     @cached_property
     def pvc_events(self) -> DataFrame:
-        return kind_events(self.log, PVC)
+        return self._keep(kind_events(self.log, PVC))
 
     # -- per-uid folds
     @cached_property
