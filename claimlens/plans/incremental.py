@@ -37,6 +37,7 @@ from claimlens.operators.backends import iscsi_backends, nfs_backends
 from claimlens.operators.events import DEDUP_KEY
 from claimlens.operators.flatten import pod_containers
 from claimlens.operators.mounts import mount_requests, pod_mounts, resolve_mounts
+from claimlens.operators.sweeps import materialize
 from claimlens.plans.history import TABLES, build_history, kind_events
 from claimlens.sources.decode import status_events
 from claimlens.sources.watch_log import POD, PV, PVC, WATCH_LOG_SCHEMA
@@ -198,13 +199,21 @@ class HistoryStore:
         """Fold a new slice of the log into the store; returns (table, rows)."""
         if not self._exists("keys"):
             return self.build(new_log)
-        seen = self.read("keys")
+        raw = {
+            POD: materialize(kind_events(new_log, POD, ("ADDED", "DELETED"))),
+            PV: materialize(kind_events(new_log, PV)),
+            PVC: materialize(kind_events(new_log, PVC)),
+        }
+        # Only the key buckets the slice touches are read (at most one row per
+        # bucket is broadcast, which also prunes the other partitions).
+        uids = raw[POD].select("uid").unionByName(raw[PV].select("uid")).unionByName(raw[PVC].select("uid"))
+        touched = uids.select(self._bucket("uid").alias("_b")).distinct()
+        seen = self._read_raw("keys").join(F.broadcast(touched), "_b").drop("_b")
 
-        def fresh(kind, types=None):
-            ev = kind_events(new_log, kind, types)
-            return ev.join(seen.filter(F.col("kind") == kind), DEDUP_KEY, "left_anti")
+        def fresh(kind):
+            return raw[kind].join(seen.filter(F.col("kind") == kind), DEDUP_KEY, "left_anti")
 
-        pod_ev = fresh(POD, ("ADDED", "DELETED")).checkpoint()
+        pod_ev = fresh(POD).checkpoint()
         pv_ev = fresh(PV).checkpoint()
         pvc_ev = fresh(PVC).checkpoint()
 
