@@ -257,3 +257,20 @@ class HistoryStore:
         keys = pod_ev.select(*DEDUP_KEY).unionByName(pv_ev.select(*DEDUP_KEY)).unionByName(pvc_ev.select(*DEDUP_KEY))
         keys.withColumn("_b", self._bucket("uid")).write.mode("append").partitionBy("_b").parquet(self.path("keys"))
         return self.counts()
+
+
+def close_vanished(store: HistoryStore, listing: DataFrame, listed_at) -> DataFrame:
+    """Close stored objects missing from a complete listing; returns the closures written.
+
+    The closures (see :func:`claimlens.plans.analytics.close_vanished_objects`)
+    set ``delete_time`` in the pod, volume and claim tables; only the buckets
+    holding closed uids are rewritten.
+    """
+    from claimlens.plans.analytics import close_vanished_objects
+
+    closures = materialize(close_vanished_objects(store.history(), listing, listed_at))
+    for kind, table in (("pods", "pod"), ("persistentvolumes", "pv"), ("persistentvolumeclaims", "pvc")):
+        closed = closures.filter(F.col("kind") == kind).select("uid", F.col("delete_time").alias("closed_at"))
+        rows = store.read(table).join(closed, "uid").withColumn("delete_time", F.col("closed_at")).drop("closed_at")
+        store._replace(table, closed.select("uid"), rows)
+    return closures

@@ -37,3 +37,23 @@ def test_merging_slices_equals_full_build(spark, sf001):
     store.merge(log.filter(F.col("observed_at") > cuts[2]))
     assert bag(store.table("pod_mount")) == want["pod_mount"]
     assert bag(store.table("pvc")) == want["pvc"]
+
+
+def test_closing_vanished_objects_writes_the_tables(spark, sf001):
+    from claimlens.plans.incremental import close_vanished
+    from claimlens.plans.jobs import cluster_listing
+
+    log = read_watch_log(spark, f"{sf001}/watch_log.parquet")
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="claimlens-store-"), buckets=4)
+    store.build(log)
+    listing = cluster_listing(spark, sf001)
+    listed_at = listing.agg(F.max(F.unix_micros("listed_at"))).first()[0]
+    before = {t: store.table(t).count() for t in ("pod", "pv", "pvc")}
+    closed = close_vanished(store, listing, listed_at).collect()
+    assert closed
+    for r in closed:
+        table = {"pods": "pod", "persistentvolumes": "pv", "persistentvolumeclaims": "pvc"}[r.kind]
+        row = store.table(table).filter(F.col("uid") == r.uid).collect()
+        assert len(row) == 1 and row[0].delete_time == r.delete_time
+    assert {t: store.table(t).count() for t in ("pod", "pv", "pvc")} == before
+    assert close_vanished(store, listing, listed_at).count() == 0
