@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import archive, kdtree, packing
+from claimlens.llm import archive, cotraining, kdtree, language_id, packing, spaced_seeds
 
 
 def tokenizer_file(name: str) -> str:
@@ -34,3 +34,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each page became in the web archives: a full response or a reference to an earlier one."""
     found = archive.archive_pages(spark, read(spark, data_dir, "pages"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = language_id.identify_languages(docs, docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, and which."""
+    return spaced_seeds.benchmark_overlaps(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good and not toxic, and whether it is accepted."""
+    docs = read(spark, data_dir, "documents")
+    return cotraining.score(docs, cotraining.fit(docs, read(spark, data_dir, "labels")))
