@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import archive, cotraining, kdtree, language_id, packing, spaced_seeds
+from claimlens.llm import archive, cotraining, kdtree, language_id, license_scan, packing, secret_scan, spaced_seeds
 
 
 def tokenizer_file(name: str) -> str:
@@ -53,3 +53,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good and not toxic, and whether it is accepted."""
     docs = read(spark, data_dir, "documents")
     return cotraining.score(docs, cotraining.fit(docs, read(spark, data_dir, "labels")))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, with a digest of those of the general kinds."""
+    found = secret_scan.scan_secrets(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_live")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.scan_licenses(read(spark, data_dir, "documents"))
