@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import archive, cotraining, kdtree, language_id, license_scan, packing, secret_scan, spaced_seeds
+from claimlens.llm import archive, cotraining, kdtree, language_id, license_scan, ngram_join, packing, secret_scan, spaced_seeds
 
 
 def tokenizer_file(name: str) -> str:
@@ -64,3 +64,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return license_scan.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies of every document, by four-word shingles and a similarity of 0.85."""
+    return ngram_join.jaccard_components(read(spark, data_dir, "documents"), n=4, percent=85)
