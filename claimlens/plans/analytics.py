@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.operators.graph import connected_components
 from claimlens.operators.sweeps import DAY_MICROS, lit_ts, materialize, running_total, utc_day
 from claimlens.plans.reports import usage
 
@@ -496,41 +497,16 @@ def storage_demand_forecast(daily: DataFrame, horizon_days: int = 30) -> DataFra
     )
 
 
-def shared_storage_groups(h, max_rounds: int = 64) -> DataFrame:
+def shared_storage_groups(h) -> DataFrame:
     """Connected groups of pods and volumes linked by usage rows; id = smallest volume uid.
 
-    Label propagation on the bipartite pod-volume graph: each round, a volume
-    takes the smallest label among its pods and a pod the smallest among its
-    volumes, starting from each volume's own uid. Rounds stop when no label
-    changes. Each round is two aggregations on the executors; only the count
-    of changed labels comes back to the driver. Lineage is cut by
-    ``checkpoint()`` every few rounds when the session has a checkpoint
-    folder.
+    Pods only serve as links: each ties its volumes to the smallest of them.
     """
-    from pyspark import StorageLevel
-
-    spark = h.pod.sparkSession
     edges = usage(h).select("pod_uid", "pv_uid").distinct()
-    has_dir = spark.sparkContext.getCheckpointDir() is not None
-    edges = edges.checkpoint() if has_dir else edges.persist(StorageLevel.MEMORY_AND_DISK)
-    pv_label = edges.select("pv_uid", F.col("pv_uid").alias("label")).distinct()
-    pod_label = edges.join(pv_label, "pv_uid").groupBy("pod_uid").agg(F.min("label").alias("label"))
-    pod_label = pod_label.persist(StorageLevel.MEMORY_AND_DISK)
-    for i in range(max_rounds):
-        new_pv = edges.join(pod_label, "pod_uid").groupBy("pv_uid").agg(F.min("label").alias("label"))
-        new_pod = edges.join(new_pv, "pv_uid").groupBy("pod_uid").agg(F.min("label").alias("label"))
-        if has_dir and i % 4 == 3:
-            new_pod = new_pod.checkpoint()
-        else:
-            new_pod = new_pod.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = new_pod.join(pod_label.withColumnRenamed("label", "old"), "pod_uid").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        pod_label.unpersist()
-        pod_label = new_pod
-        if changed == 0:
-            break
-    return pod_label.select("pod_uid", F.col("label").alias("group_id"))
+    first = edges.groupBy("pod_uid").agg(F.min("pv_uid").alias("first_uid"))
+    links = edges.join(first, "pod_uid").select(F.col("pv_uid").alias("a"), F.col("first_uid").alias("b"))
+    groups = connected_components(links).withColumnRenamed("node", "first_uid")
+    return first.join(groups, "first_uid", "left").select("pod_uid", F.coalesce("component", "first_uid").alias("group_id"))
 
 
 def unresolved_claim_references(h) -> DataFrame:
