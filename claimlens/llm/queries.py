@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import archive, cotraining, kdtree, language_id, license_scan, ngram_join, packing, secret_scan, spaced_seeds
+from claimlens.llm import archive, cotraining, kdtree, language_id, license_scan, ngram_join, packing, secret_scan, spaced_seeds, suffix_dedup
 
 
 def tokenizer_file(name: str) -> str:
@@ -69,3 +69,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document, by four-word shingles and a similarity of 0.85."""
     return ngram_join.jaccard_components(read(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    return suffix_dedup.remove_repeats(read(spark, data_dir, "documents"), length=100, keep_text=False)
