@@ -192,18 +192,17 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     starts = np.arange(len(data) - GRAM + 1)
-    anchor = _smallest(span_hash(running_sum(BYTE_VALUES[data]), starts, starts + GRAM), width)
+    grams = span_hash(running_sum(BYTE_VALUES[data]), starts, starts + GRAM)
+    # the low bits hold the place: the leftmost of equal grams counts, and equal strings never share a run
+    low = np.uint64((1 << max(24, len(data).bit_length())) - 1)
+    anchor = _smallest(grams & ~low | starts.astype(np.uint64), width) & low
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(anchor)]
     inside = np.arange(len(anchor)) + length <= offsets[row + 1]
     new = np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))
     first = np.flatnonzero(new & inside)
     edge = np.flatnonzero(new | ~inside)
     stop = np.append(edge, len(anchor))[np.searchsorted(edge, first, "right")]
-    # long runs, as in text of one repeated character, are cut
-    parts = -(-(stop - first) // width)
-    step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    begin = np.repeat(first, parts) + step * width
-    return row[begin], begin - offsets[row[begin]], np.minimum(np.repeat(stop, parts) - begin, width), anchor[begin]
+    return row[first], first - offsets[row[first]], stop - first, grams[anchor[first]]
 
 
 def _cut_hot(piece: bytes, length: int) -> Iterator[tuple[int, int, int]]:
