@@ -134,3 +134,12 @@ class SpanCache:
             self.rows[new >> self.shift] = rows
             # of new entries that share a slot the last one stays, in both arrays
         return out
+
+    def add(self, hashes: np.ndarray) -> np.ndarray:
+        """Remembers the hashes; true for those that weren't known, each once."""
+        missing = np.flatnonzero(self.keys[hashes >> self.shift] != hashes)
+        new, first = np.unique(hashes[missing], return_index=True)
+        self.keys[new >> self.shift] = new
+        out = np.zeros(len(hashes), bool)
+        out[missing[first]] = True
+        return out

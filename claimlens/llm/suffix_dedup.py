@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.flat import BYTE_VALUES, running_sum, slices, span_hash, utf8
+from claimlens.llm.flat import BYTE_VALUES, SpanCache, running_sum, slices, span_hash, utf8
 
 GRAM = 24
 #: Bytes of different pieces that a suffix array is built for, at least.
@@ -33,6 +33,8 @@ SHARD_BYTES = 2 << 20
 #: Strings of anchors with more pieces than this are dealt out in groups of HOT_STEP, by the text they have in common.
 HOT_PIECES = 4096
 HOT_STEP = 8
+#: Hashes are sent with so many bits; two together tell pieces apart.
+HASH = np.uint64((1 << 48) - 1)
 
 
 def _bucket_append(sa: np.ndarray, heads: np.ndarray, chars: np.ndarray, suffixes: np.ndarray, back: bool) -> None:
@@ -153,14 +155,14 @@ def common_prefixes(text: np.ndarray, sa: np.ndarray, fresh: np.ndarray, most: i
     return np.maximum(counted[start] - (np.arange(n) - start), 0)
 
 
-def repeated_starts(pieces: list[bytes], order: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def repeated_starts(data: np.ndarray, sizes: np.ndarray, order: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(piece, offset) of each string of `length` bytes that another place of the pieces has earlier.
 
-    order: a number for the start of each piece; offsets add to it.
+    data: the bytes of all pieces; order: a number for the start of each piece, offsets add to it.
     """
-    sizes = np.array([len(p) for p in pieces])
     # bytes of UTF-8 are below 255, so that 0 is free to end a piece
-    text = np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8) + np.uint8(1)
+    text = np.zeros(len(data) + len(sizes), np.uint8)
+    text[np.arange(len(data)) + np.repeat(np.arange(len(sizes)), sizes)] = data + np.uint8(1)
     begins = np.cumsum(sizes + 1) - sizes - 1
     fresh = np.zeros(len(text), bool)
     fresh[begins] = True
@@ -186,11 +188,11 @@ def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(hashes[: len(hashes) - (width - done)], hashes[width - done :]) if width > done else hashes
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring strings with the same anchor: row, first start in the row, number of strings, anchor."""
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring strings with the same anchor: row, first start in the row, number of strings, anchor and its distance from there."""
     width = length - GRAM + 1
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     starts = np.arange(len(data) - GRAM + 1)
     grams = span_hash(running_sum(BYTE_VALUES[data]), starts, starts + GRAM)
     # the low bits hold the place: the leftmost of equal grams counts, and equal strings never share a run
@@ -202,12 +204,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     first = np.flatnonzero(new & inside)
     edge = np.flatnonzero(new | ~inside)
     stop = np.append(edge, len(anchor))[np.searchsorted(edge, first, "right")]
-    return row[first], first - offsets[row[first]], stop - first, grams[anchor[first]]
+    return row[first], first - offsets[row[first]], stop - first, grams[anchor[first]] & HASH, anchor[first].astype(np.int64) - first
 
 
-def _cut_hot(piece: bytes, length: int) -> Iterator[tuple[int, int, int]]:
+def _cut_hot(data: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
     """(first, number, key) of groups of strings that have a text in common, chosen by content alone."""
-    data = np.frombuffer(piece, np.uint8)
     starts = np.arange(len(data) - GRAM + 1)
     sums = running_sum(BYTE_VALUES[data])
     views = np.lib.stride_tricks.sliding_window_view(span_hash(sums, starts, starts + GRAM), length - GRAM + 1)
@@ -218,47 +219,81 @@ def _cut_hot(piece: bytes, length: int) -> Iterator[tuple[int, int, int]]:
     for a, b in zip(cuts, np.append(cuts[1:], len(into)), strict=True):
         core = gram[a] - HOT_STEP * group[a]
         key = span_hash(sums, np.array([core]), np.array([core + length - HOT_STEP + 1]))
-        yield int(a), int(b - a), int(key.view(np.int64)[0])
+        yield int(a), int(b - a), int(key[0] & HASH)
+
+
+def gathered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of several spans on end."""
+    return data[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))]
+
+
+class Shard:
+    """Pieces of text that wait for their suffix array; of equal ones the first place, and their bytes once."""
+
+    def __init__(self, length: int):
+        self.length, self.last, self.last_bytes = length, None, True
+        self.keys, self.docs, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(4))
+        self.data: list[np.ndarray] = []
+
+    def add(self, keys: np.ndarray, same: np.ndarray, docs: np.ndarray, starts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Takes rows in the order of key, piece and place; returns which are later copies, repeats as a whole."""
+        both = np.stack([keys, same], 1)
+        new = np.append(self.last is None or (both[0] != self.last).any(), (both[1:] != both[:-1]).any(1))
+        group = np.cumsum(new)
+        held = np.flatnonzero(np.diff(offsets) > 0)
+        _, first = np.unique(group[held], return_index=True)
+        held = held[first]
+        if self.last_bytes and len(held) and group[held[0]] == 0:
+            held = held[1:]  # a piece that goes on from the rows before and is there already
+        sizes = np.diff(offsets)[held]
+        self.data.append(gathered(data, offsets[held], sizes))
+        self.sizes = np.append(self.sizes, sizes)
+        self.last_bytes = bool(len(held) and group[held[-1]] == group[-1]) or group[-1] == 0 and self.last_bytes
+        self.last = both[-1]
+        self.keys, self.docs, self.starts = (np.append(x, y[new]) for x, y in ((self.keys, keys), (self.docs, docs), (self.starts, starts)))
+        return ~new
+
+    def solve(self, everything: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """doc_id, start and stop of repeated spans; the pieces of the last key wait for more unless it's the end."""
+        others = np.flatnonzero(self.keys != self.keys[-1])
+        n = len(self.keys) if everything else int(others[-1]) + 1 if len(others) else 0
+        data, size = np.concatenate(self.data), int(self.sizes[:n].sum())
+        docs, starts, sizes = self.docs[:n], self.starts[:n], self.sizes[:n]
+        self.keys, self.docs, self.starts, self.sizes, self.data = self.keys[n:], self.docs[n:], self.starts[n:], self.sizes[n:], [data[size:]]
+        if not n:
+            return (np.zeros(0, np.int64),) * 3
+        order = np.unique(docs, return_inverse=True)[1].astype(np.int64) << 40
+        piece, offset = repeated_starts(data[:size], sizes, order + starts, self.length)
+        if not len(piece):
+            return (np.zeros(0, np.int64),) * 3
+        new = np.append(True, (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1))
+        first, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(new)) - 1
+        begin = starts[piece[first]]
+        return docs[piece[first]], begin + offset[first], begin + offset[last] + self.length
 
 
 def _solve_shards(pieces: DataFrame, length: int) -> DataFrame:
-    """doc_id, start, stop of repeated bytes, from (key, piece, doc_id, start)."""
-    schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
+    """doc_id, start, stop of repeated bytes, from (key, same, doc_id, start, size, piece)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, bytes]] = []
-        size, last_key, last_piece = 0, None, None
-
-        def solve() -> pa.RecordBatch:
-            docs, begins = np.array([h[0] for h in held], np.int64), np.array([h[1] for h in held], np.int64)
-            order = np.unique(docs, return_inverse=True)[1].astype(np.int64) << 40
-            piece, offset = repeated_starts([h[2] for h in held], order + begins, length)
-            if not len(piece):
-                return pa.record_batch([pa.array([], pa.int64())] * 3, schema=schema)
-            new = np.append(True, (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1))
-            first, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(new)) - 1
-            begin = begins[piece[first]]
-            return pa.record_batch([pa.array(docs[piece[first]]), pa.array(begin + offset[first]), pa.array(begin + offset[last] + length)], schema=schema)
-
+        shard = Shard(length)
+        record = lambda *columns: pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "stop"])
         for batch in batches:
-            copies: tuple[list, list, list] = ([], [], [])
-            for key, piece, doc, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if key != last_key and size >= SHARD_BYTES:
-                    yield solve()
-                    held, size = [], 0
-                if key == last_key and piece == last_piece:  # rows come in order: the first copy is in the shard
-                    for column, value in zip(copies, (doc, start, start + len(piece)), strict=True):
-                        column.append(value)
-                else:
-                    held.append((doc, start, piece))
-                    size += len(piece)
-                    last_key, last_piece = key, piece
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in copies], schema=schema)
-        if held:
-            yield solve()
-
-    ordered = pieces.repartition("key").sortWithinPartitions("key", "piece", "doc_id", "start")
-    return ordered.select("key", "piece", "doc_id", "start").mapInArrow(run, "doc_id long, start long, stop long")
+            if not len(batch):
+                continue
+            keys, same, docs, starts, sizes = (c.to_numpy() for c in batch.columns[:5])
+            column = batch.column(5)
+            offsets = np.frombuffer(column.buffers()[1], np.int32, len(column) + 1 + column.offset)[column.offset :].astype(np.int64)
+            data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+            new = shard.add(keys, same, docs, starts, data, offsets)
+            yield record(docs[new], starts[new], (starts + sizes)[new])
+            if shard.sizes.sum() >= SHARD_BYTES:
+                yield record(*shard.solve(False))
+        if len(shard.keys):
+            yield record(*shard.solve(True))
+
+    ordered = pieces.repartition("key").sortWithinPartitions("key", "same", "doc_id", "start")
+    return ordered.mapInArrow(run, "doc_id long, start long, stop long")
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, keep_text: bool = True) -> DataFrame:
@@ -275,29 +310,40 @@ def remove_repeats(docs: DataFrame, length: int = 100, keep_text: bool = True) -
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 part = batch.slice(a, b - a)
-                row, start, n, anchor = anchors(*utf8(part.column(1)), length)
-                yield pa.record_batch([pa.array(anchor.view(np.int64)), part.column(0).take(pa.array(row)), pa.array(start << 8 | n)], names=["anchor", "doc_id", "place"])
+                row, start, n, anchor, into = anchors(*utf8(part.column(1)), length)
+                # start, number and distance in one number; the last bit will say whether the anchor is hot
+                yield pa.record_batch([pa.array(anchor.view(np.int64)), part.column(0).take(pa.array(row)), pa.array((start << 12 | n) << 13 | into << 1)], names=["anchor", "doc_id", "place"])
 
     runs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(list_runs, "anchor long, doc_id long, place long")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    places = runs.join(repeated.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place", (F.col("n") > HOT_PIECES).alias("hot"))).alias("places"))
+    places = runs.join(repeated.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_list(F.col("place") + (F.col("n") > HOT_PIECES).cast("long")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = SpanCache(0, np.int8)
         for batch in batches:
-            for i in range(len(batch)):
-                doc, text = batch.column(0)[i].as_py(), (batch.column(1)[i].as_py() or "").encode()
-                found = batch.column(2).slice(i, 1).flatten()
-                keys, pieces, starts = [], [], []
-                for key, place, hot in zip(*(found.field(k).to_pylist() for k in range(3)), strict=True):
-                    start, n = place >> 8, place & 255
-                    piece = text[start : start + n + length - 1]
-                    for a, m, own in _cut_hot(piece, length) if hot else ((0, n, key),):
-                        keys.append(own)
-                        pieces.append(piece[a : a + m + length - 1])
-                        starts.append(start + a)
-                yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(pieces, pa.binary()), pa.array([doc] * len(keys), pa.int64()), pa.array(starts, pa.int64())], names=["key", "piece", "doc_id", "start"])
-
-    pieces = texts.join(places, "doc_id").mapInArrow(cut, "key long, piece binary, doc_id long, start long")
+            for a, b in slices(batch.column(1)):
+                part = batch.slice(a, b - a)
+                data, offsets = utf8(part.column(1))
+                lists, found = part.column(2), part.column(2).flatten()
+                row = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+                place = found.to_numpy(zero_copy_only=False)
+                hot, into = (place & 1) == 1, place >> 1 & 4095
+                start, size = offsets[row] + (place >> 25), (place >> 13 & 4095) + length - 1
+                sums = running_sum(BYTE_VALUES[data])
+                keys = (span_hash(sums, start + into, start + into + GRAM) & HASH).view(np.int64)
+                if hot.any():
+                    cuts = [(i, *x) for i in np.flatnonzero(hot).tolist() for x in _cut_hot(data[start[i] : start[i] + size[i]], length)]
+                    of, first, n, own = np.array(cuts, np.int64).T
+                    row, keys = np.append(row[~hot], row[of]), np.append(keys[~hot], own)
+                    start, size = np.append(start[~hot], start[of] + first), np.append(size[~hot], n + length - 1)
+                same = span_hash(sums, start, start + size) & HASH
+                # of equal pieces, a task sends the bytes once
+                new = sent.add(same)
+                bounds = np.append(0, np.cumsum(np.where(new, size, 0))).astype(np.int32)
+                piece = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(bounds), pa.py_buffer(gathered(data, start[new], size[new]))])
+                yield pa.record_batch([pa.array(keys), pa.array(same.view(np.int64)), part.column(0).take(pa.array(row)), pa.array(start - offsets[row]), pa.array(size), piece], names=["key", "same", "doc_id", "start", "size", "piece"])
+
+    pieces = texts.join(places, "doc_id").mapInArrow(cut, "key long, same long, doc_id long, start long, size long, piece binary")
     spans = _solve_shards(pieces, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), *[("kept", pa.binary())] * keep_text])
 
