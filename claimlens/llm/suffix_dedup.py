@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.flat import BYTE_VALUES, SpanCache, running_sum, slices, span_hash, utf8
+from claimlens.llm.flat import BYTE_VALUES, SpanCache, checkpointed, running_sum, slices, span_hash, utf8
 
 GRAM = 24
 #: Bytes of different pieces that a suffix array is built for, at least.
@@ -314,7 +314,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, keep_text: bool = True) -
                 # start, number and distance in one number; the last bit will say whether the anchor is hot
                 yield pa.record_batch([pa.array(anchor.view(np.int64)), part.column(0).take(pa.array(row)), pa.array((start << 12 | n) << 13 | into << 1)], names=["anchor", "doc_id", "place"])
 
-    runs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(list_runs, "anchor long, doc_id long, place long")
+    # copies of whole documents are repeats from end to end; only the first of them takes part
+    digests = docs.where("doc_id is not null").where(F.octet_length(F.col("text").cast("string")) >= length).select(F.col("doc_id").cast("long"), F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = checkpointed(digests.join(firsts, "digest").where("doc_id > first").select("doc_id"))
+    runs = texts.join(copies, "doc_id", "left_anti").mapInArrow(list_runs, "anchor long, doc_id long, place long")
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     places = runs.join(repeated.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(F.collect_list(F.col("place") + (F.col("n") > HOT_PIECES).cast("long")).alias("places"))
 
@@ -344,7 +348,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, keep_text: bool = True) -
                 yield pa.record_batch([pa.array(keys), pa.array(same.view(np.int64)), part.column(0).take(pa.array(row)), pa.array(start - offsets[row]), pa.array(size), piece], names=["key", "same", "doc_id", "start", "size", "piece"])
 
     pieces = texts.join(places, "doc_id").mapInArrow(cut, "key long, same long, doc_id long, start long, size long, piece binary")
-    spans = _solve_shards(pieces, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    whole = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.lit(-1).cast("long").alias("stop"))
+    spans = _solve_shards(pieces, length).unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), *[("kept", pa.binary())] * keep_text])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -352,7 +357,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, keep_text: bool = True) -
             rows = []
             for doc, text, found in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 raw, kept, at, n = (text or "").encode(), [], 0, 0
-                for start, stop in sorted((s["start"], s["stop"]) for s in found or ()):
+                for start, stop in sorted((s["start"], s["stop"] if s["stop"] >= 0 else len(raw)) for s in found or ()):
                     if start > at or not n:
                         kept.append(raw[at:start])
                         n += 1
