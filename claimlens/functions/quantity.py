@@ -3,8 +3,9 @@
 A quantity is a decimal number with an optional decimal exponent (``e6``)
 or an optional suffix. Binary suffixes ``Ki`` .. ``Ei`` are powers of 1024,
 decimal suffixes ``k``, ``M``, ``G``, ``T``, ``P``, ``E`` powers of 1000 and
-``m`` is one thousandth. The value is rounded up to whole bytes. The maths
-runs in decimals so that large binary sizes stay exact.
+``m`` is one thousandth. The value is rounded up to whole bytes. The digits are
+taken as a whole number and scaled by whole powers of ten, so that nothing is
+rounded on the way; digits and binary factor together may have 38 places.
 """
 
 from __future__ import annotations
@@ -30,7 +31,11 @@ _SUFFIX_MULTIPLIER = {
 
 _PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))(?:[eE]([+-]?[0-9]+))?(Ki|Mi|Gi|Ti|Pi|Ei|k|M|G|T|P|E|m)?\s*$"
 
-_DEC = "decimal(38,9)"
+_WHOLE = "decimal(38,0)"
+
+
+def _ten_to(power: Column) -> Column:
+    return F.concat(F.lit("1"), F.repeat(F.lit("0"), power)).try_cast(_WHOLE)
 
 
 def quantity_to_bytes(q: Column, absent: int = 0) -> Column:
@@ -39,15 +44,22 @@ def quantity_to_bytes(q: Column, absent: int = 0) -> Column:
     Text that is not a quantity gives null.
     """
     ok = q.rlike(_PATTERN)
-    mantissa = F.regexp_extract(q, _PATTERN, 1).try_cast(_DEC)
-    exp_txt = F.regexp_extract(q, _PATTERN, 2)
+    number = F.regexp_extract(q, _PATTERN, 1)
+    exponent = F.coalesce(F.regexp_extract(q, _PATTERN, 2).try_cast("int"), F.lit(0))
     suffix = F.regexp_extract(q, _PATTERN, 3)
-    exponent = F.when(exp_txt == "", F.lit(0)).otherwise(exp_txt.try_cast("int"))
-    mult = F.lit(1).cast(_DEC)
-    for sfx, m in _SUFFIX_MULTIPLIER.items():
-        mult = F.when(suffix == sfx, F.lit(m).cast(_DEC)).otherwise(mult)
-    mult = F.when(suffix == "m", F.lit("0.001").cast(_DEC)).otherwise(mult)
-    scale = F.when(exponent.between(-9, 18), F.pow(F.lit(10.0), exponent).cast(_DEC))
-    value = F.try_multiply(F.try_multiply(mantissa, mult), scale)
-    as_long = F.ceil(value).try_cast("long")
+    factor, power = F.lit(1), F.when(suffix == "m", -3).otherwise(0)
+    for name, size in _SUFFIX_MULTIPLIER.items():
+        if name.endswith("i"):
+            factor = F.when(suffix == name, F.lit(size)).otherwise(factor)
+        else:
+            power = F.when(suffix == name, F.lit(len(str(size)) - 1)).otherwise(power)
+    fraction = F.regexp_extract(number, r"\.([0-9]*)", 1)
+    power = power + exponent - F.length(fraction)
+    digits = F.try_multiply(F.replace(number, F.lit("."), F.lit("")).try_cast(_WHOLE), factor.cast("decimal(19,0)"))
+    up = F.try_multiply(digits, _ten_to(power)).try_cast("long")
+    below = _ten_to(-power)
+    part = digits % below
+    down = ((digits - part) / below).try_cast("long") + F.when(part > 0, 1).otherwise(0)
+    tiny = F.when(digits > 0, 1).otherwise(0)
+    as_long = F.when(digits == 0, 0).when(power >= 0, up).when(power < -37, tiny).otherwise(down).cast("long")
     return F.when(q.isNull(), F.lit(absent).cast("long")).when(ok, as_long)

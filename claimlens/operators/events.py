@@ -35,12 +35,12 @@ def replay_dedup(decoded: DataFrame) -> DataFrame:
     that shares its version with an earlier MODIFIED survives because the type
     differs. The aggregation is partial (map-side) before the shuffle, so a
     flood of copies of one object costs one row per task, not per copy.
-    Within a key the earliest ``observed_at`` wins and the raw line breaks
-    ties, which makes the choice deterministic.
+    Within a key the earliest ``observed_at`` wins and a hash of the raw line
+    breaks ties, which makes the choice deterministic.
     """
     payload = [c for c in decoded.columns if c not in DEDUP_KEY]
     kept = decoded.groupBy(*DEDUP_KEY).agg(
-        F.min_by(F.struct(*payload), F.struct("observed_at", "json")).alias("e")
+        F.min_by(F.struct(*payload), F.struct("observed_at", F.xxhash64("json"))).alias("e")
     )
     return kept.select(*DEDUP_KEY, *[F.col(f"e.{c}").alias(c) for c in payload]).select(
         *[c for c in decoded.columns]

@@ -17,6 +17,12 @@ the keys of events already applied -- carries a bucket column ``_b``
    rewrites those pods' mount rows;
 5. appends the new event keys last, so a failed merge can simply be rerun.
 
+A build ends by marking the store as complete, with its number of buckets. A
+store without that mark is built anew by the next merge, so a build that failed
+halfway loses nothing when its slice is replayed. Every bucket that a merge
+rewrites keeps one row without a key, so that a bucket whose last row goes is
+overwritten too; readers skip those rows.
+
 Rows that are rewritten in place are first materialised with
 ``checkpoint()`` (the session's checkpoint folder; the store sets one under
 its own root when the session has none), which cuts the lineage back to the
@@ -60,15 +66,14 @@ WHOLE = ("nfs", "iscsi", "resource_version")
 def store_root(spark: SparkSession, data_dir: str, job: str) -> str:
     """Default folder for a job's stored tables.
 
-    ``claimlens.store.dir`` if set, else the session's checkpoint folder, else
-    its warehouse folder -- the shared locations a cluster configures -- with
-    a subfolder per job and input.
+    ``claimlens.store.dir`` if set, else ``spark.checkpoint.dir``, else the
+    warehouse folder -- the shared locations a cluster configures -- with a
+    subfolder per job and input. The same in every session.
     """
     conf = spark.conf
-    base = conf.get("claimlens.store.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = conf.get("spark.sql.warehouse.dir")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    base = conf.get("claimlens.store.dir", None) or conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir")
+    place = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/claimlens/{job}/{tag}"
 
 
@@ -79,7 +84,8 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         # One bucket per shuffle partition by default: each bucket is one file.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # A store keeps the number that it was built with.
+        self.buckets = self._built_buckets() or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.scope = scope
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(f"{self.root}/_checkpoints")
@@ -99,6 +105,16 @@ class HistoryStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
+    def _built_buckets(self) -> int | None:
+        """The number of buckets of a complete store; None if there is none."""
+        if not self._exists("complete"):
+            return None
+        row = self.spark.read.schema("buckets int, complete boolean").parquet(self.path("complete")).first()
+        return row["buckets"] if row and row["complete"] else None
+
+    def _mark(self, complete: bool) -> None:
+        self.spark.createDataFrame([(self.buckets, complete)], "buckets int, complete boolean").coalesce(1).write.mode("overwrite").parquet(self.path("complete"))
+
     def read(self, name: str) -> DataFrame:
         """A stored table without its bucket column (empty if never written)."""
         return self._read_raw(name).drop("_b")
@@ -109,7 +125,8 @@ class HistoryStore:
             schema = T.StructType(list(schema.fields) + [T.StructField("_b", T.IntegerType())])
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        return rows.filter(F.col(STATE_KEYS[name]).isNotNull()) if name in STATE_KEYS else rows
 
     def table(self, name: str) -> DataFrame:
         """One of the eight published tables."""
@@ -169,12 +186,20 @@ class HistoryStore:
 
     def build(self, log: DataFrame) -> DataFrame:
         """Replace the store with the tables of ``log``; returns (table, rows)."""
+        self._mark(False)
         h = build_history(log, scope=self.scope)
         for name, df in self._state_frames(h).items():
             self._write_all(name, df)
-        status_events(log).write.mode("overwrite").parquet(self.path("quarantine"))
+        self._quarantine(log, "static")
+        self._mark(True)
         return self.counts()
 
+    def _quarantine(self, log: DataFrame, mode: str) -> None:
+        """Status records and broken lines, in a partition per slice, so that a replayed slice replaces its own."""
+        said = log.agg(F.count(F.lit(1)), F.sum(F.xxhash64("kind", "observed_at", "json").cast("decimal(38,0)"))).first()
+        rows = status_events(log).withColumn("slice", F.lit(hashlib.sha1(str(tuple(said)).encode()).hexdigest()[:16]))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("slice").parquet(self.path("quarantine"))
+
     # ---- merge ------------------------------------------------------------------------
     def _replace(self, name: str, touched: DataFrame, new_rows: DataFrame) -> DataFrame:
         """Rows of touched keys replaced by ``new_rows``; only their buckets are rewritten."""
@@ -184,9 +209,9 @@ class HistoryStore:
         old = self._read_raw(name).join(F.broadcast(buckets), "_b")
         keep = old.join(touched, key, "left_anti").drop("_b")
         out = keep.unionByName(new_rows.select(*keep.columns)).withColumn("_b", self._bucket(key))
-        out = out.repartition(self.buckets, "_b").checkpoint()
+        out = out.unionByName(buckets, allowMissingColumns=True).repartition(self.buckets, "_b").checkpoint()
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_b").parquet(self.path(name))
-        return out.drop("_b")
+        return out.filter(F.col(key).isNotNull()).drop("_b")
 
     def _merge_fold(self, name: str, new_fold: DataFrame, merge_fn) -> DataFrame:
         touched = new_fold.select("uid")
@@ -197,7 +222,7 @@ class HistoryStore:
 
     def merge(self, new_log: DataFrame) -> DataFrame:
         """Fold a new slice of the log into the store; returns (table, rows)."""
-        if not self._exists("keys"):
+        if self._built_buckets() is None:
             return self.build(new_log)
         raw = {
             POD: materialize(kind_events(new_log, POD, ("ADDED", "DELETED"))),
@@ -233,7 +258,9 @@ class HistoryStore:
         self._replace("pvc", claims.select("uid"), L.claim_history(claims))
         first = pods.filter(F.col("add_seq").isNotNull()).select("uid", F.col("ins.spec").alias("spec"))
         self._replace("container", pod_uids, pod_containers(first))
-        requests = self._replace("requests", pod_uids, mount_requests(pods))
+        self._replace("requests", pod_uids, mount_requests(pods))
+        # a claim that comes late concerns pods of any bucket
+        requests = self.read("requests")
 
         affected = (
             requests.join(claim_names.withColumnRenamed("name", "pvc_name"), "pvc_name", "left_semi")
@@ -253,7 +280,7 @@ class HistoryStore:
         rv = rv.groupBy("resource").agg(F.max("s").alias("s")).checkpoint()
         rv.write.mode("overwrite").parquet(self.path("resource_version"))
 
-        status_events(new_log).write.mode("append").parquet(self.path("quarantine"))
+        self._quarantine(new_log, "dynamic")
         keys = pod_ev.select(*DEDUP_KEY).unionByName(pv_ev.select(*DEDUP_KEY)).unionByName(pvc_ev.select(*DEDUP_KEY))
         keys.withColumn("_b", self._bucket("uid")).write.mode("append").partitionBy("_b").parquet(self.path("keys"))
         return self.counts()

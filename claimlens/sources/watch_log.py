@@ -48,21 +48,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_watch_log(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_watch_log(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Captured log stored as Parquet (kind, observed_at, json).
 
-    JSON decoding is the heaviest per-row work. A log held in fewer input
-    splits than the cluster has cores (one small file with one row group)
-    would be parsed by a few tasks only, so with ``spread`` it is dealt out
-    round-robin to one partition per core first. A large log already has far
-    more splits than cores, and is left as it is.
+    With ``spread`` the lines are dealt out to one partition per core first,
+    for a log whose few files would otherwise be decoded by few tasks.
     """
     log = spark.read.schema(WATCH_LOG_SCHEMA).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if log.rdd.getNumPartitions() < cores:
-            log = log.repartition(cores)
-    return log
+    return log.repartition(spark.sparkContext.defaultParallelism) if spread else log
 
 
 def read_cluster_listing(spark: SparkSession, path: str) -> DataFrame:

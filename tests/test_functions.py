@@ -25,6 +25,13 @@ def test_quantities(spark):
         "512Mi": 536870912,
         "1E": 10**18,
         "0.1k": 100,
+        "1.0000001": 2,
+        "0.3333333333Gi": 357913942,
+        "1e-10": 1,
+        "1e-60": 1,
+        "0e99": 0,
+        "2.5e3": 2500,
+        "-1.5": -1,
         "garbage": None,
         None: 0,
     }

@@ -5,12 +5,15 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimlens import build_history
 from claimlens.plans.history import TABLES
 from claimlens.plans.incremental import HistoryStore
-from claimlens.sources.watch_log import read_watch_log
+from claimlens.sources.watch_log import WATCH_LOG_SCHEMA, read_watch_log
+
+from tests.logs import LogBuilder
 
 
 def bag(df):
@@ -57,3 +60,52 @@ def test_closing_vanished_objects_writes_the_tables(spark, sf001):
         assert len(row) == 1 and row[0].delete_time == r.delete_time
     assert {t: store.table(t).count() for t in ("pod", "pv", "pvc")} == before
     assert close_vanished(store, listing, listed_at).count() == 0
+
+
+def _late_claim_log():
+    """A pod that mounts a claim seen later, and another that goes before its claim appears."""
+    log = LogBuilder()
+    log.pod("ADDED", "p1", "one", 10, mounts=["x"])
+    log.pod("ADDED", "p2", "two", 11, mounts=["y"])
+    log.raw("pods", "broken {", 5)
+    log.claim("ADDED", "c1", "x", 20)
+    log.claim("ADDED", "c2", "y", 50)
+    log.pod("DELETED", "p2", "two", 11, mounts=["y"], deleted=30)
+    return log
+
+
+def test_slices_that_touch_few_buckets(spark):
+    log = _late_claim_log()
+    want = build_history(log.frame(spark))
+    root = tempfile.mkdtemp(prefix="claimlens-store-")
+    store = HistoryStore(spark, root, buckets=16)
+    for start, stop in ((0, 3), (3, 4), (4, 6)):
+        store.merge(spark.createDataFrame(log.rows[start:stop], WATCH_LOG_SCHEMA))
+        # opened again under another setting, the store keeps its buckets
+        store = HistoryStore(spark, root, buckets=7)
+    assert store.buckets == 16
+    for t in TABLES:
+        assert bag(store.table(t)) == bag(want.table(t)), t
+
+
+def test_first_slice_replayed_after_a_failure(spark, monkeypatch):
+    log = spark.createDataFrame(_late_claim_log().rows, WATCH_LOG_SCHEMA)
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="claimlens-store-"), buckets=4)
+    write, done = HistoryStore._write_all, []
+
+    def fail_late(self, name, df):
+        if len(done) == 6:
+            raise OSError("no space left")
+        done.append(name)
+        write(self, name, df)
+
+    monkeypatch.setattr(HistoryStore, "_write_all", fail_late)
+    with pytest.raises(OSError):
+        store.merge(log)
+    monkeypatch.setattr(HistoryStore, "_write_all", write)
+    store.merge(log)
+    store.merge(log)
+    want = build_history(log)
+    for t in TABLES:
+        assert bag(store.table(t)) == bag(want.table(t)), t
+    assert spark.read.parquet(store.path("quarantine")).count() == 1
