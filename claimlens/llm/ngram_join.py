@@ -158,7 +158,8 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
         grams, offsets = ngram_sets(part.column(1), n)
         own = np.repeat(_signatures(grams, offsets), np.diff(offsets))
         some = grams % np.uint64(COUNTED) == 0
-        return pa.record_batch([pa.array(grams[some].view(np.int64)), pa.array(own[some].view(np.int64))], names=["gram", "set"])
+        # shorter hashes do: two n-grams that look alike only let a class stay for the next step
+        return pa.record_batch([pa.array((grams[some] >> np.uint64(16)).view(np.int64)), pa.array(own[some].view(np.int64))], names=["gram", "set"])
 
     sets = checkpointed(_each_slice(texts, describe, "doc_id long, size long, set long"))
     classes = sets.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"))
