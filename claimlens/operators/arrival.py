@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.intervals import AXIS_MAX, AXIS_MIN, stab, stab_before, time_axis
 from claimlens.operators.mounts import MOUNT_COLUMNS, purge_flags, scope_keys
-from claimlens.operators.sweeps import DAY_MICROS, materialize, running_total, utc_day
+from claimlens.operators.sweeps import DAY_MICROS, materialize, running_total, utc_minute
 
 POS_BUCKET = 1 << 16
 
@@ -33,7 +33,7 @@ def log_positions(pods_fold: DataFrame, claims_fold: DataFrame) -> DataFrame:
 
     ``what`` is pod_add, pod_del (first DELETED), claim_add (first ADDED) or
     claim_del (last DELETED). The position is a running count in log order,
-    computed per arrival day plus the counts of earlier days, so it is the
+    computed per arrival minute plus the counts of earlier ones, so it is the
     same however often it is recomputed and no single task sorts everything.
     """
     rows = (
@@ -44,7 +44,7 @@ def log_positions(pods_fold: DataFrame, claims_fold: DataFrame) -> DataFrame:
         .filter(F.col("seq").isNotNull())
     )
     counted = running_total(
-        rows, [], [F.col("seq"), F.col("what"), F.col("uid")], utc_day(F.col("seq.observed_at")), F.lit(1),
+        rows, [], [F.col("seq"), F.col("what"), F.col("uid")], utc_minute(F.col("seq.observed_at")), F.lit(1),
         out="pos",
     )
     return counted.select("uid", "what", F.col("pos").cast("long").alias("pos"))

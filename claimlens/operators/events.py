@@ -106,6 +106,14 @@ def saved_resume_points(saved_versions: DataFrame) -> DataFrame:
     )
 
 
+_IS_NEW = "(saved_rv is null or cast(rv as decimal(38,0)) > saved_rv)"
+
+
+def _with_saved_version(decoded: DataFrame, saved_versions: DataFrame) -> DataFrame:
+    points = saved_resume_points(saved_versions)
+    return decoded.join(F.broadcast(points), decoded["kind"] == points["resource"], "left")
+
+
 def resume_after_version(decoded: DataFrame, saved_versions: DataFrame, initialize: bool) -> DataFrame:
     """Events newer than the stored resume point of their kind.
 
@@ -116,15 +124,18 @@ def resume_after_version(decoded: DataFrame, saved_versions: DataFrame, initiali
     """
     if initialize:
         return decoded
-    points = saved_resume_points(saved_versions)
-    joined = decoded.join(F.broadcast(points), decoded["kind"] == points["resource"], "left")
-    keep = F.col("saved_rv").isNull() | (F.col("rv").cast("decimal(38,0)") > F.col("saved_rv"))
-    return joined.filter(keep).select(*decoded.columns)
+    return _with_saved_version(decoded, saved_versions).filter(_IS_NEW).select(*decoded.columns)
+
+
+def applied_before(decoded: DataFrame, saved_versions: DataFrame) -> DataFrame:
+    """The other events: those that the run which saved the resume points had applied."""
+    return _with_saved_version(decoded, saved_versions).filter(f"{_IS_NEW} is not true").select(*decoded.columns)
 
 
 __all__ = [
     "DECODED_COLUMNS",
     "DEDUP_KEY",
+    "applied_before",
     "namespace_scope",
     "replay_dedup",
     "resume_after_version",

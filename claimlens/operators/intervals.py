@@ -19,8 +19,8 @@ build side has one row per join key, and the hot-key probe rows are spread
 by block; adaptive execution can split what skew remains. Everything is
 built-in column arithmetic and higher-order functions: no UDF.
 
-Times map to the axis as microseconds since the epoch plus 2^52, which
-covers the years 1827 to 2112 exactly.
+Times map to the axis as microseconds since the epoch plus 2^56, which
+covers the years 1 to 9999 exactly.
 """
 
 from __future__ import annotations
@@ -28,17 +28,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-AXIS_BITS = 53
-AXIS_OFFSET = 1 << 52
+AXIS_BITS = 59
+AXIS_OFFSET = 1 << 56
 AXIS_MIN = 0
 AXIS_MAX = (1 << AXIS_BITS) - 1
 
 
 def time_axis(ts: Column) -> Column:
-    """Axis position of a timestamp (microsecond resolution), clamped to the axis."""
-    v = F.unix_micros(ts) + F.lit(AXIS_OFFSET)
-    # least/greatest skip nulls, so a missing time must stay null explicitly.
-    return F.when(ts.isNotNull(), F.least(F.greatest(v, F.lit(AXIS_MIN)), F.lit(AXIS_MAX)))
+    """Axis position of a timestamp (microsecond resolution); null stays null."""
+    return F.unix_micros(ts) + F.lit(AXIS_OFFSET)
 
 
 _COVER_SQL = f"""

@@ -41,6 +41,11 @@ def utc_day(ts: Column) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(DAY_MICROS)))
 
 
+def utc_minute(ts: Column) -> Column:
+    """Start of the minute, as epoch minutes: buckets for all events of a busy stream."""
+    return F.floor(F.unix_micros(ts) / F.lit(60_000_000))
+
+
 def lit_ts(value) -> Column:
     """A timestamp literal from a datetime, an ISO string or epoch microseconds."""
     if isinstance(value, Column):

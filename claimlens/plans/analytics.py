@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.operators.events import DEDUP_KEY
 from claimlens.operators.graph import connected_components
 from claimlens.operators.sweeps import DAY_MICROS, lit_ts, materialize, running_total, utc_day
 from claimlens.plans.reports import usage
@@ -403,9 +404,12 @@ def _versions(ev: DataFrame, key_out: str, cols: list[str], rename: dict[str, st
 
 
 def noisy_objects(events: DataFrame, top: int = 20) -> DataFrame:
-    """The objects with the most (deduplicated) change events: a top-k report."""
+    """The objects with the most change events, redelivered copies counted once: a top-k report."""
     s = F.struct("observed_at", "rv", "kind", F.when(F.col("type") == "ADDED", 0).when(F.col("type") == "MODIFIED", 1).otherwise(2))
-    counts = events.groupBy("kind", "uid").agg(F.count(F.lit(1)).alias("events"), F.max_by("name", s).alias("name"))
+    # per event only its log position and name are needed, never the raw line
+    once = events.groupBy(*DEDUP_KEY).agg(F.min(F.struct("observed_at", F.xxhash64("json"), "name")).alias("e"))
+    once = once.select(*DEDUP_KEY, "e.observed_at", "e.name")
+    counts = once.groupBy("kind", "uid").agg(F.count(F.lit(1)).alias("events"), F.max_by("name", s).alias("name"))
     topk = counts.orderBy(F.desc("events"), F.asc("kind"), F.asc("uid")).limit(top)
     w = Window.orderBy(F.desc("events"), F.asc("kind"), F.asc("uid"))
     return topk.select("kind", "uid", "name", "events", F.row_number().over(w).cast("int").alias("rank"))

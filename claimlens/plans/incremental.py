@@ -40,12 +40,12 @@ from pyspark.sql import types as T
 
 from claimlens.operators import lifecycle as L
 from claimlens.operators.backends import iscsi_backends, nfs_backends
-from claimlens.operators.events import DEDUP_KEY
+from claimlens.operators.events import DEDUP_KEY, resume_after_version
 from claimlens.operators.flatten import pod_containers
 from claimlens.operators.mounts import mount_requests, pod_mounts, resolve_mounts
 from claimlens.operators.sweeps import materialize
 from claimlens.plans.history import TABLES, build_history, kind_events
-from claimlens.sources.decode import status_events
+from claimlens.sources.decode import decode_events, status_events
 from claimlens.sources.watch_log import POD, PV, PVC, WATCH_LOG_SCHEMA
 
 STATE_KEYS = {
@@ -54,6 +54,7 @@ STATE_KEYS = {
     "claims_fold": "uid",
     "requests": "pod_uid",
     "keys": "uid",
+    "closures": "uid",
     "pod": "uid",
     "pv": "uid",
     "pvc": "uid",
@@ -167,6 +168,7 @@ class HistoryStore:
             "claims_fold": h.claims,
             "requests": h.mounts,
             "keys": keys,
+            "closures": h.pod.select("uid", F.col("delete_time").alias("closed_at")).limit(0),
             "pod": h.pod,
             "pv": h.pv,
             "pvc": h.pvc,
@@ -213,6 +215,11 @@ class HistoryStore:
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_b").parquet(self.path(name))
         return out.filter(F.col(key).isNotNull()).drop("_b")
 
+    def _closed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the closing times of vanished objects, unless the log has a deletion."""
+        closed = rows.join(self.read("closures"), "uid", "left")
+        return closed.withColumn("delete_time", F.coalesce("delete_time", "closed_at")).select(*rows.columns)
+
     def _merge_fold(self, name: str, new_fold: DataFrame, merge_fn) -> DataFrame:
         touched = new_fold.select("uid")
         old = self._read_raw(name).drop("_b").join(touched, "uid", "left_semi")
@@ -253,9 +260,9 @@ class HistoryStore:
         )
 
         pod_uids = pods.select(F.col("uid").alias("pod_uid"))
-        self._replace("pod", pods.select("uid"), L.pod_history(pods))
-        self._replace("pv", pvs.select("uid"), L.volume_history(pvs))
-        self._replace("pvc", claims.select("uid"), L.claim_history(claims))
+        self._replace("pod", pods.select("uid"), self._closed(L.pod_history(pods)))
+        self._replace("pv", pvs.select("uid"), self._closed(L.volume_history(pvs)))
+        self._replace("pvc", claims.select("uid"), self._closed(L.claim_history(claims)))
         first = pods.filter(F.col("add_seq").isNotNull()).select("uid", F.col("ins.spec").alias("spec"))
         self._replace("container", pod_uids, pod_containers(first))
         self._replace("requests", pod_uids, mount_requests(pods))
@@ -291,13 +298,23 @@ def close_vanished(store: HistoryStore, listing: DataFrame, listed_at) -> DataFr
 
     The closures (see :func:`claimlens.plans.analytics.close_vanished_objects`)
     set ``delete_time`` in the pod, volume and claim tables; only the buckets
-    holding closed uids are rewritten.
+    holding closed uids are rewritten. They are kept beside the tables, so later
+    events of a closed object don't open it again; its deletion, if it does
+    arrive, replaces the time.
     """
     from claimlens.plans.analytics import close_vanished_objects
 
     closures = materialize(close_vanished_objects(store.history(), listing, listed_at))
+    store._replace("closures", closures, closures.select("uid", F.col("delete_time").alias("closed_at")))
     for kind, table in (("pods", "pod"), ("persistentvolumes", "pv"), ("persistentvolumeclaims", "pvc")):
         closed = closures.filter(F.col("kind") == kind).select("uid", F.col("delete_time").alias("closed_at"))
         rows = store.read(table).join(closed, "uid").withColumn("delete_time", F.col("closed_at")).drop("closed_at")
         store._replace(table, closed.select("uid"), rows)
     return closures
+
+
+def resume(store: HistoryStore, log: DataFrame, saved_versions: DataFrame, initialize: bool = False) -> DataFrame:
+    """Fold the log's events after the saved resume points into the stored tables; returns those events."""
+    events = resume_after_version(decode_events(log), saved_versions, initialize)
+    store.merge(events.select(*log.columns))
+    return events

@@ -80,8 +80,16 @@ def route_events(spark, data_dir):
 
 
 def resume_after_version(spark, data_dir, initialize: bool = False):
+    """The events that a restart applies; they are also folded into the stored tables.
+
+    The tables that the previous run left are those of the events up to the
+    saved resume points.
+    """
     saved = read_saved_versions(spark, table_path(data_dir, "saved_versions"))
-    return E.resume_after_version(D.decode_events(watch_log(spark, data_dir)), saved, initialize)
+    log = watch_log(spark, data_dir)
+    store = I.HistoryStore(spark, I.store_root(spark, data_dir, "resume_after_version"))
+    store.build(E.applied_before(D.decode_events(log), saved).select(*log.columns))
+    return I.resume(store, log, saved, initialize)
 
 
 # ---- flattening and dimensions ----------------------------------------------------------
@@ -332,9 +340,12 @@ def pods_started_in_claim_lifetime(spark, data_dir):
 
 
 def close_vanished_objects(spark, data_dir):
+    """Store the tables of the whole log and write the closing times into them; returns the closures."""
     listing = cluster_listing(spark, data_dir)
     listed_at = listing.agg(F.max(F.unix_micros("listed_at")).alias("m")).first()["m"]
-    return A.close_vanished_objects(history(spark, data_dir), listing, listed_at)
+    store = I.HistoryStore(spark, I.store_root(spark, data_dir, "close_vanished_objects"))
+    store.build(watch_log(spark, data_dir))
+    return I.close_vanished(store, listing, listed_at)
 
 
 def claim_bind_latency(spark, data_dir):
@@ -379,7 +390,7 @@ def volume_spec_history(spark, data_dir):
 
 
 def noisy_objects(spark, data_dir):
-    return A.noisy_objects(E.replay_dedup(D.decode_events(watch_log(spark, data_dir))))
+    return A.noisy_objects(D.decode_events(watch_log(spark, data_dir)))
 
 
 def nfs_server_usage(spark, data_dir):
@@ -422,7 +433,7 @@ def log_quality_summary(spark, data_dir):
 
 def relist_recovery(spark, data_dir):
     log = watch_log(spark, data_dir)
-    return Q.relist_recovery(log, E.replay_dedup(D.decode_events(log)))
+    return Q.relist_recovery(log, D.decode_events(log))
 
 
 def adhoc_sql(spark, data_dir):
@@ -489,23 +500,28 @@ def watch_log_stream(spark, data_dir):
     return spark.read.schema(WATCH_LOG_SCHEMA).parquet(f"{root}/rows")
 
 
-def _memory_run(spark, df, job, data_dir, mode):
-    import uuid
-
-    name = f"{job}_{uuid.uuid4().hex[:8]}"
-    root = f"{I.store_root(spark, data_dir, job)}/run-{uuid.uuid4().hex[:12]}"
-    SH.run_to_table(df, name, f"{root}/_stream", mode=mode).awaitTermination()
-    return spark.table(name)
+def stream_replay_dedup(spark, data_dir, root=None):
+    """Deduplicated events of the log read as a stream, as Parquet files.
 
+    ``root`` is the folder of an earlier run to continue; by default a new one is made.
+    """
+    import uuid
 
-def stream_replay_dedup(spark, data_dir):
-    stream = SH.watch_log_stream(spark, table_path(data_dir, "watch_log"))
-    return _memory_run(spark, SH.stream_replay_dedup(stream), "stream_replay_dedup", data_dir, "append")
+    root = root or f"{I.store_root(spark, data_dir, 'stream_replay_dedup')}/run-{uuid.uuid4().hex[:12]}"
+    events = SH.stream_replay_dedup(SH.watch_log_stream(spark, table_path(data_dir, "watch_log")))
+    SH.copy_stream(events, f"{root}/rows", f"{root}/_stream").awaitTermination()
+    return spark.read.schema(events.schema).parquet(f"{root}/rows")
 
 
 def stream_event_rate(spark, data_dir):
-    stream = SH.watch_log_stream(spark, table_path(data_dir, "watch_log"))
-    return _memory_run(spark, SH.stream_event_rate(stream), "stream_event_rate", data_dir, "complete")
+    """Counts per window, of bounded number, so the result is an in-memory table."""
+    import uuid
+
+    run = uuid.uuid4().hex[:12]
+    rate = SH.stream_event_rate(SH.watch_log_stream(spark, table_path(data_dir, "watch_log")))
+    root = f"{I.store_root(spark, data_dir, 'stream_event_rate')}/run-{run}"
+    SH.run_to_table(rate, f"stream_event_rate_{run}", f"{root}/_stream").awaitTermination()
+    return spark.table(f"stream_event_rate_{run}")
 
 
 def export_history_database(spark, data_dir):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.events import DEDUP_KEY
-from claimlens.operators.sweeps import running_total, utc_day
+from claimlens.operators.sweeps import running_total, utc_minute
 from claimlens.sources.decode import parse_lines, status_events
 
 
@@ -42,16 +42,18 @@ def relist_recovery(log: DataFrame, events: DataFrame) -> DataFrame:
 
     An epoch is the number of expired-resume-point markers (Status 410) of
     that kind at or before the event's arrival. Only three kinds exist, so
-    the running marker count is split by day (see
+    the running marker count is split by minute (see
     :func:`claimlens.operators.sweeps.running_total`) to stay parallel.
+    ``events`` may hold redelivered copies; the earliest one counts.
     """
     marks = status_events(log).filter(F.col("code") == 410).select(
         "kind", "observed_at", F.lit(0).alias("order"), F.lit(1).alias("m"),
         F.lit(None).cast("string").alias("uid"), F.lit(None).cast("string").alias("type"),
     )
-    ev = events.select("kind", "observed_at", F.lit(1).alias("order"), F.lit(0).alias("m"), "uid", "type")
+    ev = events.groupBy(*DEDUP_KEY).agg(F.min("observed_at").alias("observed_at"))
+    ev = ev.select("kind", "observed_at", F.lit(1).alias("order"), F.lit(0).alias("m"), "uid", "type")
     rows = marks.unionByName(ev)
-    rows = running_total(rows, ["kind"], [F.col("observed_at"), F.col("order")], utc_day(F.col("observed_at")),
+    rows = running_total(rows, ["kind"], [F.col("observed_at"), F.col("order")], utc_minute(F.col("observed_at")),
                          F.col("m"), out="epoch")
     ev = rows.filter(F.col("order") == 1).withColumn("epoch", F.col("epoch").cast("int"))
     adds = ev.filter(F.col("type") == "ADDED")

@@ -2,8 +2,10 @@
 
 One superset schema covers pods, volumes, claims and ``Status`` control
 records. Scalars are read as text and converted afterwards with ``try_``
-casts, so that one odd value never turns a whole line into a parse error;
-only text that is not JSON at all ends up in the corrupt-record column.
+casts, and a list or object of another shape becomes null, so that one odd
+value never turns a whole line into a parse error. A line counts as JSON only
+as a whole: it is parsed as a member of an object with an end mark behind it,
+which text after the line's own object would break.
 ``object.status`` is an object on resources and a string on ``Status``, so
 it is read as text and ``phase`` is taken from it with a JSON path.
 """
@@ -59,9 +61,17 @@ LINE_SCHEMA = _struct(
         ),
         spec=SPEC_SCHEMA,
     ),
-    _corrupt=S,
 )
 
+END = "end of the log line"
+FRAMED_SCHEMA = _struct(line=LINE_SCHEMA, end=S, _corrupt=S)
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 EVENT_TYPES = ("ADDED", "MODIFIED", "DELETED")
 
 DECODED_COLUMNS = [
@@ -88,11 +98,18 @@ def parse_lines(log: DataFrame) -> DataFrame:
     object with a uid), ``status`` (a Status record, wrapped under ERROR or
     bare) or ``undecodable`` (anything else).
     """
-    p = F.from_json(
-        "json", LINE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+    framed = F.concat(F.lit('{"line":'), F.col("json"), F.lit(f',"end":"{END}"}}'))
+    # As the only row of an array, the parsed line is computed once; a filter on a
+    # plain column would be pushed below it and parse the line for every mention.
+    parsed = log.select("*", F.explode(F.array(F.from_json(framed, FRAMED_SCHEMA, JSON_OPTIONS))).alias("_f"))
+    # Fields of another shape are reported like broken JSON; counting the line's
+    # members tells the two apart, and is needed for reported lines only.
+    well_formed = F.when(F.col("_f._corrupt").isNull(), True).otherwise(
+        F.json_array_length(F.concat(F.lit("["), F.col("json"), F.lit("]"))) == 1
     )
-    parsed = log.withColumn("p", p)
-    ok = F.col("p").isNotNull() & F.col("p._corrupt").isNull()
+    complete = F.coalesce((F.col("_f.end") == END) & well_formed, F.lit(False))
+    parsed = parsed.withColumn("p", F.when(complete, F.col("_f.line"))).drop("_f")
+    ok = F.col("p").isNotNull()
     obj_kind = F.col("p.object.kind")
     is_event = (
         ok

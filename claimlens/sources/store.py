@@ -1,18 +1,10 @@
-"""Persist the history tables, quarantine bad lines, export to SQL, and expose to SQL.
-
-Tables are written as Parquet folders under one root, each replaced as a
-whole, so a rerun on the same input writes the same tables. Readers use
-:class:`claimlens.plans.history.StoredHistory`.
-"""
+"""Export the history tables to SQL databases, and expose them to SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.plans.history import TABLES, HistoryTables
-from claimlens.sources.decode import status_events
-
 # Target DDL for an external SQL database (MySQL-compatible types).
 EXPORT_DDL = {
     "nfs": "id BIGINT PRIMARY KEY, server TEXT, ip_addr BIGINT, path TEXT",
@@ -29,29 +21,11 @@ EXPORT_DDL = {
 }
 
 
-def write_tables(h: HistoryTables, root: str, quarantine: bool = True) -> DataFrame:
-    """Write the eight tables (and the quarantine) under ``root``; returns (table, rows).
-
-    Each table is written once and its row count read back from the written
-    files, so the job does not recompute the plan for the counts.
-    """
-    spark = h.log.sparkSession
-    root = root.rstrip("/")
-    counts = []
-    for name in TABLES:
-        df = h.table(name)
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
-    if quarantine:
-        status_events(h.log).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.createDataFrame(counts, "table string, rows long")
-
-
 def export_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str], reset: bool = True) -> None:
     """Copy the tables into an external SQL database over JDBC.
 
-    With ``reset`` each table is recreated with :data:`EXPORT_DDL` column
-    types (overwrite with truncation off), otherwise rows are appended.
+    With ``reset`` each table is recreated, its key columns with the types of
+    :data:`EXPORT_DDL`, otherwise rows are appended.
     The JDBC driver jar must be on the Spark classpath.
     """
     for name, df in tables.items():
@@ -59,18 +33,18 @@ def export_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, st
         for k, v in properties.items():
             writer = writer.option(k, v)
         if reset:
-            writer = writer.option("createTableColumnTypes", _column_types(name)).mode("overwrite")
+            if _column_types(name):
+                writer = writer.option("createTableColumnTypes", _column_types(name))
+            writer = writer.mode("overwrite")
         else:
             writer = writer.mode("append")
         writer.save()
 
 
 def _column_types(name: str) -> str:
-    parts = []
-    for col in EXPORT_DDL[name].split(", "):
-        bits = col.split(" ")
-        parts.append(f"{bits[0]} {bits[1]}")
-    return ", ".join(parts)
+    """Types of the key columns; for the others the database's own default for long text or numbers fits."""
+    columns = (col.split(" ")[:2] for col in EXPORT_DDL[name].split(", "))
+    return ", ".join(f"{col} {kind}" for col, kind in columns if kind.startswith("VARCHAR"))
 
 
 def _literal(col: str, dtype) -> "F.Column":
@@ -148,4 +122,4 @@ def node_of_each_running_pod(spark: SparkSession, tables: dict[str, DataFrame])
     )
 
 
-__all__ = ["EXPORT_DDL", "adhoc_sql", "export_jdbc", "register_views", "sql_script", "write_tables"]
+__all__ = ["EXPORT_DDL", "adhoc_sql", "export_jdbc", "register_views", "sql_script"]

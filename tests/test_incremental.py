@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from claimlens import build_history
 from claimlens.plans.history import TABLES
-from claimlens.plans.incremental import HistoryStore
+from claimlens.plans.incremental import HistoryStore, close_vanished, resume
 from claimlens.sources.watch_log import WATCH_LOG_SCHEMA, read_watch_log
 
-from tests.logs import LogBuilder
+from tests.logs import LogBuilder, at
 
 
 def bag(df):
@@ -43,7 +43,6 @@ def test_merging_slices_equals_full_build(spark, sf001):
 
 
 def test_closing_vanished_objects_writes_the_tables(spark, sf001):
-    from claimlens.plans.incremental import close_vanished
     from claimlens.plans.jobs import cluster_listing
 
     log = read_watch_log(spark, f"{sf001}/watch_log.parquet")
@@ -62,6 +61,36 @@ def test_closing_vanished_objects_writes_the_tables(spark, sf001):
     assert close_vanished(store, listing, listed_at).count() == 0
 
 
+def test_later_events_do_not_open_a_closed_object_again(spark):
+    log = LogBuilder()
+    log.claim("ADDED", "c1", "x", 10)
+    log.claim("ADDED", "c2", "y", 11)
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="claimlens-store-"), buckets=4)
+    store.build(log.frame(spark))
+    nothing = spark.createDataFrame([], "kind string, uid string, listed_at timestamp")
+    assert close_vanished(store, nothing, at(100)).count() == 2
+    later = LogBuilder()
+    later.rv = 200
+    later.claim("MODIFIED", "c1", "x", 10, storage="2Gi", observed=110)
+    later.claim("DELETED", "c2", "y", 11, deleted=90, observed=111)
+    store.merge(later.frame(spark))
+    times = dict(store.table("pvc").select("uid", F.unix_seconds("delete_time")).collect())
+    assert times == {"c1": at(100).timestamp(), "c2": at(90).timestamp()}
+
+
+def test_resuming_applies_only_newer_events(spark):
+    log = _late_claim_log()
+    rows = log.frame(spark)
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="claimlens-store-"), buckets=4)
+    store.build(spark.createDataFrame(log.rows[:4], WATCH_LOG_SCHEMA))
+    saved = store.table("resource_version")
+    kept = resume(store, rows, spark.createDataFrame(saved.collect(), saved.schema))
+    assert sorted(r.uid for r in kept.collect()) == ["c2", "p2"]
+    want = build_history(rows)
+    for t in TABLES:
+        assert bag(store.table(t)) == bag(want.table(t)), t
+
+
 def _late_claim_log():
     """A pod that mounts a claim seen later, and another that goes before its claim appears."""
     log = LogBuilder()

@@ -8,8 +8,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from claimlens import build_history
+from claimlens.operators.events import replay_dedup
 from claimlens.plans.history import TABLES
 from claimlens.plans.incremental import HistoryStore
+from claimlens.sources.decode import decode_events
 from claimlens.sources.watch_log import read_watch_log
 from claimlens.streaming import history as SH
 
@@ -55,18 +57,23 @@ def test_stream_history_survives_restart(spark, sf001):
         assert got[t] == want[t], t
 
 
-def test_stream_dedup_and_event_rate(spark, sf001):
-    src = f"{sf001}/watch_log.parquet"
+def test_dedup_remembers_keys_across_restarts(spark, sf001):
+    log = read_watch_log(spark, f"{sf001}/watch_log.parquet")
     root = tempfile.mkdtemp(prefix="claimlens-stream-")
-    q = SH.run_to_table(SH.stream_replay_dedup(SH.watch_log_stream(spark, src)), "dedup_t", f"{root}/a", mode="append")
-    q.awaitTermination()
-    keys = Counter((r.kind, r.uid, r.type, r.rv) for r in spark.table("dedup_t").collect())
-    assert all(v == 1 for v in keys.values())
-    from claimlens.operators.events import replay_dedup
-    from claimlens.sources.decode import decode_events
+    schema = replay_dedup(decode_events(log)).schema
+    for run in range(2):
+        # the second file repeats half of the first one's lines
+        part = log if run else log.filter(F.xxhash64("json") % 2 == 0)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/incoming")
+        events = SH.stream_replay_dedup(SH.watch_log_stream(spark, f"{root}/incoming"))
+        SH.copy_stream(events, f"{root}/rows", f"{root}/ckpt").awaitTermination()
+    keys = Counter((r.kind, r.uid, r.type, r.rv) for r in spark.read.schema(schema).parquet(f"{root}/rows").collect())
+    assert keys == Counter((r.kind, r.uid, r.type, r.rv) for r in replay_dedup(decode_events(log)).collect())
 
-    batch = Counter((r.kind, r.uid, r.type, r.rv) for r in replay_dedup(decode_events(read_watch_log(spark, src))).collect())
-    assert keys == batch
+
+def test_event_rate(spark, sf001):
+    src = f"{sf001}/watch_log.parquet"
+    root = tempfile.mkdtemp(prefix="claimlens-stream-")
     q = SH.run_to_table(SH.stream_event_rate(SH.watch_log_stream(spark, src)), "rate_t", f"{root}/b")
     q.awaitTermination()
     rate = spark.table("rate_t")
