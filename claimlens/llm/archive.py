@@ -167,7 +167,8 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                     yield pd.DataFrame(held, columns=names).astype({"refers_to": "Int64"})
 
     kinds = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long" + ", payload binary" * payloads
-    return archives.repartition("path").mapInPandas(read, kinds)
+    # a list of paths looks small; with a number given, its partitions aren't merged and each archive has its own task
+    return archives.repartition(max(1, archives.count())).mapInPandas(read, kinds)
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
