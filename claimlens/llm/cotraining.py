@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.flat import BYTE_VALUES, lower_bytes, running_sum, runs, slices, span_hash, utf8
+from claimlens.llm.flat import BYTE_VALUES, lower_bytes, own_columns, running_sum, runs, slices, span_hash, utf8
 
 #: The classifiers are fitted on at most so many labelled documents of each class, and so many unlabelled ones.
 LABELLED_PER_CLASS = 4000
@@ -240,4 +240,4 @@ def score(docs: DataFrame, model: TwoViews | None) -> DataFrame:
 def accepted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, as they are; those without a doc_id stay."""
     rejected = score(docs, fit(docs, labels)).where("not accepted").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(rejected, "doc_id", "left_anti").select(*own_columns(docs))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.flat import BYTE_VALUES, MIX, checkpointed, lower_bytes, running_sum, runs, slices, span_hash, utf8
+from claimlens.llm.flat import BYTE_VALUES, MIX, checkpointed, lower_bytes, own_columns, running_sum, runs, slices, span_hash, utf8
 from claimlens.operators.graph import connected_components
 
 #: One in so many n-grams is counted in the whole corpus first.
@@ -198,6 +198,15 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that are the first of their component, as they are; those without a doc_id stay."""
-    copies = jaccard_components(docs, n, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that are the first of their component, as they are; those without a doc_id stay.
+
+    Of rows with the same doc_id and text, one stays. Rows that share a doc_id but
+    not the text go only if all of them are copies of others.
+    """
+    ids = jaccard_components(docs, n, percent).groupBy("doc_id").agg(F.max("component_id").alias("component_id"), F.count("*").alias("n_rows"))
+    ids = checkpointed(ids.where("component_id < doc_id or n_rows > 1"))
+    repeated = ids.where("component_id = doc_id").select("doc_id")
+    kept = docs.join(ids.select("doc_id"), "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*own_columns(docs))

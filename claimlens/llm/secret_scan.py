@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.flat import checkpointed
+from claimlens.llm.flat import checkpointed, own_columns
 
 
 @dataclass(frozen=True)
@@ -110,9 +110,10 @@ def mask_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     """
     found = with_ownership(candidates(docs, repository, owner)).where("doc_id is not null and size(live) > 0")
     longest_first = lambda a, b: F.length(b) - F.length(a)
-    values = found.select("doc_id", F.explode("live.value").alias("value")).groupBy("doc_id").agg(F.array_sort(F.collect_set("value"), longest_first).alias("_values"))
-    text = F.when(F.col("_values").isNotNull(), F.aggregate("_values", F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))).otherwise(F.col("text"))
+    held = "_" * (1 + max(map(len, docs.columns)))  # no column of the documents has this name
+    values = found.select("doc_id", F.explode("live.value").alias("value")).groupBy("doc_id").agg(F.array_sort(F.collect_set("value"), longest_first).alias(held))
+    text = F.when(F.col(held).isNotNull(), F.aggregate(held, F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))).otherwise(F.col("text"))
     masked = docs.join(values, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col("_values").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+        masked = masked.withColumn("n_chars", F.when(F.col(held).isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return masked.select(*own_columns(docs))

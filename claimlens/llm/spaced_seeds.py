@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.flat import BYTE_VALUES, lower_bytes, running_sum, runs, slices, span_hash, utf8
+from claimlens.llm.flat import BYTE_VALUES, lower_bytes, own_columns, running_sum, runs, slices, span_hash, utf8
 
 #: Five words count in each mask; between them the masks let through any single word in five.
 MASKS = ("11111", "111101", "1101011", "10110011")
@@ -130,4 +130,4 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, as they are."""
     found = benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found, "doc_id", "left_anti").select(*own_columns(docs))
