@@ -113,7 +113,8 @@ def app_set_changes(h, as_of) -> DataFrame:
         F.col("pod_delete_time").isNull(), last_day
     ).otherwise(F.least(last_day, _day_index(F.col("pod_delete_time") - F.expr("INTERVAL 1 MICROSECOND"))))
     spans = x.select("pv_uid", "pv_name", "image", first.alias("s"), last.alias("e")).filter(F.col("s") <= F.col("e"))
-    spans = materialize(spans)
+    # of spans with one first day the longest decides, so a bucket of days holds one row a day
+    spans = materialize(spans.groupBy("pv_uid", "pv_name", "image", "s").agg(F.max("e").alias("e")))
     keys = ["pv_uid", "image"]
     spans = running_total(
         spans, keys, [F.col("s"), F.col("e")], F.floor(F.col("s") / 32), F.col("e"), how="max",
@@ -171,29 +172,25 @@ def pods_started_in_claim_lifetime(h) -> DataFrame:
     """Same-namespace pods created during each claim's life (both ends inclusive).
 
     Counts are differences of running pod counts per namespace, looked up at
-    the claim's two ends, so no (claim, pod) pairs are formed.
+    the claim's two ends, so no (claim, pod) pairs are formed. Pods and ends of
+    one instant are a single row of the running count.
     """
     pods = h.pod.filter(F.col("namespace").isNotNull() & F.col("create_time").isNotNull()).select(
-        F.col("namespace"), F.col("create_time").alias("t"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("pvc_uid"),
-        F.lit(None).cast("string").alias("end"), F.lit(1).alias("n"),
+        "namespace", F.col("create_time").alias("t"), F.lit(1).alias("n")
     )
-    claims = h.pvc.filter(F.col("namespace").isNotNull() & F.col("create_time").isNotNull())
-    lo = claims.select("namespace", F.col("create_time").alias("t"), F.lit(0).alias("rank"), F.col("uid").alias("pvc_uid"),
-                       F.lit("lo").alias("end"), F.lit(0).alias("n"))
-    hi = claims.filter(F.col("delete_time").isNotNull()).select(
-        "namespace", F.col("delete_time").alias("t"), F.lit(2).alias("rank"), F.col("uid").alias("pvc_uid"),
-        F.lit("hi").alias("end"), F.lit(0).alias("n"),
+    claims = h.pvc.filter(F.col("namespace").isNotNull() & F.col("create_time").isNotNull()).select(
+        F.col("uid").alias("pvc_uid"), "namespace", "create_time", "delete_time"
     )
-    rows = pods.unionByName(lo).unionByName(hi)
-    rows = running_total(rows, ["namespace"], [F.col("t"), F.col("rank")], utc_day(F.col("t")), F.col("n"), out="seen")
-    ends = rows.filter(F.col("pvc_uid").isNotNull()).groupBy("pvc_uid", "namespace").agg(
-        F.max(F.when(F.col("end") == "lo", F.col("seen"))).alias("before"),
-        F.max(F.when(F.col("end") == "hi", F.col("seen"))).alias("upto"),
-    )
-    totals = pods.groupBy("namespace").agg(F.count(F.lit(1)).alias("total"))
-    j = ends.join(totals, "namespace", "left")
-    upto = F.coalesce(F.col("upto"), F.coalesce(F.col("total"), F.lit(0)))
-    return j.select("pvc_uid", F.greatest(upto - F.col("before"), F.lit(0)).cast("long").alias("pods"))
+    ends = claims.select("namespace", F.explode(F.array("create_time", "delete_time")).alias("t"), F.lit(0).alias("n"))
+    counts = pods.unionByName(ends.filter(F.col("t").isNotNull())).groupBy("namespace", "t").agg(F.sum("n").alias("n"))
+    counts = running_total(counts, ["namespace"], [F.col("t")], utc_day(F.col("t")), F.col("n"), out="seen")
+    before = counts.select("namespace", F.col("t").alias("create_time"), (F.col("seen") - F.col("n")).alias("before"))
+    upto = counts.select("namespace", F.col("t").alias("delete_time"), F.col("seen").alias("upto"))
+    totals = pods.groupBy("namespace").agg(F.sum("n").alias("total"))
+    j = claims.join(before, ["namespace", "create_time"]).join(upto, ["namespace", "delete_time"], "left")
+    j = j.join(totals, "namespace", "left")
+    last = F.coalesce(F.col("upto"), F.col("total"), F.lit(0))
+    return j.select("pvc_uid", F.greatest(last - F.col("before"), F.lit(0)).cast("long").alias("pods"))
 
 
 def close_vanished_objects(h, listing: DataFrame, listed_at) -> DataFrame:
@@ -247,16 +244,16 @@ def _pod_volume_lives(h) -> DataFrame:
 def volume_peak_concurrency(h) -> DataFrame:
     """Most pods using each volume at one instant, and the earliest such instant.
 
-    A sweep over +1 (pod start) and -1 (pod end) events; at equal times ends
-    come first, as [start, end) lives that touch do not overlap.
+    A sweep over +1 (pod start) and -1 (pod end) events. Those of one instant
+    are added up first, as [start, end) lives that touch do not overlap.
     """
     lives = materialize(_pod_volume_lives(h))
     starts = lives.select("pv_uid", "pv_name", F.col("pod_create_time").alias("t"), F.lit(1).alias("delta"))
     ends = lives.filter(F.col("pod_delete_time").isNotNull()).select(
         "pv_uid", "pv_name", F.col("pod_delete_time").alias("t"), F.lit(-1).alias("delta")
     )
-    ev = starts.unionByName(ends)
-    ev = running_total(ev, ["pv_uid"], [F.col("t"), F.col("delta")], utc_day(F.col("t")), F.col("delta"), out="level")
+    ev = starts.unionByName(ends).groupBy("pv_uid", "pv_name", "t").agg(F.sum("delta").alias("delta"))
+    ev = running_total(ev, ["pv_uid"], [F.col("t")], utc_day(F.col("t")), F.col("delta"), out="level")
     # the highest level, and among equal levels the earliest time: one aggregate
     best = F.max(F.struct(F.col("level"), (-F.unix_micros("t")).alias("neg_t")))
     per = ev.groupBy("pv_uid", "pv_name").agg(best.alias("b"))
@@ -271,10 +268,10 @@ _FAR_FUTURE = 253402300799000000  # 9999-12-31T23:59:59Z in microseconds: "never
 
 def volume_usage_intervals(h) -> DataFrame:
     """Maximal periods in which each volume had at least one pod (touching lives merge)."""
-    lives = materialize(_pod_volume_lives(h)).select(
-        "pv_uid",
-        F.col("pod_create_time").alias("s"),
-        F.coalesce(F.unix_micros("pod_delete_time"), F.lit(_FAR_FUTURE)).alias("e_us"),
+    end_us = F.coalesce(F.unix_micros("pod_delete_time"), F.lit(_FAR_FUTURE))
+    # of lives with one start the longest decides
+    lives = materialize(
+        _pod_volume_lives(h).groupBy("pv_uid", F.col("pod_create_time").alias("s")).agg(F.max(end_us).alias("e_us"))
     )
     lives = running_total(
         lives, ["pv_uid"], [F.col("s"), F.col("e_us")], utc_day(F.col("s")), F.col("e_us"), how="max",
