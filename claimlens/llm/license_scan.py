@@ -2,7 +2,7 @@
 
 Three phrases are always reported. Beyond them, every licence has rules for the
 ways in which texts refer to it: a machine-readable tag, a grant, an address, its
-title. A rule's pattern is tried only on texts that hold its keyword. Where
+title. A rule's pattern is tried only on texts that hold one of its keywords. Where
 detections overlap, one that lies within another of the same or higher priority
 is dropped, so "GNU Lesser General Public License" isn't also the GPL.
 
@@ -24,17 +24,17 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 #: Texts without any of these hold neither a phrase nor what a rule looks for.
 SIGNS = ("licen", "reserved", "spdx", "creative", "creativecommons", "public domain")
 
-#: label, keyword, name and address of each licence as patterns over words in lower case
+#: label, keywords, name and address of each licence, the last two as patterns over words in lower case; whatever the name matches holds one of the keywords
 LICENSES = (
-    ("mit", "mit", "(?:mit|expat|mit x11)", "opensource org licenses mit"),
+    ("mit", "mit expat", "(?:mit|expat|mit x11)", "opensource org licenses mit"),
     ("apache-1.1", "apache", "apache(?: software)? license(?: version)? 1 1", "apache org licenses license 1 1"),
     ("apache-2.0", "apache", "apache(?: software)?(?: license)?(?: version)?(?: v?2(?: 0)?)", "apache org licenses license 2 0"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)", "opensource org licenses bsd 2 clause"),
+    ("bsd-2-clause", "bsd freebsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)", "opensource org licenses bsd 2 clause"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)", "opensource org licenses bsd 3 clause"),
     ("bsd-4-clause", "bsd", "(?:original bsd|old bsd|bsd 4 clause|4 clause bsd)", "spdx org licenses bsd 4 clause"),
-    ("bsd", "bsd", "(?:bsd|berkeley software distribution)", "opensource org licenses bsd license"),
-    ("0bsd", "0bsd", "(?:0bsd|zero clause bsd)", "opensource org licenses 0bsd"),
-    ("isc", "isc", "(?:isc|internet systems consortium)", "opensource org licenses isc"),
+    ("bsd", "bsd berkeley", "(?:bsd|berkeley software distribution)", "opensource org licenses bsd license"),
+    ("0bsd", "0bsd zero", "(?:0bsd|zero clause bsd)", "opensource org licenses 0bsd"),
+    ("isc", "isc consortium", "(?:isc|internet systems consortium)", "opensource org licenses isc"),
     ("gpl-1.0", "gnu", "gnu (?:gpl|general public license)(?: version| v)? ?1(?: 0)?", "gnu org licenses old licenses gpl 1 0"),
     ("gpl-2.0", "gnu", "gnu (?:gpl|general public license)(?: version| v)? ?2(?: 0)?", "gnu org licenses(?: old licenses)? gpl 2 0"),
     ("gpl-3.0", "gnu", "gnu (?:gpl|general public license)(?: version| v)? ?3(?: 0)?", "gnu org licenses gpl 3 0"),
@@ -78,7 +78,7 @@ LICENSES = (
     ("elastic-2.0", "elastic", "elastic license(?: 2 0)?", "elastic co licensing elastic license"),
     ("artistic-1.0", "artistic", "artistic license 1 0", "opensource org licenses artistic 1 0"),
     ("artistic-2.0", "artistic", "artistic license(?: 2 0)?", "opensource org licenses artistic 2 0"),
-    ("python-2.0", "python", "(?:python software foundation|psf) license(?:(?: version| v)? ?2)?", "python org psf license"),
+    ("python-2.0", "python psf", "(?:python software foundation|psf) license(?:(?: version| v)? ?2)?", "python org psf license"),
     ("postgresql", "postgresql", "postgresql license", "opensource org licenses postgresql"),
     ("php-3.01", "php", "php license(?:(?: version| v)? ?3 01)?", "php net license 3 01"),
     ("ofl-1.1", "font", "(?:sil )?open font license(?:(?: version| v)? ?1 1)?", "scripts sil org ofl"),
@@ -102,14 +102,14 @@ WAYS = (
 
 
 def rules(spark: SparkSession) -> DataFrame:
-    """keyword, label, priority, certainty and pattern: four for each licence. A few hundred rows, whatever the corpus."""
+    """keyword, label, priority, certainty and pattern: four for each licence, once per keyword. A few hundred rows, whatever the corpus."""
     rows = []
-    for label, keyword, name, address in LICENSES:
+    for label, keywords, name, address in LICENSES:
         title = name if "licen" in name or label.startswith(("cc", "public")) else f"{name} licen[cs]e"
         for priority, certainty, way in WAYS:
             pattern = way.format(id=label.replace("-", " ").replace(".", " "), name=name, address=address, title=title)
-            word = {1: "spdx", 3: address.split()[0].strip("(?:")}.get(priority, keyword)
-            rows.append((word, label, priority, certainty, f"(?<= )(?:{pattern})(?= )"))
+            words = {1: "spdx", 3: address.split()[0].strip("(?:")}.get(priority, keywords)
+            rows += [(word, label, priority, certainty, f"(?<= )(?:{pattern})(?= )") for word in words.split()]
     return spark.createDataFrame(rows, "keyword string, label string, priority int, certainty double, pattern string")
 
 
@@ -133,7 +133,7 @@ def _detections(noted: DataFrame) -> DataFrame:
         return F.struct(stop.alias("at"), F.when(x["whole"].isNotNull(), F.concat(state["found"], F.array(F.struct(start.alias("start"), stop.alias("stop"))))).otherwise(state["found"]).alias("found"))
 
     places = tried.withColumn("place", F.explode(F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("found")), add, lambda s: s["found"])))
-    found = places.groupBy("row").agg(F.collect_list(F.struct("place.start", "place.stop", "priority", "label", "certainty")).alias("found"))
+    found = places.groupBy("row").agg(F.collect_set(F.struct("place.start", "place.stop", "priority", "label", "certainty")).alias("found"))
 
     def hides(y: Column, x: Column) -> Column:
         """Whether y holds all of x and comes before it."""

@@ -167,6 +167,31 @@ def test_licence_notices(spark):
     assert found[3]["labels"] == "mit" and found[3]["base_labels"] == "" and found[4]["n_words"] == 0 and found[5]["score"] == 0
 
 
+def _matches(pattern: str) -> list[str]:
+    """All texts that a pattern of groups, choices, optional parts and character sets matches."""
+    done, todo = set(), [re.sub(r"\(\?<= \)|\(\?= \)", "", pattern)]
+    while todo:
+        text = todo.pop()
+        if m := re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\](\??)|(\w| )\?", text):
+            choices = m[1].split("|") if m[1] is not None else [*(m[3] or m[5])]
+            inner = [x for c in choices for x in _matches(c)]
+            todo += [text[: m.start()] + x + text[m.end() :] for x in inner + [""] * m[0].endswith("?")]
+        else:
+            done.add(text)
+    return sorted(done)
+
+
+def test_all_that_a_licence_rule_matches_holds_a_keyword(spark):
+    keywords = {}
+    for r in license_scan.rules(spark).collect():
+        keywords.setdefault(r["pattern"], set()).add(r["keyword"])
+    assert [(p, x) for p, own in keywords.items() for x in _matches(p) if not own & set(x.split())] == []
+    # in these, a name stands without the licence's usual short form
+    texts = {"the Expat License": "mit", "FreeBSD License": "bsd-2-clause", "Berkeley Software Distribution license": "bsd", "PSF License version 2": "python-2.0", "Internet Systems Consortium license": "isc"}
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r["labels"] for r in found.orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_language_and_quality_on_held_out_rows(spark, data_root):
     from pyspark.sql import functions as F
 
