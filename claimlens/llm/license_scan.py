@@ -21,8 +21,6 @@ GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Texts without any of these hold neither a phrase nor what a rule looks for.
-SIGNS = ("licen", "reserved", "spdx", "creative", "creativecommons", "public domain")
 
 #: label, keywords, name and address of each licence, the last two as patterns over words in lower case; whatever the name matches holds one of the keywords
 LICENSES = (
@@ -119,11 +117,9 @@ def _n_words(piece: Column) -> Column:
 
 
 def _detections(noted: DataFrame) -> DataFrame:
-    """row, labels and certainty by the rules, from rows with `words`."""
-    table = rules(noted.sparkSession)
-    keywords = F.array(*[F.lit(k) for k in sorted({r["keyword"] for r in table.select("keyword").distinct().collect()})])
-    held = noted.select("row", "words", F.explode(F.array_intersect(F.split("words", " "), keywords)).alias("keyword"))
-    tried = held.join(F.broadcast(table), "keyword").where(F.expr("words rlike pattern"))
+    """row, labels and certainty by the rules, from rows with `words` and the `keywords` among them."""
+    held = noted.select("row", "words", F.explode("keywords").alias("keyword"))
+    tried = held.join(F.broadcast(rules(noted.sparkSession)), "keyword").where(F.expr("words rlike pattern"))
     parts = F.arrays_zip(F.expr("split(words, pattern, -1)").alias("between"), F.expr("regexp_extract_all(words, pattern, 0)").alias("whole"))
     empty = F.array().cast("array<struct<start:int,stop:int>>")
 
@@ -153,13 +149,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     0 without any. Null texts count as empty.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lower = F.lower(text)
-    sign = F.lit(False)
-    for x in SIGNS:
-        sign = sign | F.contains(lower, F.lit(x))
-    sign = sign | lower.rlike(f"cc{GAP}by")
-    rows = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.when(sign, F.concat(F.lit(" "), F.trim(F.regexp_replace(lower, GAP, " ")), F.lit(" "))).alias("words"))
-    rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
+    keywords = F.array(*[F.lit(r["keyword"]) for r in rules(docs.sparkSession).select("keyword").distinct().collect()])
+    rows = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"), F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), GAP, " ")), F.lit(" ")).alias("words"))
+    rows = rows.withColumn("keywords", F.array_intersect(F.split("words", " "), keywords))
+    # only texts with a keyword or a phrase are looked at again
+    noted = F.size("keywords") > 0
+    for phrase in PHRASES:
+        noted = noted | F.contains("words", F.lit(f" {phrase} "))
+    rows = checkpointed(rows.withColumn("words", F.when(noted, F.col("words"))).withColumn("row", F.monotonically_increasing_id()))
     noted = rows.where("words is not null")
     counts, firsts, lasts, labels = [], [], [], []
     for phrase, label in PHRASES.items():
@@ -170,7 +167,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         lasts.append(F.when(n > 0, F.col("n_words") - _n_words(F.element_at(between, -1)) - len(phrase.split())))
         labels.append(F.when(n > 0, F.lit(label)))
     base = noted.select("row", sum(counts[1:], counts[0]).alias("n_base"), F.least(*firsts).alias("first_word"), F.greatest(*lasts).alias("last_word"), F.array_compact(F.array(*labels)).alias("base"))
-    found = rows.drop("words").join(base, "row", "left").join(_detections(noted), "row", "left")
+    found = rows.drop("words", "keywords").join(base, "row", "left").join(_detections(noted), "row", "left")
     none = F.array().cast("array<string>")
     base, by_rules = F.coalesce("base", none), F.coalesce("by_rules", none)
     said = lambda x: F.array_join(F.array_sort(F.array_distinct(x)), ",")

@@ -192,6 +192,23 @@ def test_all_that_a_licence_rule_matches_holds_a_keyword(spark):
     assert [r["labels"] for r in found.orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_every_way_to_name_each_licence_is_found(spark):
+    texts = {}
+    for label, _, name, address in license_scan.LICENSES:
+        tag = label.replace("-", " ").replace(".", " ")
+        grants = [f"this is distributed under the terms of the {x}" for x in _matches(name)]
+        titles = [x if "licen" in x or label.startswith(("cc", "public")) else f"{x} license" for x in _matches(name)]
+        for way, found in enumerate(([f"spdx license identifier {tag}"], grants, _matches(address), titles)):
+            texts[label, way] = max(found, key=len)
+    keys = list(texts)
+    rows = [(i, f"So {texts[k]} ends") for i, k in enumerate(keys)]
+    odd = {-1: ("This program is released under the GNU GPL version 2.", "gpl-2.0"), -2: ("in the public\ndomain", "public-domain"), -3: ("CC0 1.0 Universal", "cc0-1.0"), -4: ("https://www.eclipse.org/legal/epl-2.0", "epl-2.0")}
+    rows += [(i, text) for i, (text, _) in odd.items()]
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(k, rows[i][1], found[i]["labels"]) for i, k in enumerate(keys) if k[0] not in found[i]["labels"].split(",")] == []
+    assert {i: label for i, (_, label) in odd.items() if label not in found[i]["labels"].split(",") or found[i]["score"] < 0.8} == {}
+
+
 def test_language_and_quality_on_held_out_rows(spark, data_root):
     from pyspark.sql import functions as F
 
