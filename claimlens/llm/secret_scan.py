@@ -1,8 +1,9 @@
 """Find credentials in texts, and tell live-looking ones from examples that everybody copies.
 
 Patterns give candidates. How many repositories and owners hold a candidate's
-value in the whole corpus decides what it is: a value that many owners have is an
-example from some manual; one that a single owner has looks live.
+value in the whole corpus decides what it is: a value that many owners or very many
+repositories have is an example from some manual; any other looks live. Exact
+copies of a text count once, since a mirrored document says nothing about its values.
 
 Only built-in functions are used.
 """
@@ -43,8 +44,9 @@ SERVICES = (
 )
 KINDS = GENERAL + SERVICES
 
-#: A value that more owners than this have is an example.
-MOST_OWNERS = 1
+#: A value that more owners or more repositories than this have, each with a text of its own, is an example.
+MOST_OWNERS = 5
+MOST_REPOSITORIES = 50
 MASK = "[SECRET]"
 
 
@@ -68,21 +70,23 @@ def spans(text: Column, kind: Kind, place: int) -> Column:
 
 
 def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """One stored row per document: doc_id, row (unique), repository, owner and its spans in order."""
+    """One stored row per document: doc_id, row (unique), repository, owner and its spans in order; `text_hash` tells texts apart."""
     found = docs.select("doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"))
-    found = found.select("doc_id", "repository", "owner", F.array_sort(F.concat(*[spans(F.col("_text"), k, i) for i, k in enumerate(KINDS)])).alias("spans"))
+    found = found.select("doc_id", "repository", "owner", F.xxhash64("_text").alias("text_hash"), F.array_sort(F.concat(*[spans(F.col("_text"), k, i) for i, k in enumerate(KINDS)])).alias("spans"))
     return checkpointed(found.withColumn("row", F.monotonically_increasing_id()))
 
 
-def with_ownership(found: DataFrame, most_owners: int = MOST_OWNERS) -> DataFrame:
-    """Adds `live`: of the spans, those whose values at most `most_owners` owners have.
+def with_ownership(found: DataFrame, most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
+    """Adds `live`: of the spans, those whose values at most `most_owners` owners and `most_repositories` repositories have.
 
-    Where the owner isn't known, the repository counts as one.
+    Copies of one text count for one of their owners and repositories only. Where
+    the owner isn't known, the repository counts as one.
     """
-    each = found.where(F.size("spans") > 0).select("row", "repository", F.coalesce("owner", F.concat(F.lit("repository "), "repository"), F.lit("")).alias("owner"), F.explode("spans").alias("span")).withColumn("value", F.sha2(F.col("span.value"), 256))
-    owned = each.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    each = found.where(F.size("spans") > 0).select("row", "text_hash", "repository", F.coalesce("owner", F.concat(F.lit("repository "), "repository"), F.lit("")).alias("owner"), F.explode("spans").alias("span")).withColumn("value", F.sha2(F.col("span.value"), 256))
+    texts = each.groupBy("value", "text_hash").agg(F.min(F.struct("owner", "repository")).alias("first"))
+    owned = texts.groupBy("value", "first.owner", "first.repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     spread = owned.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    live = each.join(spread.where(F.col("owners") <= most_owners), "value").groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("live"))
+    live = each.join(spread.where((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)), "value").groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("live"))
     none = F.array().cast(found.schema["spans"].dataType)
     return found.join(live, "row", "left").withColumn("live", F.coalesce("live", none))
 

@@ -151,6 +151,7 @@ def test_secrets_by_ownership(spark):
     # made-up credentials
     own, copied = "q7Zk29xLmP0aa1", "EXAMPLEKEY12345"
     rows = [(1, f"é password = '{own}'", "a"), (2, f"token:{copied} password=short", "a"), (3, f"token:{copied}", "b"), (4, None, "b"), (5, "AKIA" + "Z" * 12 + " " + "0a" * 16, None)]
+    rows += [(10 + i, f"manual {i} token:{copied}", f"reader {i}") for i in range(secret_scan.MOST_OWNERS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r["doc_id"]: r for r in secret_scan.scan_secrets(docs).collect()}
     assert found[1]["base_spans"] == "assign:2:28" and found[1]["n_live"] == 1 and found[2]["n_live"] == 0
@@ -167,6 +168,21 @@ def test_licence_notices(spark):
     assert found[3]["labels"] == "mit" and found[3]["base_labels"] == "" and found[4]["n_words"] == 0 and found[5]["score"] == 0
 
 
+def test_only_wide_copying_makes_a_secret_an_example(spark):
+    # made-up credentials
+    shared, mirrored, manual = "q7Zk29xLmP0aa1", "ghp_" + "a1B2" * 10, "EXAMPLEKEY12345"
+    rows = [(1, f"password={shared}", "a"), (2, f"other text, password={shared}", "b")]
+    rows += [(10 + i, f"mirrored {mirrored}", f"mirror {i}") for i in range(20)]
+    rows += [(100 + i, f"page {i} token:{manual}", "a") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: r for r in secret_scan.scan_secrets(docs).collect()}
+    assert {found[i]["n_live"] for i in (1, 2)} == {1}
+    assert {found[10 + i]["spans"] for i in range(20)} == {"github:9:53"}
+    assert {found[100 + i]["n_live"] for i in range(200)} == {0}
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked[1] == "password=[SECRET]" and masked[10] == "mirrored [SECRET]" and masked[100] == rows[22][1]
+
+
 def _matches(pattern: str) -> list[str]:
     """All texts that a pattern of groups, choices, optional parts and character sets matches."""
     done, todo = set(), [re.sub(r"\(\?<= \)|\(\?= \)", "", pattern)]
