@@ -15,6 +15,7 @@ gap more tightly.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -41,7 +42,8 @@ class WordPieces:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.split = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)")
         kinds = {"L": LETTER, "N": NUMBER}
         self.kind = np.array([kinds.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)] + [BREAK], np.uint8)
         self.kind[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
@@ -69,7 +71,23 @@ class WordPieces:
         return np.flatnonzero(start[: len(points)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids on end, and the number of ids of each text."""
+        """All ids on end, and the number of ids of each text.
+
+        Added tokens such as <|endoftext|> have ids of their own; what lies between them is tokenised by itself.
+        """
+        held = [any(x in t for x in self.added) for t in texts]
+        if not any(held):
+            return self._encode_words(texts)
+        between = [self.split.split(t) if h else [t] for t, h in zip(texts, held, strict=True)]
+        added = [self.added[x] for t, h in zip(texts, held, strict=True) if h for x in self.split.findall(t)]
+        n_parts = np.array([len(x) for x in between])
+        ids, counts = self._encode_words([x for parts in between for x in parts])
+        last = np.cumsum(n_parts) - 1
+        ids = np.insert(ids, np.delete(np.cumsum(counts), last), added)
+        return ids, np.add.reduceat(counts, last - n_parts + 1) + n_parts - 1
+
+    def _encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without added tokens."""
         if self.size > 8 << 20:
             self._forget()
         joined = "\0".join([*texts, ""])

@@ -112,10 +112,14 @@ def test_packing_keeps_every_token_once(docs, texts, tokenizer):
 
 
 def test_word_cache_gives_the_tokenizers_ids(tokenizer):
-    rng, words = random.Random(2), packing.WordPieces(tokenizer)
-    texts = ["", "  a  b\n\n 's 're'sx 12ab é ", "<|endoftext|>", "日本 12"] + ["".join(rng.choice("ab's tre vml d\n  '!1é") for _ in range(50)) for _ in range(300)]
+    from tokenizers import Tokenizer
+
+    rng, words, model = random.Random(2), packing.WordPieces(tokenizer), Tokenizer.from_file(tokenizer)
+    end = "<|endoftext|>"
+    texts = ["", "  a  b\n\n 's 're'sx 12ab é ", end, f"one  {end} two{end}{end}\n", f"{end}'s <|endoftext| >", "日本 12"] + ["".join(rng.choice("ab's tre vml d\n  '!1é") for _ in range(50)) for _ in range(300)]
     ids, counts = words.encode(texts)
-    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [words.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [model.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids[counts[:2].sum()] == model.token_to_id(end)
 
 
 def test_top_k_equals_brute_force(spark):
