@@ -5,6 +5,9 @@ a text and every mask give one hash; a passage with replaced words still agrees
 with the original wherever all replaced words fall on zeros. Hashes of the
 benchmark meet those of the documents, and each hit is verified: benchmark item
 and document are laid over each other at that place and compared word by word.
+A document may hold only part of an item, or have words added or dropped, which
+shifts the rest; so hits at nearly the same place are compared together, and a long
+enough stretch counts as well as the whole item.
 
 Benchmark items come in blocks of fixed size, each sent to all documents.
 """
@@ -12,6 +15,7 @@ Benchmark items come in blocks of fixed size, each sent to all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,10 @@ from claimlens.llm.flat import BYTE_VALUES, lower_bytes, own_columns, running_su
 MASKS = ("11111", "111101", "1101011", "10110011")
 SIMILARITY = 0.8
 LEAST_WORDS = 5
+#: So many words of a longer item are enough.
+STRETCH = 13
+#: Words added or dropped at one place of a stretch.
+MOST_SHIFT = 5
 ITEM_BLOCK = 10_000
 
 _WORD = np.zeros(256, bool)
@@ -57,9 +65,66 @@ def _inside(offsets: np.ndarray, total: int, span: int) -> np.ndarray:
     return np.arange(max(total - span + 1, 0)) + span <= row_end[: max(total - span + 1, 0)]
 
 
+def stretches(agree: np.ndarray, size: int, similarity: float) -> tuple[np.ndarray, int, int]:
+    """Which places lie in a stretch that proves a copy of an item of `size` words, and start and end of the longest one.
+
+    A stretch starts and ends with words that agree, as at least a share of
+    `similarity` of its words do. It has STRETCH words or that share of the item.
+    """
+    per_mille = round(1000 * similarity)
+    score = np.concatenate([[0], np.cumsum(np.where(agree, 1000 - per_mille, -per_mille))])
+    at = np.flatnonzero(agree)
+    # the first start from which the score doesn't fall until each end
+    start = np.searchsorted(-np.minimum.accumulate(score[at]), -score[at + 1])
+    first, n_agree = at[start], np.arange(len(at)) - start + 1
+    proves = (n_agree / size >= similarity) | ((at + 1 - first >= STRETCH) & (size >= STRETCH))
+    first, last = first[proves], at[proves] + 1
+    if not len(first):
+        return np.zeros(len(agree), bool), 0, 0
+    depth = np.bincount(first, minlength=len(agree) + 1) - np.bincount(last, minlength=len(agree) + 1)
+    longest = np.argmax(last - first)
+    return np.cumsum(depth)[:-1] > 0, int(first[longest]), int(last[longest])
+
+
+def compare(words: np.ndarray, item: np.ndarray, starts: list[int], similarity: float) -> tuple[float, int, int, float] | None:
+    """similarity, first word, number of words and share of the item that a document holds; None if it proves nothing.
+
+    `starts` are the places where the item would start in the document, in order.
+    """
+    size, best, laid = len(item), (0.0, 0, 0), []
+    for start in starts:
+        first, last = max(start, 0), min(start + size, len(words))
+        agree = words[first:last] == item[first - start : last - start]
+        laid.append((start, first, last, agree))
+        best = max(best, (float(agree.sum() / size), -first, last - first))
+    whole = (best[0], -best[1], best[2]) if best[0] >= similarity else None
+    if best[0] == 1:
+        return *whole, 1.0
+    if sum(int(x[3].sum()) for x in laid) < similarity * min(size, STRETCH):
+        return None
+    held, longest = np.zeros(size, bool), (0, 0, 0.0)
+    for near in np.split(np.arange(len(laid)), np.flatnonzero(np.diff(starts) > MOST_SHIFT) + 1):
+        group = [laid[i] for i in near]
+        low, high = group[0][1], group[-1][2]
+        agree = np.zeros(high - low, bool)
+        for _, first, last, own in group:
+            agree[first - low : last - low] |= own
+        inside, a, b = stretches(agree, size, similarity)
+        if b:
+            longest = max(longest, (b - a, -low - a, float(agree[a:b].mean())))
+            for start, first, last, own in group:
+                held[first - start : last - start] |= own & inside[first - low : last - low]
+    share = float(held.mean())
+    if whole:
+        return *whole, max(share, whole[0])
+    if not longest[0] or size < STRETCH and share < similarity:
+        return None
+    return longest[2], -longest[1], longest[0], share
+
+
 def overlaps(docs: DataFrame, items: list[tuple[int, str]], masks: tuple[str, ...] = MASKS, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document and benchmark item that it holds, for one block of items."""
-    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64()), ("n_words", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("item_share", pa.float64())])
     text, bounds, _ = word_hashes(pa.array([t for _, t in items], pa.string()))
     ids = np.array([i for i, _ in items], np.int64)
     sizes = np.diff(bounds)
@@ -92,23 +157,23 @@ def overlaps(docs: DataFrame, items: list[tuple[int, str]], masks: tuple[str, ..
                     item = np.searchsorted(bounds, places[which], "right") - 1
                     # where the item would start in the document; negative if it is cut off
                     hits.append(np.stack([rows_of[np.repeat(at, n)], item, np.repeat(at, n) - (places[which] - bounds[item])], 1))
-                best: dict[tuple[int, int], tuple[float, int, int]] = {}
-                for row, item, start in np.unique(np.concatenate(hits), axis=0).tolist():
-                    first, last = max(start, offsets[row]), min(start + sizes[item], offsets[row + 1])
-                    own = text[bounds[item] + first - start : bounds[item] + last - start]
-                    share = float((words[first:last] == own).sum() / sizes[item])
-                    if share >= similarity:
-                        best[row, item] = max(best.get((row, item), (0.0, 0, 0)), (share, -int(first - offsets[row]), int(last - first)))
-                if best:
-                    row, item = np.array(list(best)).T
-                    share, first, n = zip(*best.values(), strict=True)
-                    yield pa.record_batch([part.column(0).take(pa.array(row)), pa.array(ids[item]), pa.array(share, pa.float64()), pa.array([-x for x in first], pa.int64()), pa.array(n, pa.int64())], schema=schema)
+                found = []
+                for (row, item), group in groupby(np.unique(np.concatenate(hits), axis=0).tolist(), key=lambda x: (x[0], x[1])):
+                    own = compare(words[offsets[row] : offsets[row + 1]], text[bounds[item] : bounds[item + 1]], [x[2] - int(offsets[row]) for x in group], similarity)
+                    if own:
+                        found.append((row, ids[item], *own))
+                if found:
+                    row, *columns = zip(*found, strict=True)
+                    yield pa.record_batch([part.column(0).take(pa.array(row)), *(pa.array(x, f.type) for x, f in zip(columns, list(schema)[1:], strict=True))], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(find, "doc_id long, item_id long, similarity double, first_word long, n_words long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(find, "doc_id long, item_id long, similarity double, first_word long, n_words long, item_share double")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, similarity: float = SIMILARITY) -> DataFrame:
-    """doc_id, item_id, similarity (share of the item's words found in place), first_word and n_words.
+    """doc_id, item_id, similarity, first_word, n_words and item_share of what documents hold of benchmark items.
+
+    That is a whole item or the longest stretch of one; `similarity` is the share of
+    its words that agree, `item_share` how much of the item's words the document holds in all.
 
     Items of fewer than five words prove nothing and aren't looked for, nor are
     null ones; null and empty documents hold none. Words are runs of letters and

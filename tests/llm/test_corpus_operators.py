@@ -151,6 +151,17 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert {r["doc_id"] for r in spaced_seeds.without_benchmark(docs, benchmark).collect()} == {3, 4, 5}
 
 
+def test_parts_of_benchmark_passages_and_shifted_copies(spark):
+    long, medium, short = ([f"{c}{i}" for i in range(n)] for c, n in (("l", 300), ("m", 40), ("s", 20)))
+    other = [f"o{i}" for i in range(30)]
+    texts = [other + long[50:250] + other, other + medium[:20] + ["new"] + medium[20:], medium[:20] + medium[21:] + other, other + short[:10] + ["new"] + short[10:], other + long[:12] + other, other + long[7:20] + other]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((long, medium, short))], "item_id long, text string")
+    found = {tuple(r)[:2]: (r["first_word"], r["n_words"], round(r["item_share"], 3)) for r in spaced_seeds.benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {(0, 0): (30, 200, 0.667), (1, 1): (30, 41, 1.0), (2, 1): (0, 39, 0.975), (3, 2): (30, 21, 1.0), (5, 0): (30, 13, 0.043)}
+    assert [r["doc_id"] for r in spaced_seeds.without_benchmark(docs, benchmark).collect()] == [4]
+
+
 def test_secrets_by_ownership(spark):
     # made-up credentials
     own, copied = "q7Zk29xLmP0aa1", "EXAMPLEKEY12345"
