@@ -26,6 +26,8 @@ from claimlens.llm.flat import BYTE_VALUES, lower_bytes, own_columns, running_su
 
 #: Five words count in each mask; between them the masks let through any single word in five.
 MASKS = ("11111", "111101", "1101011", "10110011")
+#: For items shorter than the longest mask: they fit into five to seven words whichever one is replaced.
+SHORT_MASKS = ("1111", "11011", "10111", "11101")
 SIMILARITY = 0.8
 LEAST_WORDS = 5
 #: So many words of a longer item are enough.
@@ -39,11 +41,29 @@ _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = Tru
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the characters of scripts that put no spaces between words, in UTF-8."""
+    at = np.flatnonzero(data >= 0xE0)
+    # text that is cut off within a character has no such bytes
+    lead, second, third = data[at], data[np.minimum(at + 1, len(data) - 1)], data[np.minimum(at + 2, len(data) - 1)]
+    thai_lao_tibetan = (lead == 0xE0) & (second >= 0xB8)
+    myanmar_khmer = (lead == 0xE1) & ((second >= 0x80) & (second <= 0x81) | (second == 0x82) & (third < 0xA0) | (second >= 0x9E) & (second <= 0x9F))
+    kana_han = (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xEF) & (second >= 0xA4) & (second <= 0xAB)
+    narrow_kana = (lead == 0xEF) & ((second == 0xBD) & (third >= 0xA6) | (second == 0xBE) & (third < 0xA0))
+    rare_han = (lead == 0xF0) & (second >= 0xA0)
+    which = thai_lao_tibetan | myanmar_khmer | kana_han | narrow_kana | rare_han
+    return at[which], at[which] + np.where(lead[which] == 0xF0, 4, 3)
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of every word in lower case, len + 1 offsets of the rows in it, and the words' byte places in their rows."""
     data, offsets = utf8(column)
     data = lower_bytes(data, latin=True)
     starts, ends = runs(_WORD[data], offsets)
+    cuts = np.unique(np.concatenate(_unspaced(data)))
+    inner = cuts[np.searchsorted(starts, cuts) > np.searchsorted(ends, cuts, "right")]
+    if len(inner):
+        starts, ends = np.union1d(starts, inner), np.union1d(ends, inner)
     rows = np.searchsorted(starts, offsets)
     return span_hash(running_sum(BYTE_VALUES[data]), starts, ends), rows, starts - np.repeat(offsets[:-1], np.diff(rows))
 
@@ -128,11 +148,10 @@ def overlaps(docs: DataFrame, items: list[tuple[int, str]], masks: tuple[str, ..
     text, bounds, _ = word_hashes(pa.array([t for _, t in items], pa.string()))
     ids = np.array([i for i, _ in items], np.int64)
     sizes = np.diff(bounds)
-    # an item too short for the longest mask is looked for as a whole
     longest = max(map(len, masks))
-    short = [("1" * int(m), sizes == m) for m in np.unique(sizes) if LEAST_WORDS <= m < longest]
+    short = (sizes >= LEAST_WORDS) & (sizes < longest)
     tables = []
-    for mask, which in [*((m, sizes >= longest) for m in masks), *short]:
+    for mask, which in [*((m, sizes >= longest) for m in masks), *((m, short) for m in SHORT_MASKS if short.any())]:
         at = np.flatnonzero(_inside(bounds, len(text), len(mask))) if len(text) else np.zeros(0, np.int64)
         at = at[which[np.searchsorted(bounds, at, "right") - 1]]
         h = seeds(text, mask)[at]
@@ -177,7 +196,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
 
     Items of fewer than five words prove nothing and aren't looked for, nor are
     null ones; null and empty documents hold none. Words are runs of letters and
-    digits, in any case.
+    digits, in any case; in scripts without spaces, such as Chinese, Japanese and
+    Thai, every character counts as one.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     found, after = None, None

@@ -162,6 +162,18 @@ def test_parts_of_benchmark_passages_and_shifted_copies(spark):
     assert [r["doc_id"] for r in spaced_seeds.without_benchmark(docs, benchmark).collect()] == [4]
 
 
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (5, 6, 7)}
+    texts = [(n, ["a", *w[:k], "other", *w[k + 1 :], "b"]) for n, w in items.items() for k in range(n)]
+    expected = {(i, n) for i, (n, _) in enumerate(texts)}
+    unspaced = {20: "今天的天气非常好我们去公园", 21: "吾輩は猫である。名前はまだ無い", 22: "วันนี้อากาศดีมาก", 23: "𠀀𠀁𠀂𠀃𠀄𠀅"}
+    rows = [(i, " ".join(t)) for i, (_, t) in enumerate(texts)] + [(100 + i, f"é{t}x，abc") for i, t in unspaced.items()] + [(200, "今天 été 한국어 문장")]
+    benchmark = spark.createDataFrame([*((n, " ".join(w)) for n, w in items.items()), *unspaced.items()], "item_id long, text string")
+    found = spaced_seeds.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == expected | {(100 + i, i) for i in unspaced}
+    assert {r["item_share"] for r in found if r["doc_id"] >= 100} == {1.0} and {r["first_word"] for r in found} == {1}
+
+
 def test_secrets_by_ownership(spark):
     # made-up credentials
     own, copied = "q7Zk29xLmP0aa1", "EXAMPLEKEY12345"
