@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import archive, cotraining, kdtree, language_id, license_scan, ngram_join, packing, secret_scan, spaced_seeds, suffix_dedup
+from claimlens.llm import archive, cotraining, kdtree, language_id, license_scan, ngram_join, packing, resampling, secret_scan, spaced_seeds, suffix_dedup, toxicity
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,3 +74,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 100 bytes that occur earlier."""
     return suffix_dedup.remove_repeats(read(spark, data_dir, "documents"), length=100, keep_text=False)
+
+
+def documents_like_the_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document is like the benchmark texts, and the rank of those drawn: a quarter of all."""
+    return resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labelled ones."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
