@@ -6,6 +6,7 @@ decimal suffixes ``k``, ``M``, ``G``, ``T``, ``P``, ``E`` powers of 1000 and
 ``m`` is one thousandth. The value is rounded up to whole bytes. The digits are
 taken as a whole number and scaled by whole powers of ten, so that nothing is
 rounded on the way; digits and binary factor together may have 38 places.
+What has more bytes than a long can hold gives null.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ _SUFFIX_MULTIPLIER = {
 _PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))(?:[eE]([+-]?[0-9]+))?(Ki|Mi|Gi|Ti|Pi|Ei|k|M|G|T|P|E|m)?\s*$"
 
 _WHOLE = "decimal(38,0)"
+_FAR = 1000
 
 
 def _ten_to(power: Column) -> Column:
@@ -45,7 +47,10 @@ def quantity_to_bytes(q: Column, absent: int = 0) -> Column:
     """
     ok = q.rlike(_PATTERN)
     number = F.regexp_extract(q, _PATTERN, 1)
-    exponent = F.coalesce(F.regexp_extract(q, _PATTERN, 2).try_cast("int"), F.lit(0))
+    # beyond these bounds every value but 0 is too large for a byte count, or next to nothing
+    exponent = F.regexp_extract(q, _PATTERN, 2)
+    far = F.when(exponent == "", 0).when(exponent.startswith("-"), -_FAR).otherwise(_FAR)
+    exponent = F.greatest(F.lit(-_FAR), F.least(F.lit(_FAR), F.coalesce(exponent.try_cast("int"), far)))
     suffix = F.regexp_extract(q, _PATTERN, 3)
     factor, power = F.lit(1), F.when(suffix == "m", -3).otherwise(0)
     for name, size in _SUFFIX_MULTIPLIER.items():

@@ -14,7 +14,7 @@ event creates a stub claim row when the claim itself was never seen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.operators.events import seq
@@ -298,55 +298,36 @@ def claim_history(claims: DataFrame) -> DataFrame:
 # ---- resume points ----------------------------------------------------------------
 
 
-def _after(a: str, b: str):
-    return F.when(F.col(a) > F.col(b), F.col(a))
+#: Per kind, the fold columns that hold positions of applied events. Bindings come
+#: from volume events and count there.
+APPLIED = {
+    POD: ("add_seq", "last_del_seq"),
+    PV: ("add_seq", "upd_seq", "last_del_seq", "last_bind_seq"),
+    PVC: ("last_add_seq", "upd_seq", "last_del_seq"),
+}
 
 
-def resource_versions(pods: DataFrame, pvs: DataFrame, claims: DataFrame, positions: bool = False) -> DataFrame:
-    """Version of the last applied event per watched kind, in log order.
+def last_applied(fold: DataFrame, kind: str, *by: Column) -> DataFrame:
+    """Log position ``s`` of the kind's last applied event (``resource``), per value of ``by``.
 
-    Applied means it changed a table: the first ADDED of a pod or volume,
-    every claim ADDED, every binding, and updates and closes once the row
-    exists. Each fold already knows its uid's last applied position, so the
-    table is a global max over three small per-uid columns.
+    Applied means that the event has an action: the first ADDED of a pod or volume,
+    every ADDED of a claim, every binding, and all updates and closes, whether or
+    not their object has a row. Each fold knows its uid's last applied position,
+    so this is a max over small per-uid columns.
     """
-    pod_last = pods.select(
-        F.greatest(F.col("add_seq"), F.when(F.col("add_seq").isNotNull(), _after("last_del_seq", "add_seq"))).alias("s")
-    )
-    pv_exists = F.col("add_seq").isNotNull()
-    pv_last = pvs.select(
-        F.greatest(
-            F.col("add_seq"),
-            F.when(pv_exists, _after("upd_seq", "add_seq")),
-            F.when(pv_exists, _after("last_del_seq", "add_seq")),
-            F.col("last_bind_seq"),
-        ).alias("s")
-    )
-    start = F.least(F.col("first_add_seq"), F.col("first_bind_seq"))
-    claim_last = claims.select(
-        F.greatest(
-            F.col("last_add_seq"),
-            F.when(F.col("upd_seq") > start, F.col("upd_seq")),
-            F.when(F.col("last_del_seq") > start, F.col("last_del_seq")),
-        ).alias("s")
-    )
-    # Bindings come from volume events: their position carries the volume kind,
-    # and they are counted there already; claim rows contribute claim events only.
-    rows = pod_last.unionByName(pv_last).unionByName(claim_last).filter(F.col("s").isNotNull())
-    per_kind = rows.groupBy(F.col("s.kind").alias("resource")).agg(F.max("s").alias("s"))
-    if positions:
-        return per_kind
-    return resource_version_rows(per_kind)
+    last = fold.groupBy(*by).agg(F.max(F.greatest(*APPLIED[kind])).alias("s"))
+    return last.filter(F.col("s").isNotNull()).select(F.lit(kind).alias("resource"), *[c for c in last.columns])
 
 
-def last_applied(pods: DataFrame, pvs: DataFrame, claims: DataFrame) -> DataFrame:
-    """Per kind, the log position of the last applied event (resource, s)."""
-    return resource_versions(pods, pvs, claims, positions=True)
+def resource_versions(pods: DataFrame, pvs: DataFrame, claims: DataFrame) -> DataFrame:
+    """Version of the last applied event per watched kind, in log order."""
+    rows = last_applied(pods, POD).unionByName(last_applied(pvs, PV)).unionByName(last_applied(claims, PVC))
+    return resource_version_rows(rows)
 
 
-def resource_version_rows(per_kind: DataFrame) -> DataFrame:
-    """The resume-point table from per-kind last applied positions (resource, s)."""
-    return per_kind.select(
+def resource_version_rows(applied: DataFrame) -> DataFrame:
+    """The resume-point table from positions of applied events (resource, s)."""
+    return applied.groupBy("resource").agg(F.max("s").alias("s")).select(
         "resource",
         F.when(F.col("resource") == PV, F.lit("default")).otherwise(F.lit("")).alias("namespace"),
         F.col("s.rv").cast("string").alias("resource_version"),

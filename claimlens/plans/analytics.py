@@ -107,7 +107,8 @@ def app_set_changes(h, as_of) -> DataFrame:
     last_day = _day_index(a)
     u = usage(h).select("pv_uid", "pv_name", "pod_uid", "container_name", "pod_create_time", "pod_delete_time")
     c = h.container.select("pod_uid", F.col("name").alias("container_name"), "image")
-    x = u.join(c, ["pod_uid", "container_name"]).filter(F.col("pod_create_time").isNotNull())
+    born, gone = F.col("pod_create_time"), F.col("pod_delete_time")
+    x = u.join(c, ["pod_uid", "container_name"]).filter(born.isNotNull() & (gone.isNull() | (gone > born)))
     first = _day_index(F.col("pod_create_time"))
     last = F.when(
         F.col("pod_delete_time").isNull(), last_day
@@ -315,7 +316,7 @@ def namespace_storage_daily(h) -> DataFrame:
     # live at the end of day D, the instant (D + 1) days: create <= it < delete
     first = F.ceil((F.unix_micros("create_time") - day) / day).cast("long")
     last = F.ceil((F.unix_micros("delete_time") - day) / day).cast("long") - 1
-    ranges = c.select("namespace", "storage", first.alias("s"), last.alias("e"))
+    ranges = c.select("namespace", "storage", first.alias("s"), last.alias("e")).filter("e is null or s <= e")
     plus = ranges.select("namespace", F.col("s").alias("d"), F.lit(1).alias("dc"), F.col("storage").alias("ds"))
     minus = ranges.filter(F.col("e").isNotNull()).select(
         "namespace", (F.col("e") + 1).alias("d"), F.lit(-1).alias("dc"), (-F.col("storage")).alias("ds")

@@ -22,25 +22,28 @@ from claimlens.operators.backends import iscsi_backends, nfs_backends
 from claimlens.operators.events import replay_dedup
 from claimlens.operators.flatten import pod_containers
 from claimlens.operators.mounts import mount_requests, pod_mounts, resolve_mounts
-from claimlens.sources.decode import decode_with_spec
+from claimlens.sources.decode import EVENT_TYPES, decode_with_spec
 from claimlens.sources.watch_log import POD, PV, PVC
 
 TABLES = ("nfs", "iscsi", "pv", "pvc", "pod", "pod_mount", "container", "resource_version")
 
 
+#: Changes of each kind that some table needs. Pods' MODIFIED events, most of a log, are in none.
+NEEDED = {POD: ("ADDED", "DELETED"), PV: EVENT_TYPES, PVC: EVENT_TYPES}
+
+
 def kind_events(log: DataFrame, kind: str, types: tuple[str, ...] | None = None) -> DataFrame:
     """Deduplicated decoded events of one stream kind, with the parsed spec.
 
-    The events are hash-partitioned by uid once: both the redelivery removal
-    (keyed by kind, uid, type, version) and the per-uid fold that follows are
-    satisfied by that partitioning, so the wide rows cross the network once.
-    No uid is hot here: the only object with an event flood is a pod whose
-    MODIFIED events are filtered out before.
+    Redeliveries are found by kind, uid, type and version, which spreads even the
+    events of a single object over all tasks. The per-uid folds that follow
+    start in those tasks, so an object with a million updates sends each
+    task's last one on.
     """
     ev = decode_with_spec(log.filter(F.col("kind") == kind))
     if types:
         ev = ev.filter(F.col("type").isin(*types))
-    return replay_dedup(ev.repartition("uid"))
+    return replay_dedup(ev)
 
 
 @dataclass
@@ -48,13 +51,15 @@ class HistoryTables:
     """Lazily built history tables of one watch log.
 
     ``scope`` is how mounts match claims: by name alone across namespaces
-    ('name', the default) or within the pod's namespace ('namespace').
+    ('name', the default) or within the pod's namespace ('namespace'). Where the
+    lines were decoded before, ``decoded`` holds the events that the tables need.
     """
 
     log: DataFrame
     scope: str = "name"
     persist: bool = True
-    _cache: dict = field(default_factory=dict, repr=False)
+    decoded: DataFrame | None = None
+    _kept: list = field(default_factory=list, repr=False)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Persist a fold that several tables and joins read.
@@ -64,20 +69,33 @@ class HistoryTables:
         be shared. Memory-and-disk storage spills rather than fails, and a lost
         block is recomputed from lineage.
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        if not self.persist:
+            return df
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return self._kept[-1]
+
+    def release(self) -> None:
+        """Give back the storage of all persisted frames; they are computed again when needed."""
+        while self._kept:
+            self._kept.pop().unpersist()
+
+    def _events(self, kind: str) -> DataFrame:
+        if self.decoded is None:
+            return self._keep(kind_events(self.log, kind, NEEDED[kind]))
+        return self._keep(replay_dedup(self.decoded.filter(F.col("kind") == kind)))
 
     # -- deduplicated events per kind
     @cached_property
     def pod_events(self) -> DataFrame:
-        return self._keep(kind_events(self.log, POD, ("ADDED", "DELETED")))
+        return self._events(POD)
 
     @cached_property
     def pv_events(self) -> DataFrame:
-        return self._keep(kind_events(self.log, PV))
+        return self._events(PV)
 
     @cached_property
     def pvc_events(self) -> DataFrame:
-        return self._keep(kind_events(self.log, PVC))
+        return self._events(PVC)
 
     # -- per-uid folds
     @cached_property
@@ -158,6 +176,6 @@ class HistoryTables:
         return {t: self.table(t) for t in TABLES}
 
 
-def build_history(log: DataFrame, scope: str = "name", persist: bool = True) -> HistoryTables:
+def build_history(log: DataFrame, scope: str = "name", persist: bool = True, decoded: DataFrame | None = None) -> HistoryTables:
     """History tables of a watch log (kind, observed_at, json)."""
-    return HistoryTables(log=log, scope=scope, persist=persist)
+    return HistoryTables(log=log, scope=scope, persist=persist, decoded=decoded)

@@ -458,20 +458,13 @@ POD_MOUNTS_BY_NAMESPACE_SQL = with_history(
 )
 _APPLIED = """(
   SELECT 'pods' AS resource, observed_at, rv, kind, trank FROM pod_add
-  UNION ALL SELECT 'pods', d.observed_at, d.rv, d.kind, d.trank FROM ev d JOIN pod_add a USING (uid)
-    WHERE d.kind = 'pods' AND d.type = 'DELETED' AND (d.observed_at, d.rv, d.kind, d.trank) > (a.observed_at, a.rv, a.kind, a.trank)
+  UNION ALL SELECT 'pods', observed_at, rv, kind, trank FROM ev WHERE kind = 'pods' AND type = 'DELETED'
   UNION ALL SELECT 'persistentvolumes', observed_at, rv, kind, trank FROM pv_add
-  UNION ALL SELECT 'persistentvolumes', e.observed_at, e.rv, e.kind, e.trank FROM pv_ev e JOIN pv_add a USING (uid)
-    WHERE ((e.type = 'MODIFIED' AND e.phase = 'Available') OR e.type = 'DELETED')
-      AND (e.observed_at, e.rv, e.kind, e.trank) > (a.observed_at, a.rv, a.kind, a.trank)
+  UNION ALL SELECT 'persistentvolumes', observed_at, rv, kind, trank FROM pv_ev
+    WHERE (type = 'MODIFIED' AND phase = 'Available') OR type = 'DELETED'
   UNION ALL SELECT 'persistentvolumes', observed_at, rv, kind, trank FROM binds
-  UNION ALL SELECT 'persistentvolumeclaims', observed_at, rv, kind, trank FROM pvc_ev WHERE type = 'ADDED'
-  UNION ALL SELECT 'persistentvolumeclaims', e.observed_at, e.rv, e.kind, e.trank FROM pvc_ev e
-    JOIN (SELECT uid, min((observed_at, rv, kind, trank)) AS start FROM (
-            SELECT uid, observed_at, rv, kind, trank FROM pvc_ev WHERE type = 'ADDED'
-            UNION ALL SELECT claim_uid, observed_at, rv, kind, trank FROM binds) GROUP BY uid) s USING (uid)
-    WHERE ((e.type = 'MODIFIED' AND e.phase = 'Pending') OR e.type = 'DELETED')
-      AND (e.observed_at, e.rv, e.kind, e.trank) > s.start
+  UNION ALL SELECT 'persistentvolumeclaims', observed_at, rv, kind, trank FROM pvc_ev
+    WHERE type IN ('ADDED', 'DELETED') OR (type = 'MODIFIED' AND phase = 'Pending')
 )"""
 RESOURCE_VERSIONS_SQL = with_history(
     "SELECT resource, CASE WHEN resource = 'persistentvolumes' THEN 'default' ELSE '' END AS namespace, "

@@ -1,58 +1,58 @@
 """Stored history kept current by merging new slices of the log (upserts, not rebuilds).
 
-State lives in Parquet folders under one root. Every per-object table --
-the three folds, the eight-table rows keyed by uid, the mount requests and
-the keys of events already applied -- carries a bucket column ``_b``
-(a hash of its key) and is partitioned by it. A merge:
-
-1. decodes and deduplicates the new slice, dropping events whose key was
-   applied before (so replaying a slice changes nothing);
-2. folds the slice per uid and merges those folds with the stored folds of
-   the same uids (every fold column is a first/last by log position, so
-   merging is associative);
-3. rewrites only the buckets holding touched uids, with dynamic partition
-   overwrite, for the folds and the tables derived from them;
-4. re-resolves every mount of pods that either had new events or mount a
-   claim name whose claims changed, against the whole claim table, and
-   rewrites those pods' mount rows;
-5. appends the new event keys last, so a failed merge can simply be rerun.
-
-A build ends by marking the store as complete, with its number of buckets. A
-store without that mark is built anew by the next merge, so a build that failed
-halfway loses nothing when its slice is replayed. Every bucket that a merge
-rewrites keeps one row without a key, so that a bucket whose last row goes is
-overwritten too; readers skip those rows.
-
-Rows that are rewritten in place are first materialised with
-``checkpoint()`` (the session's checkpoint folder; the store sets one under
-its own root when the session has none), which cuts the lineage back to the
-files being replaced.
+State lives in Parquet folders under one root: the three folds, the published
+tables, the mount requests, the keys of events already applied, and two indexes
+by claim name. Each is split into buckets by a hash of its key. A merge:
+
+1. decodes the new slice once into a stored table, quarantine included;
+2. drops events applied before (so replaying a slice changes nothing), folds the
+   rest per uid and merges those folds with the stored ones (every fold column is
+   a first or last by log position, so merging is associative);
+3. finds the pods whose mounts may change: those with new events, and, through
+   the index of mounts by claim name, those that mount a name whose claims changed;
+4. resolves the mounts of these pods anew, with the claims of their names from the
+   other index.
+
+Only buckets that hold a touched key are read or written. Written buckets go to
+new folders; nothing is changed in place. At the end one small file, the
+manifest, names the folder of every bucket of every table. It appears as a whole
+or not at all, and readers go by the latest one, so all tables change together,
+and a merge that stops half-way changes nothing. One merge may run at a time; any
+number of readers may run beside it.
+
+Folders that no manifest in use names stay until :meth:`HistoryStore.outdated` is
+asked for them and someone deletes them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimlens.operators import lifecycle as L
 from claimlens.operators.backends import iscsi_backends, nfs_backends
-from claimlens.operators.events import DEDUP_KEY, resume_after_version
+from claimlens.operators.events import DEDUP_KEY, replay_dedup, resume_after_version
 from claimlens.operators.flatten import pod_containers
 from claimlens.operators.mounts import mount_requests, pod_mounts, resolve_mounts
 from claimlens.operators.sweeps import materialize
-from claimlens.plans.history import TABLES, build_history, kind_events
-from claimlens.sources.decode import decode_events, status_events
+from claimlens.plans.history import NEEDED, TABLES, build_history
+from claimlens.sources.decode import STATUS_COLUMNS, decode_events, decode_lines
 from claimlens.sources.watch_log import POD, PV, PVC, WATCH_LOG_SCHEMA
 
-STATE_KEYS = {
+#: Tables split into buckets, and the column whose hash decides.
+KEYS = {
     "pods_fold": "uid",
     "pvs_fold": "uid",
     "claims_fold": "uid",
     "requests": "pod_uid",
+    "mounts_by_claim_name": "pvc_name",
+    "claims_by_name": "name",
     "keys": "uid",
     "closures": "uid",
     "pod": "uid",
@@ -61,7 +61,9 @@ STATE_KEYS = {
     "container": "pod_uid",
     "pod_mount": "pod_uid",
 }
-WHOLE = ("nfs", "iscsi", "resource_version")
+FOLDS = {POD: "pods_fold", PV: "pvs_fold", PVC: "claims_fold"}
+MANIFEST = "buckets int, scope string, name string, part string, folder string"
+WHOLE = "all"
 
 
 def store_root(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -79,55 +81,97 @@ def store_root(spark: SparkSession, data_dir: str, job: str) -> str:
 
 
 class HistoryStore:
-    """The eight history tables plus merge state, stored under ``root``."""
+    """The eight history tables plus merge state, stored under ``root``.
+
+    An object reads the tables as they were published when it was made, or at its
+    last :meth:`refresh`, build or merge.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, scope: str = "name"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.scope = scope
+        self._parts: dict[str, dict[str, str]] = {}
+        self._next: dict[str, dict[str, str]] | None = None
         # One bucket per shuffle partition by default: each bucket is one file.
         # A store keeps the number that it was built with.
-        self.buckets = self._built_buckets() or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.scope = scope
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(f"{self.root}/_checkpoints")
-        empty = build_history(spark.createDataFrame([], WATCH_LOG_SCHEMA), scope=scope, persist=False)
-        self._schemas = {name: df.schema for name, df in self._state_frames(empty).items()}
-
-    # ---- layout ---------------------------------------------------------------------
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _bucket(self, col: str):
+        nothing = spark.createDataFrame([], WATCH_LOG_SCHEMA)
+        self._schemas = {name: df.schema for name, df in self._state_frames(build_history(nothing, scope=scope, persist=False)).items()}
+        self._decoded = decode_lines(nothing).schema
+        self._schemas["quarantine"] = decode_lines(nothing).select(*STATUS_COLUMNS).schema
+        self.refresh()
+
+    # ---- folders and the manifest -------------------------------------------------------
+    def _list(self, folder: str) -> list[str]:
+        """Names in a folder; none if it doesn't exist."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+    def _manifests(self) -> list[str]:
+        """Folders of all published manifests, the latest first."""
+        names = sorted((n for n in self._list(f"{self.root}/published") if n[:1].isdigit()), reverse=True)
+        folders = (f"{self.root}/published/{n}" for n in names)
+        return [f for f in folders if any(n.startswith("part-") for n in self._list(f))]
+
+    def refresh(self) -> None:
+        """Read the tables as they are published now."""
+        self._parts, latest = {}, next(iter(self._manifests()), None)
+        if latest:
+            for row in self.spark.read.schema(MANIFEST).parquet(latest).collect():
+                self.buckets = row["buckets"]
+                self._parts.setdefault(row["name"], {})[row["part"]] = row["folder"]
+
+    @property
+    def published(self) -> bool:
+        """Whether there are tables to read."""
+        return bool(self._parts)
+
+    def outdated(self, keep: int = 2) -> list[str]:
+        """Folders that the latest ``keep`` manifests don't name. Nothing reads them any more, unless a merge is running."""
+        rows = [self.spark.read.schema(MANIFEST).parquet(m).select("folder").distinct().collect() for m in self._manifests()[:keep]]
+        used = {row["folder"] for found in rows for row in found}
+        tables = [n for n in self._list(self.root) if n in self._schemas or n == "decoded"]
+        return sorted(f"{self.root}/{t}/{v}" for t in tables for v in self._list(f"{self.root}/{t}") if f"{t}/{v}" not in used)
+
+    @contextmanager
+    def _change(self, afresh: bool = False) -> Iterator[None]:
+        """Tables written inside are published together, when the block ends without an error."""
+        number = len(self._list(f"{self.root}/published")) + 1
+        self._version = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+        self._next = {} if afresh else {name: dict(parts) for name, parts in self._parts.items()}
+        try:
+            yield
+            rows = [(self.buckets, self.scope, name, part, folder) for name, parts in self._next.items() for part, folder in parts.items()]
+            rows = rows or [(self.buckets, self.scope, "", WHOLE, "")]
+            self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{self.root}/published/{self._version}")
+            self._parts = self._next
+        finally:
+            self._next = None
+
+    # ---- reading ------------------------------------------------------------------------
+    def _bucket(self, col: str) -> Column:
         return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
 
-    def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
-    def _built_buckets(self) -> int | None:
-        """The number of buckets of a complete store; None if there is none."""
-        if not self._exists("complete"):
-            return None
-        row = self.spark.read.schema("buckets int, complete boolean").parquet(self.path("complete")).first()
-        return row["buckets"] if row and row["complete"] else None
-
-    def _mark(self, complete: bool) -> None:
-        self.spark.createDataFrame([(self.buckets, complete)], "buckets int, complete boolean").coalesce(1).write.mode("overwrite").parquet(self.path("complete"))
-
-    def read(self, name: str) -> DataFrame:
-        """A stored table without its bucket column (empty if never written)."""
-        return self._read_raw(name).drop("_b")
-
-    def _read_raw(self, name: str) -> DataFrame:
-        schema = self._schemas[name]
-        if name in STATE_KEYS:
-            schema = T.StructType(list(schema.fields) + [T.StructField("_b", T.IntegerType())])
-        if not self._exists(name):
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).parquet(self.path(name))
-        return rows.filter(F.col(STATE_KEYS[name]).isNotNull()) if name in STATE_KEYS else rows
+    def _buckets_of(self, keys: DataFrame) -> list[str]:
+        """The buckets that hold any of the keys, the frame's only column: at most as many as there are."""
+        return [str(row[0]) for row in keys.select(self._bucket(keys.columns[0])).distinct().collect()]
+
+    def read(self, name: str, buckets: list[str] | None = None) -> DataFrame:
+        """A stored table, or some of its buckets; inside a change, as it is then. Empty if never written."""
+        parts = (self._parts if self._next is None else self._next).get(name, {})
+        chosen = {b: parts[b] for b in (parts if buckets is None else buckets) if b in parts}
+        reader = self.spark.read.schema(self._schemas[name])
+        folders = {f"{self.root}/{folder}" for folder in chosen.values()}
+        if not folders:
+            return self.spark.createDataFrame([], self._schemas[name])
+        if len(folders) == 1 and name in KEYS and len(chosen) == sum(n.startswith("_b=") for n in self._list(*folders)):
+            # a whole folder is listed faster than its parts
+            return reader.parquet(*folders).select(*self._schemas[name].names)
+        return reader.parquet(*[f"{self.root}/{folder}/_b={b}" for b, folder in sorted(chosen.items())])
 
     def table(self, name: str) -> DataFrame:
         """One of the eight published tables."""
@@ -151,23 +195,61 @@ class HistoryStore:
         return _Stored()
 
     def counts(self) -> DataFrame:
+        """The number of rows of each of the eight tables."""
         rows = [(t, self.table(t).count()) for t in TABLES]
         return self.spark.createDataFrame(rows, "table string, rows long")
 
-    # ---- full build -------------------------------------------------------------------
+    # ---- writing ------------------------------------------------------------------------
+    def _write(self, name: str, rows: DataFrame, replaced: list[str] | None = None) -> None:
+        """Store the new content of the buckets ``replaced`` (by default, of the whole table)."""
+        folder = f"{name}/{self._version}"
+        bucket = self._bucket(KEYS[name]) if name in KEYS else F.lit(WHOLE)
+        rows = rows.select(*self._schemas[name].names, bucket.alias("_b"))
+        rows = rows.repartition(len(replaced or []) or self.buckets, "_b") if name in KEYS else rows
+        rows.write.partitionBy("_b").parquet(f"{self.root}/{folder}")
+        kept = {} if replaced is None else {b: f for b, f in self._next.get(name, {}).items() if b not in replaced}
+        written = [n.removeprefix("_b=") for n in self._list(f"{self.root}/{folder}") if n.startswith("_b=")]
+        self._next[name] = kept | dict.fromkeys(written, folder)
+
+    def _upsert(self, name: str, touched: DataFrame, rows: DataFrame, buckets: list[str] | None = None) -> None:
+        """Replace the rows whose key is in ``touched`` (one column); only their buckets are read and written."""
+        key = KEYS[name]
+        touched = touched.toDF(key)
+        buckets = self._buckets_of(touched) if buckets is None else buckets
+        if buckets:
+            kept = self.read(name, buckets).join(touched, key, "left_anti")
+            self._write(name, kept.unionByName(rows.select(*kept.columns)), buckets)
+
+    def _decode(self, log: DataFrame) -> DataFrame:
+        """The events of a slice that tables need; all lines are parsed once, and the others go to the quarantine.
+
+        A slice's quarantine is filed under a digest of the slice, so that a replayed one replaces its own.
+        """
+        said = log.agg(F.count(F.lit(1)), F.sum(F.xxhash64("kind", "observed_at", "json").cast("decimal(38,0)"))).first()
+        place = hashlib.sha1(str(tuple(said)).encode()).hexdigest()[:16]
+        wanted = F.when(F.col("category").isNotNull(), place)
+        for kind, types in NEEDED.items():
+            wanted = wanted.when((F.col("kind") == kind) & F.col("type").isin(*types), kind)
+        folder = f"decoded/{self._version}"
+        lines = decode_lines(log).withColumn("_b", wanted).filter(F.col("_b").isNotNull())
+        lines.write.partitionBy("_b").parquet(f"{self.root}/{folder}")
+        written = self._list(f"{self.root}/{folder}")
+        if f"_b={place}" in written:
+            self._next.setdefault("quarantine", {})[place] = folder
+        kinds = [f"{self.root}/{folder}/_b={kind}" for kind in NEEDED if f"_b={kind}" in written]
+        return self.spark.read.schema(self._decoded).parquet(*kinds) if kinds else self.spark.createDataFrame([], self._decoded)
+
+    # ---- full build ---------------------------------------------------------------------
     def _state_frames(self, h) -> dict[str, DataFrame]:
-        keys = (
-            h.pod_events.select(*DEDUP_KEY)
-            .unionByName(h.pv_events.select(*DEDUP_KEY))
-            .unionByName(h.pvc_events.select(*DEDUP_KEY))
-        )
-        rv = L.last_applied(h.pods, h.pvs, h.claims)
+        keys = [ev.select(*DEDUP_KEY) for ev in (h.pod_events, h.pv_events, h.pvc_events)]
         return {
             "pods_fold": h.pods,
             "pvs_fold": h.pvs,
             "claims_fold": h.claims,
             "requests": h.mounts,
-            "keys": keys,
+            "mounts_by_claim_name": h.mounts.select("pvc_name", "pod_uid").distinct(),
+            "claims_by_name": self._named(h.pvc),
+            "keys": keys[0].unionByName(keys[1]).unionByName(keys[2]),
             "closures": h.pod.select("uid", F.col("delete_time").alias("closed_at")).limit(0),
             "pod": h.pod,
             "pv": h.pv,
@@ -176,121 +258,129 @@ class HistoryStore:
             "pod_mount": h.pod_mount,
             "nfs": h.nfs,
             "iscsi": h.iscsi,
-            "resource_version": rv,
+            "resource_version": self._applied(h.pods, POD).unionByName(self._applied(h.pvs, PV)).unionByName(self._applied(h.claims, PVC)),
         }
 
-    def _write_all(self, name: str, df: DataFrame) -> None:
-        if name in STATE_KEYS:
-            df = df.withColumn("_b", self._bucket(STATE_KEYS[name])).repartition(self.buckets, "_b")
-            df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_b").parquet(self.path(name))
-        else:
-            df.write.mode("overwrite").parquet(self.path(name))
-
-    def build(self, log: DataFrame) -> DataFrame:
-        """Replace the store with the tables of ``log``; returns (table, rows)."""
-        self._mark(False)
-        h = build_history(log, scope=self.scope)
-        for name, df in self._state_frames(h).items():
-            self._write_all(name, df)
-        self._quarantine(log, "static")
-        self._mark(True)
-        return self.counts()
-
-    def _quarantine(self, log: DataFrame, mode: str) -> None:
-        """Status records and broken lines, in a partition per slice, so that a replayed slice replaces its own."""
-        said = log.agg(F.count(F.lit(1)), F.sum(F.xxhash64("kind", "observed_at", "json").cast("decimal(38,0)"))).first()
-        rows = status_events(log).withColumn("slice", F.lit(hashlib.sha1(str(tuple(said)).encode()).hexdigest()[:16]))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("slice").parquet(self.path("quarantine"))
-
-    # ---- merge ------------------------------------------------------------------------
-    def _replace(self, name: str, touched: DataFrame, new_rows: DataFrame) -> DataFrame:
-        """Rows of touched keys replaced by ``new_rows``; only their buckets are rewritten."""
-        key = STATE_KEYS[name]
-        touched = touched.select(key).distinct()
-        buckets = touched.select(self._bucket(key).alias("_b")).distinct()
-        old = self._read_raw(name).join(F.broadcast(buckets), "_b")
-        keep = old.join(touched, key, "left_anti").drop("_b")
-        out = keep.unionByName(new_rows.select(*keep.columns)).withColumn("_b", self._bucket(key))
-        out = out.unionByName(buckets, allowMissingColumns=True).repartition(self.buckets, "_b").checkpoint()
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_b").parquet(self.path(name))
-        return out.filter(F.col(key).isNotNull()).drop("_b")
-
-    def _closed(self, rows: DataFrame) -> DataFrame:
+    def _applied(self, fold: DataFrame, kind: str) -> DataFrame:
+        """The last applied event of a fold's every bucket: resource, bucket, s."""
+        return L.last_applied(fold, kind, self._bucket("uid").alias("bucket"))
+
+    @staticmethod
+    def _named(claims: DataFrame) -> DataFrame:
+        """What resolving mounts needs of the claims."""
+        return claims.filter(F.col("name").isNotNull()).select("name", "namespace", "uid", "create_time", "delete_time")
+
+    def build(self, log: DataFrame) -> None:
+        """Replace the store's tables with those of ``log``."""
+        with self._change(afresh=True):
+            h = build_history(log, scope=self.scope, decoded=self._decode(log))
+            for name, df in self._state_frames(h).items():
+                self._write(name, df)
+            h.release()
+
+    # ---- merge --------------------------------------------------------------------------
+    def _closed(self, rows: DataFrame, buckets: list[str]) -> DataFrame:
         """The rows with the closing times of vanished objects, unless the log has a deletion."""
-        closed = rows.join(self.read("closures"), "uid", "left")
+        closed = rows.join(self.read("closures", buckets), "uid", "left")
         return closed.withColumn("delete_time", F.coalesce("delete_time", "closed_at")).select(*rows.columns)
 
-    def _merge_fold(self, name: str, new_fold: DataFrame, merge_fn) -> DataFrame:
-        touched = new_fold.select("uid")
-        old = self._read_raw(name).drop("_b").join(touched, "uid", "left_semi")
-        merged = merge_fn(old.unionByName(new_fold.select(*old.columns))).checkpoint()
-        self._replace(name, touched, merged)
-        return merged
-
-    def merge(self, new_log: DataFrame) -> DataFrame:
-        """Fold a new slice of the log into the store; returns (table, rows)."""
-        if self._built_buckets() is None:
+    def _merge_fold(self, kind: str, new_fold: DataFrame, merge_fn) -> tuple[DataFrame, list[str]]:
+        """The merged folds of all touched uids, and their buckets."""
+        name, new_fold = FOLDS[kind], materialize(new_fold)
+        buckets = self._buckets_of(new_fold.select("uid"))
+        old = self.read(name, buckets).join(new_fold.select("uid"), "uid", "left_semi")
+        merged = materialize(merge_fn(old.unionByName(new_fold.select(*old.columns))))
+        self._upsert(name, new_fold.select("uid"), merged, buckets)
+        return merged, buckets
+
+    def merge(self, new_log: DataFrame) -> None:
+        """Fold a new slice of the log into the store."""
+        if not self.published:
             return self.build(new_log)
-        raw = {
-            POD: materialize(kind_events(new_log, POD, ("ADDED", "DELETED"))),
-            PV: materialize(kind_events(new_log, PV)),
-            PVC: materialize(kind_events(new_log, PVC)),
-        }
-        # Only the key buckets the slice touches are read (at most one row per
-        # bucket is broadcast, which also prunes the other partitions).
-        uids = raw[POD].select("uid").unionByName(raw[PV].select("uid")).unionByName(raw[PVC].select("uid"))
-        touched = uids.select(self._bucket("uid").alias("_b")).distinct()
-        seen = self._read_raw("keys").join(F.broadcast(touched), "_b").drop("_b")
-
-        def fresh(kind):
-            return raw[kind].join(seen.filter(F.col("kind") == kind), DEDUP_KEY, "left_anti")
-
-        pod_ev = fresh(POD).checkpoint()
-        pv_ev = fresh(PV).checkpoint()
-        pvc_ev = fresh(PVC).checkpoint()
-
-        pods = self._merge_fold("pods_fold", L.fold_pods(pod_ev), L.merge_pod_folds)
-        pvs = self._merge_fold("pvs_fold", L.fold_volumes(pv_ev), L.merge_volume_folds)
-        old_names = self.read("pvc").select("uid", "name")
-        claims = self._merge_fold("claims_fold", L.fold_claims(pvc_ev, L.bind_events(pv_ev)), L.merge_claim_folds)
-        claim_names = (
-            old_names.join(claims.select("uid"), "uid", "left_semi").select("name")
-            .unionByName(L.claim_history(claims).select("name"))
-            .filter(F.col("name").isNotNull()).distinct().checkpoint()
-        )
-
-        pod_uids = pods.select(F.col("uid").alias("pod_uid"))
-        self._replace("pod", pods.select("uid"), self._closed(L.pod_history(pods)))
-        self._replace("pv", pvs.select("uid"), self._closed(L.volume_history(pvs)))
-        self._replace("pvc", claims.select("uid"), self._closed(L.claim_history(claims)))
-        first = pods.filter(F.col("add_seq").isNotNull()).select("uid", F.col("ins.spec").alias("spec"))
-        self._replace("container", pod_uids, pod_containers(first))
-        self._replace("requests", pod_uids, mount_requests(pods))
-        # a claim that comes late concerns pods of any bucket
-        requests = self.read("requests")
-
-        affected = (
-            requests.join(claim_names.withColumnRenamed("name", "pvc_name"), "pvc_name", "left_semi")
-            .select("pod_uid").unionByName(pod_uids).distinct().checkpoint()
-        )
-        req = requests.join(affected, "pod_uid", "left_semi")
-        claims_all = self.read("pvc").join(
-            req.select(F.col("pvc_name").alias("name")).distinct(), "name", "left_semi"
-        )
-        new_mounts = pod_mounts(resolve_mounts(req, claims_all, self.scope))
-        self._replace("pod_mount", affected, new_mounts)
-
-        for name, fn in (("nfs", nfs_backends), ("iscsi", iscsi_backends)):
-            both = self.read(name).unionByName(fn(pv_ev)).distinct().checkpoint()
-            both.write.mode("overwrite").parquet(self.path(name))
-        rv = self.read("resource_version").unionByName(L.last_applied(pods, pvs, claims))
-        rv = rv.groupBy("resource").agg(F.max("s").alias("s")).checkpoint()
-        rv.write.mode("overwrite").parquet(self.path("resource_version"))
-
-        self._quarantine(new_log, "dynamic")
-        keys = pod_ev.select(*DEDUP_KEY).unionByName(pv_ev.select(*DEDUP_KEY)).unionByName(pvc_ev.select(*DEDUP_KEY))
-        keys.withColumn("_b", self._bucket("uid")).write.mode("append").partitionBy("_b").parquet(self.path("keys"))
-        return self.counts()
+        with self._change():
+            events = replay_dedup(self._decode(new_log))
+            touched = self._buckets_of(events.select("uid"))
+            events = materialize(events.join(self.read("keys", touched), DEDUP_KEY, "left_anti"))
+            if touched:
+                self._write("keys", self.read("keys", touched).unionByName(events.select(*DEDUP_KEY)), touched)
+            pod_ev, pv_ev, pvc_ev = (events.filter(F.col("kind") == kind) for kind in (POD, PV, PVC))
+            pods, in_pods = self._merge_fold(POD, L.fold_pods(pod_ev), L.merge_pod_folds)
+            pvs, in_pvs = self._merge_fold(PV, L.fold_volumes(pv_ev), L.merge_volume_folds)
+            claims, in_claims = self._merge_fold(PVC, L.fold_claims(pvc_ev, L.bind_events(pv_ev)), L.merge_claim_folds)
+            self._merge_applied({POD: in_pods, PV: in_pvs, PVC: in_claims})
+            self._upsert("pod", pods.select("uid"), self._closed(L.pod_history(pods), in_pods), in_pods)
+            self._upsert("pv", pvs.select("uid"), self._closed(L.volume_history(pvs), in_pvs), in_pvs)
+            first = pods.filter(F.col("add_seq").isNotNull()).select("uid", F.col("ins.spec").alias("spec"))
+            self._upsert("container", pods.select("uid"), pod_containers(first), in_pods)
+            requests = materialize(mount_requests(pods))
+            self._upsert("requests", pods.select("uid"), requests, in_pods)
+            self._index_mounts(requests)
+            names = self._merge_claims(claims, in_claims)
+            self._resolve(self._affected(names).unionByName(pods.select(F.col("uid").alias("pod_uid"))))
+            self._merge_backends(pv_ev)
+
+    def _merge_applied(self, touched: dict[str, list[str]]) -> None:
+        """Find the last applied event of the touched buckets anew, one row for each."""
+        rows = self.read("resource_version")
+        for kind, buckets in touched.items():
+            rows = rows.filter((F.col("resource") != kind) | ~F.col("bucket").isin([int(b) for b in buckets]))
+        for kind, buckets in touched.items():
+            rows = rows.unionByName(self._applied(self.read(FOLDS[kind], buckets), kind))
+        self._write("resource_version", rows.coalesce(1))
+
+    def _index_mounts(self, requests: DataFrame) -> None:
+        """File the pods under the claim names that they mount."""
+        new = requests.select("pvc_name", "pod_uid")
+        buckets = self._buckets_of(new.select("pvc_name"))
+        if buckets:
+            self._write("mounts_by_claim_name", self.read("mounts_by_claim_name", buckets).unionByName(new).distinct(), buckets)
+
+    def _merge_claims(self, claims: DataFrame, buckets: list[str]) -> DataFrame:
+        """Replace the touched claims in their table and in the index by name; returns the names concerned."""
+        rows = materialize(self._closed(L.claim_history(claims), buckets))
+        before = self.read("pvc", buckets).join(claims.select("uid"), "uid", "left_semi")
+        names = materialize(before.select("name").unionByName(rows.select("name")).filter(F.col("name").isNotNull()).distinct())
+        self._upsert("pvc", claims.select("uid"), rows, buckets)
+        in_names = self._buckets_of(names)
+        if in_names:
+            others = self.read("claims_by_name", in_names).join(claims.select("uid"), "uid", "left_anti")
+            self._write("claims_by_name", others.unionByName(self._named(rows)), in_names)
+        return names
+
+    def _affected(self, names: DataFrame) -> DataFrame:
+        """Pods that mount a claim of one of the names."""
+        mounting = self.read("mounts_by_claim_name", self._buckets_of(names))
+        return mounting.join(names.toDF("pvc_name"), "pvc_name", "left_semi").select("pod_uid")
+
+    def _resolve(self, pods: DataFrame) -> None:
+        """Resolve all mounts of some pods anew."""
+        pods = materialize(pods.distinct())
+        buckets = self._buckets_of(pods)
+        requests = materialize(self.read("requests", buckets).join(pods, "pod_uid", "left_semi"))
+        names = requests.select(F.col("pvc_name").alias("name")).distinct()
+        claims = self.read("claims_by_name", self._buckets_of(names)).join(names, "name", "left_semi")
+        self._upsert("pod_mount", pods, pod_mounts(resolve_mounts(requests, claims, self.scope)), buckets)
+
+    def _merge_backends(self, pv_events: DataFrame) -> None:
+        for name, backends in (("nfs", nfs_backends), ("iscsi", iscsi_backends)):
+            new = materialize(backends(pv_events).join(self.read(name), "id", "left_anti"))
+            if not new.isEmpty():
+                self._write(name, self.read(name).unionByName(new))
+
+    def close(self, closures: DataFrame) -> None:
+        """Write closing times (kind, uid, delete_time) into the tables and keep them for later merges."""
+        with self._change():
+            self._upsert("closures", closures.select("uid"), closures.select("uid", F.col("delete_time").alias("closed_at")))
+            for kind, table in ((POD, "pod"), (PV, "pv"), (PVC, "pvc"), (PVC, "claims_by_name")):
+                closed = closures.filter(F.col("kind") == kind).select("uid", F.col("delete_time").alias("closed_at"))
+                if table == "claims_by_name":
+                    names = self.read("pvc", self._buckets_of(closed.select("uid"))).join(closed, "uid", "left_semi").select("name")
+                    buckets = self._buckets_of(names.filter(F.col("name").isNotNull()))
+                else:
+                    buckets = self._buckets_of(closed.select("uid"))
+                if buckets:
+                    rows = self.read(table, buckets).join(closed, "uid", "left")
+                    self._write(table, rows.withColumn("delete_time", F.coalesce("closed_at", "delete_time")), buckets)
 
 
 def close_vanished(store: HistoryStore, listing: DataFrame, listed_at) -> DataFrame:
@@ -305,11 +395,7 @@ def close_vanished(store: HistoryStore, listing: DataFrame, listed_at) -> DataFr
     from claimlens.plans.analytics import close_vanished_objects
 
     closures = materialize(close_vanished_objects(store.history(), listing, listed_at))
-    store._replace("closures", closures, closures.select("uid", F.col("delete_time").alias("closed_at")))
-    for kind, table in (("pods", "pod"), ("persistentvolumes", "pv"), ("persistentvolumeclaims", "pvc")):
-        closed = closures.filter(F.col("kind") == kind).select("uid", F.col("delete_time").alias("closed_at"))
-        rows = store.read(table).join(closed, "uid").withColumn("delete_time", F.col("closed_at")).drop("closed_at")
-        store._replace(table, closed.select("uid"), rows)
+    store.close(closures)
     return closures
 
 

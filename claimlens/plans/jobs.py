@@ -88,7 +88,8 @@ def resume_after_version(spark, data_dir, initialize: bool = False):
     saved = read_saved_versions(spark, table_path(data_dir, "saved_versions"))
     log = watch_log(spark, data_dir)
     store = I.HistoryStore(spark, I.store_root(spark, data_dir, "resume_after_version"))
-    store.build(E.applied_before(D.decode_events(log), saved).select(*log.columns))
+    if not store.published:
+        store.build(E.applied_before(D.decode_events(log), saved).select(*log.columns))
     return I.resume(store, log, saved, initialize)
 
 
@@ -447,7 +448,8 @@ def adhoc_sql(spark, data_dir):
 def history_tables(spark, data_dir):
     """Build the eight tables from the whole log and write them (replacing the last run's)."""
     store = I.HistoryStore(spark, I.store_root(spark, data_dir, "history_tables"))
-    return store.build(watch_log(spark, data_dir))
+    store.build(watch_log(spark, data_dir))
+    return store.counts()
 
 
 def incremental_history_merge(spark, data_dir, cutoff=None):
@@ -460,7 +462,8 @@ def incremental_history_merge(spark, data_dir, cutoff=None):
     at = lit_ts(cutoff)
     store = I.HistoryStore(spark, I.store_root(spark, data_dir, "incremental_history_merge"))
     store.build(log.filter(F.col("observed_at") <= at))
-    return store.merge(log.filter(F.col("observed_at") > at))
+    store.merge(log.filter(F.col("observed_at") > at))
+    return store.counts()
 
 
 def _streamed_store(spark, data_dir, job):

@@ -102,11 +102,9 @@ def parse_lines(log: DataFrame) -> DataFrame:
     # As the only row of an array, the parsed line is computed once; a filter on a
     # plain column would be pushed below it and parse the line for every mention.
     parsed = log.select("*", F.explode(F.array(F.from_json(framed, FRAMED_SCHEMA, JSON_OPTIONS))).alias("_f"))
-    # Fields of another shape are reported like broken JSON; counting the line's
-    # members tells the two apart, and is needed for reported lines only.
-    well_formed = F.when(F.col("_f._corrupt").isNull(), True).otherwise(
-        F.json_array_length(F.concat(F.lit("["), F.col("json"), F.lit("]"))) == 1
-    )
+    # What is also the only element of an array can't hold further members of the frame. This
+    # tells fields of another shape from broken JSON, too, as the parser reports both.
+    well_formed = F.json_array_length(F.concat(F.lit("["), F.col("json"), F.lit("]"))) == 1
     complete = F.coalesce((F.col("_f.end") == END) & well_formed, F.lit(False))
     parsed = parsed.withColumn("p", F.when(complete, F.col("_f.line"))).drop("_f")
     ok = F.col("p").isNotNull()
@@ -130,11 +128,9 @@ def type_rank(type_col: Column) -> Column:
     return F.when(type_col == "ADDED", 0).when(type_col == "MODIFIED", 1).when(type_col == "DELETED", 2)
 
 
-def decode_with_spec(log: DataFrame) -> DataFrame:
-    """Decoded change rows plus the parsed ``spec`` struct used by later folds."""
-    parsed = parse_lines(log).filter(F.col("line_class") == "event")
+def _event_columns() -> list[Column]:
     md = "p.object.metadata"
-    return parsed.select(
+    return [
         F.col("kind"),
         F.col("p.type").alias("type"),
         F.col(f"{md}.uid").alias("uid"),
@@ -147,7 +143,33 @@ def decode_with_spec(log: DataFrame) -> DataFrame:
         F.try_to_timestamp(F.col(f"{md}.deletionTimestamp")).alias("delete_ts"),
         F.col("json"),
         F.col("p.object.spec").alias("spec"),
-    )
+    ]
+
+
+def _status_columns() -> list[Column]:
+    wrapped = F.col("p.object").isNotNull()
+    is_status = F.col("line_class") == "status"
+    code = F.when(wrapped, F.col("p.object.code")).otherwise(F.col("p.code")).try_cast("int")
+    reason = F.when(wrapped, F.col("p.object.reason")).otherwise(F.col("p.reason"))
+    return [
+        F.when(F.col("line_class") != "event", F.col("line_class")).alias("category"),
+        F.when(is_status, code).alias("code"),
+        F.when(is_status, reason).alias("reason"),
+    ]
+
+
+def decode_with_spec(log: DataFrame) -> DataFrame:
+    """Decoded change rows plus the parsed ``spec`` struct used by later folds."""
+    return parse_lines(log).filter(F.col("line_class") == "event").select(*_event_columns())
+
+
+def decode_lines(log: DataFrame) -> DataFrame:
+    """Every line, parsed once: the columns of events (with ``spec``) and of the quarantine.
+
+    ``category`` is null for events, so it splits the log as :func:`decode_events`
+    and :func:`status_events` do.
+    """
+    return parse_lines(log).select(*_event_columns(), *_status_columns())
 
 
 def decode_events(log: DataFrame) -> DataFrame:
@@ -161,16 +183,5 @@ def decode_events(log: DataFrame) -> DataFrame:
 
 def status_events(log: DataFrame) -> DataFrame:
     """Quarantine: Status records (with code and reason) and undecodable lines."""
-    parsed = parse_lines(log).filter(F.col("line_class") != "event")
-    wrapped = F.col("p.object").isNotNull()
-    is_status = F.col("line_class") == "status"
-    code = F.when(wrapped, F.col("p.object.code")).otherwise(F.col("p.code")).try_cast("int")
-    reason = F.when(wrapped, F.col("p.object.reason")).otherwise(F.col("p.reason"))
-    return parsed.select(
-        "kind",
-        "observed_at",
-        F.col("line_class").alias("category"),
-        F.when(is_status, code).alias("code"),
-        F.when(is_status, reason).alias("reason"),
-        "json",
-    )
+    others = parse_lines(log).filter(F.col("line_class") != "event")
+    return others.select("kind", "observed_at", "json", *_status_columns()).select(*STATUS_COLUMNS)

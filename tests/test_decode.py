@@ -28,7 +28,7 @@ def frame(spark, stream, lines):
 
 def test_only_whole_lines_are_events(spark):
     # lines corrupted on purpose
-    bad = [POD + " stray", POD + "}", POD + "]", f"{POD},{POD}", POD[:-2], POD.replace('"busybox"', "busy"), "", None]
+    bad = [POD + " stray", POD + "}", POD + "]", f"{POD},{POD}", f'{POD},"x":1', f'{POD},"line":{POD}', f'{POD}]] ,"line":[[{POD}', f'{POD}] ],"x":[[1', f'{POD}],[1', f'{POD}],null],"x":[[1', POD[:-2], POD.replace('"busybox"', "busy"), "", None]
     log = frame(spark, "pods", [POD, f"  {POD}\n", *bad])
     assert decode_with_spec(log).count() == 2
     assert status_events(log).groupBy("category").count().collect() == [("undecodable", len(bad))]

@@ -32,6 +32,11 @@ def test_quantities(spark):
         "0e99": 0,
         "2.5e3": 2500,
         "-1.5": -1,
+        "1e2147483647k": None,
+        "1e2000000000": None,
+        "1e99999999999": None,
+        "1e-99999999999Gi": 1,
+        "0e2147483647": 0,
         "garbage": None,
         None: 0,
     }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlens import build_history
 from claimlens.plans.history import TABLES
-from claimlens.plans.incremental import HistoryStore, close_vanished, resume
+from claimlens.plans.incremental import KEYS, HistoryStore, close_vanished, resume
 from claimlens.sources.watch_log import WATCH_LOG_SCHEMA, read_watch_log
 
 from tests.logs import LogBuilder, at
@@ -117,24 +117,67 @@ def test_slices_that_touch_few_buckets(spark):
         assert bag(store.table(t)) == bag(want.table(t)), t
 
 
-def test_first_slice_replayed_after_a_failure(spark, monkeypatch):
-    log = spark.createDataFrame(_late_claim_log().rows, WATCH_LOG_SCHEMA)
-    store = HistoryStore(spark, tempfile.mkdtemp(prefix="claimlens-store-"), buckets=4)
-    write, done = HistoryStore._write_all, []
+@pytest.mark.parametrize("writes", [1, 9])
+def test_a_merge_that_stops_half_way_changes_nothing(spark, monkeypatch, writes):
+    rows = _late_claim_log().rows
+    first, rest = (spark.createDataFrame(part, WATCH_LOG_SCHEMA) for part in (rows[:4], rows[3:]))
+    root = tempfile.mkdtemp(prefix="claimlens-store-")
+    write, done = HistoryStore._write, []
 
-    def fail_late(self, name, df):
-        if len(done) == 6:
+    def fail_late(self, name, *args):
+        if len(done) == writes:
             raise OSError("no space left")
         done.append(name)
-        write(self, name, df)
-
-    monkeypatch.setattr(HistoryStore, "_write_all", fail_late)
-    with pytest.raises(OSError):
+        write(self, name, *args)
+
+    for log, whole in ((first, rows[:4]), (rest, rows)):
+        store = HistoryStore(spark, root, buckets=4)
+        before = {t: bag(store.table(t)) for t in TABLES}
+        monkeypatch.setattr(HistoryStore, "_write", fail_late)
+        done.clear()
+        with pytest.raises(OSError):
+            store.merge(log)
+        monkeypatch.setattr(HistoryStore, "_write", write)
+        for reader in (store, HistoryStore(spark, root)):
+            assert {t: bag(reader.table(t)) for t in TABLES} == before
         store.merge(log)
-    monkeypatch.setattr(HistoryStore, "_write_all", write)
-    store.merge(log)
-    store.merge(log)
-    want = build_history(log)
-    for t in TABLES:
-        assert bag(store.table(t)) == bag(want.table(t)), t
-    assert spark.read.parquet(store.path("quarantine")).count() == 1
+        store.merge(log)
+        want = build_history(spark.createDataFrame(whole, WATCH_LOG_SCHEMA))
+        for t in TABLES:
+            assert bag(store.table(t)) == bag(want.table(t)), t
+        assert [r.json for r in store.read("quarantine").collect()] == ["broken {"]
+
+
+def test_readers_keep_their_tables_until_they_refresh(spark):
+    rows, root = _late_claim_log().rows, tempfile.mkdtemp(prefix="claimlens-store-")
+    store = HistoryStore(spark, root, buckets=2)
+    store.merge(spark.createDataFrame(rows[:3], WATCH_LOG_SCHEMA))
+    reader = HistoryStore(spark, root)
+    store.merge(spark.createDataFrame(rows[3:], WATCH_LOG_SCHEMA))
+    assert reader.table("pvc").count() == 0 and reader.table("pod_mount").filter("pvc_uid is null").count() == 2
+    reader.refresh()
+    assert reader.table("pvc").count() == 2 and reader.table("pod_mount").filter("pvc_uid is null").count() == 0
+    assert ["/pod_mount/" in " ".join(reader.outdated(keep)) for keep in (1, 2)] == [True, False]
+
+
+def test_a_late_claim_reads_only_the_bucket_of_its_name(spark, monkeypatch):
+    log = LogBuilder()
+    for i in range(60):
+        log.pod("ADDED", f"p{i}", f"pod {i}", 10 + i, mounts=[f"x{i}"])
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="claimlens-store-"), buckets=16)
+    store.build(log.frame(spark))
+    late = LogBuilder()
+    late.rv = 500
+    late.claim("ADDED", "c7", "x7", 200)
+    read, asked = HistoryStore.read, {}
+
+    def note(self, name, buckets=None):
+        asked.setdefault(name, set()).update(buckets if buckets is not None else range(16) if name in KEYS else ())
+        return read(self, name, buckets)
+
+    monkeypatch.setattr(HistoryStore, "read", note)
+    store.merge(late.frame(spark))
+    monkeypatch.setattr(HistoryStore, "read", read)
+    assert {name: len(buckets) for name, buckets in asked.items() if buckets} == dict.fromkeys(
+        ["keys", "claims_fold", "closures", "pvc", "mounts_by_claim_name", "claims_by_name", "requests", "pod_mount"], 1)
+    assert store.table("pod_mount").filter("pvc_uid is not null").select("pod_uid", "pvc_uid").collect() == [("p7", "c7")]

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from claimlens import build_history
+from claimlens.plans import analytics
 from claimlens.plans import reports as R
 from claimlens.sources.decode import decode_events, status_events
 from tests.logs import LogBuilder, at
@@ -211,3 +212,31 @@ def test_late_claim_is_backfilled_in_arrival_mode(spark):
     b.claim("ADDED", "c2", "x", 1, ns="other")
     assert mounts_of(spark, b) == Counter({("p", "main", "x", "c2"): 1})
     assert arrival_of(spark, b) == Counter({("p", "main", "x", "c2"): 1})
+
+
+def test_resume_points_count_events_of_unknown_objects(spark):
+    log = LogBuilder()
+    log.pod("ADDED", "p", "one", 10, rv=5)
+    log.pod("DELETED", "unknown", "two", 10, deleted=20, rv=9)
+    log.pod("ADDED", "p", "one", 10, rv=12)
+    log.volume("MODIFIED", "v", "vol", 10, phase="Available", rv=7)
+    log.claim("MODIFIED", "c", "x", 10, phase="Bound", rv=8)
+    versions = build_history(log.frame(spark)).resource_version
+    assert sorted(tuple(r) for r in versions.collect()) == [("persistentvolumes", "default", "7"), ("pods", "", "9")]
+
+
+def test_objects_gone_before_or_when_they_came_count_nowhere(spark):
+    day = 86400
+    log = LogBuilder()
+    log.volume("ADDED", "v", "vol", 0, claim="c", phase="Bound")
+    log.claim("ADDED", "c", "x", 0, storage="1Gi")
+    log.claim("DELETED", "d", "y", 3 * day, deleted=day)
+    log.claim("ADDED", "d", "y", 3 * day, storage="2Gi")
+    box = lambda image: [{"name": "main", "image": image, "volumeMounts": [{"name": "v0"}]}]
+    log.pod("ADDED", "p1", "one", day, mounts=["x"], containers=box("web"))
+    log.pod("ADDED", "p2", "two", 2 * day + 5, mounts=["x"], containers=box("flash"))
+    log.pod("DELETED", "p2", "two", 2 * day + 5, mounts=["x"], containers=box("flash"), deleted=2 * day + 5)
+    h = build_history(log.frame(spark))
+    assert analytics.app_set_changes(h, at(4 * day)).collect() == []
+    daily = analytics.namespace_storage_daily(h).select("claims", "requested_bytes").collect()
+    assert daily == [(1, 1 << 30)] * 4
