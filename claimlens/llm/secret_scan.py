@@ -20,12 +20,13 @@ from claimlens.llm.flat import checkpointed, own_columns
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern; `value` is the group that holds the credential, of `least` characters or more."""
+    """A pattern; `value` is the group that holds the credential, of `least` characters or more, with `behind` characters of the match after it."""
 
     name: str
     pattern: str
     value: int
     least: int
+    behind: int = 0
 
 
 #: Always reported.
@@ -40,7 +41,7 @@ SERVICES = (
     Kind("slack", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     Kind("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
     Kind("google", r"AIza[A-Za-z0-9_-]+", 0, 39),
-    Kind("url", r"://[^\s:/@]+:([^\s:/@]+)@", 1, 6),
+    Kind("url", r"://[^\s:/@]+:([^\s:/@]+)@", 1, 6, 1),
 )
 KINDS = GENERAL + SERVICES
 
@@ -48,6 +49,8 @@ KINDS = GENERAL + SERVICES
 MOST_OWNERS = 5
 MOST_REPOSITORIES = 50
 MASK = "[SECRET]"
+#: Copies of one text are masked in so many parts.
+PARTS = 16
 
 
 def spans(text: Column, kind: Kind, place: int) -> Column:
@@ -107,17 +110,40 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     return found.select("doc_id", *counts, said(general).alias("base_spans"), said(F.array_sort(F.concat(general, services))).alias("spans"), F.size("live").cast("long").alias("n_live"))
 
 
+def _masked(text: Column, live: Column) -> Column:
+    """The text with each span's value replaced by the mask; values that overlap get one mask."""
+    behind = F.array(*[F.lit(k.behind) for k in KINDS])
+
+    def place(span: Column) -> Column:
+        stop = span["stop"] - F.get(behind, span["kind"])
+        return F.struct((stop - F.length(span["value"])).alias("start"), stop.alias("stop"), span["value"].alias("value"))
+
+    # spans were found by a hash of the text, so their values are looked at again
+    held = F.filter(F.transform(live, place), lambda v: F.substring(text, v["start"] + 1, v["stop"] - v["start"]) == v["value"])
+
+    def add(state: Column, value: Column) -> Column:
+        new = F.concat(state["done"], F.substring(text, state["at"] + 1, value["start"] - state["at"]), F.lit(MASK))
+        done = F.when(value["start"] >= state["at"], new).otherwise(state["done"])
+        return F.struct(F.greatest(state["at"], value["stop"]).alias("at"), done.alias("done"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    return F.aggregate(F.array_sort(held), start, add, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
 def mask_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """The documents with live-looking values masked, and n_chars to match; examples stay.
+    """The documents with live-looking values masked where they were found, and n_chars to match; examples stay.
 
-    Documents without a doc_id stay as they are.
+    Rows without a doc_id and repeated rows are masked like others.
     """
-    found = with_ownership(candidates(docs, repository, owner)).where("doc_id is not null and size(live) > 0")
-    longest_first = lambda a, b: F.length(b) - F.length(a)
-    held = "_" * (1 + max(map(len, docs.columns)))  # no column of the documents has this name
-    values = found.select("doc_id", F.explode("live.value").alias("value")).groupBy("doc_id").agg(F.array_sort(F.collect_set("value"), longest_first).alias(held))
-    text = F.when(F.col(held).isNotNull(), F.aggregate(held, F.col("text"), lambda t, v: F.replace(t, v, F.lit(MASK)))).otherwise(F.col("text"))
-    masked = docs.join(values, "doc_id", "left").withColumn("text", text)
+    found = with_ownership(candidates(docs, repository, owner)).where(F.size("live") > 0)
+    # which values look live depends on the text alone, so copies share their spans; many copies of one text are spread over parts
+    free = "_" * (1 + max(map(len, docs.columns)))  # no column of the documents starts like this
+    text, part, live = (free + name for name in ("text", "part", "live"))
+    spans = found.groupBy("text_hash").agg(F.first("live").alias(live))
+    spans = spans.select(F.col("text_hash").alias(text), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias(part), live)
+    keyed = docs.withColumn(text, F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))).withColumn(part, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    has = F.col(live).isNotNull()
+    masked = keyed.join(spans, [text, part], "left").withColumn("text", F.when(has, _masked(F.col("text"), F.col(live))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.col(held).isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        masked = masked.withColumn("n_chars", F.when(has, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return masked.select(*own_columns(docs))

@@ -296,15 +296,23 @@ def _solve_shards(pieces: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(run, "doc_id long, start long, stop long")
 
 
+def _one_row_each(texts: DataFrame) -> DataFrame:
+    """The rows (doc_id, text) with each doc_id once. Texts are only moved where some doc_id has several rows."""
+    several = checkpointed(texts.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+    if several.isEmpty():
+        return texts
+    return texts.join(several, "doc_id", "left_anti").unionByName(texts.join(several, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")))
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, keep_text: bool = True) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and, if wanted, the kept bytes as `kept`.
 
     A byte goes if it lies in a string of `length` bytes that also starts at a
     smaller doc_id, or earlier in the same document. Strings don't cross
-    documents. Null texts count as empty. doc_id has to be unique; rows without
-    one are left out.
+    documents. Null texts count as empty. Rows without a doc_id are left out. Of
+    several rows with one doc_id, the one with the smallest text counts.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = _one_row_each(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -315,7 +323,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, keep_text: bool = True) -
                 yield pa.record_batch([pa.array(anchor.view(np.int64)), part.column(0).take(pa.array(row)), pa.array((start << 12 | n) << 13 | into << 1)], names=["anchor", "doc_id", "place"])
 
     # copies of whole documents are repeats from end to end; only the first of them takes part
-    digests = docs.where("doc_id is not null").where(F.octet_length(F.col("text").cast("string")) >= length).select(F.col("doc_id").cast("long"), F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"))
+    digests = texts.where(F.octet_length("text") >= length).select("doc_id", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = checkpointed(digests.join(firsts, "digest").where("doc_id > first").select("doc_id"))
     runs = texts.join(copies, "doc_id", "left_anti").mapInArrow(list_runs, "anchor long, doc_id long, place long")
