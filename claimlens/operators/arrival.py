@@ -11,9 +11,8 @@ and loses all its mounts.
 Log order is turned into an integer position by one sort of the handful of
 events that matter (first ADDED and deletion of each pod and claim); then
 every condition is a containment on one axis plus an order condition on the
-other, answered by :func:`claimlens.operators.intervals.stab_before` and
-:func:`claimlens.operators.intervals.stab` without forming
-(mount, claim) pairs.
+other, answered by :func:`claimlens.operators.intervals.stab_before` without
+forming (mount, claim) pairs, and the backfill is one sweep in log order.
 """
 
 from __future__ import annotations
@@ -21,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.intervals import AXIS_MAX, AXIS_MIN, stab, stab_before, time_axis
+from claimlens.operators.intervals import AXIS_MAX, AXIS_MIN, stab_before, time_axis
 from claimlens.operators.mounts import MOUNT_COLUMNS, purge_flags, scope_keys
-from claimlens.operators.sweeps import DAY_MICROS, materialize, running_total, utc_minute
+from claimlens.operators.sweeps import DAY_MICROS, latest, materialize, running_total, utc_minute
 
 POS_BUCKET = 1 << 16
 
@@ -125,9 +124,11 @@ def mount_backfill(req: DataFrame, claims: DataFrame, scope: str = "name") -> Da
         "pod_uid", F.col("pvc_name").alias("name"), F.col("pod_namespace").alias("namespace"), "s",
         F.coalesce(F.col("pod_del_pos"), F.lit(AXIS_MAX)).alias("until"),
     ).distinct()
-    iv = claims.select(*keys, (F.col("add_pos") + 1).alias("lo"), F.lit(AXIS_MAX).alias("hi"), "add_pos")
-    last = stab(iv, pairs.select(*keys, "until"), keys, "lo", "hi", "add_pos", "until", "max", "last_add")
-    j = pairs.join(last, [*keys, "until"]).filter(F.col("last_add") > F.col("s"))
+    # one sweep in log order: a claim added at the very end doesn't count
+    added = claims.select(*keys, F.col("add_pos").alias("until"), F.col("add_pos").alias("last_add"), F.lit(False).alias("asked"))
+    rows = added.unionByName(pairs.select(*keys, "until", F.lit(True).alias("asked")).distinct(), allowMissingColumns=True)
+    last = latest(rows, keys, [F.col("until"), F.col("asked").desc()], F.floor(F.col("until") / F.lit(POS_BUCKET)), ["last_add"])
+    j = pairs.join(last.filter("asked and last_add is not null").drop("asked"), [*keys, "until"]).filter(F.col("last_add") > F.col("s"))
     who = claims.select(*keys, F.col("add_pos").alias("last_add"), "pvc_uid", F.col("c").alias("claim_create"))
     return j.join(who, [*keys, "last_add"]).select(
         "pod_uid", F.col("name").alias("pvc_name"), "pvc_uid", "claim_create"

@@ -102,6 +102,18 @@ def stab(
     return hits.groupBy(*keys, point).agg(fn("_v").alias(out))
 
 
+def steps(intervals: DataFrame, keys: list[str], lo: str, hi: str, value: str, agg: str) -> DataFrame:
+    """``agg`` of ``value`` over the intervals containing a point, as a step function of the point.
+
+    One row per key and ``edge`` from which on the value is ``best``, null where no
+    interval is. The number of rows depends on the intervals alone, however many
+    points are looked up in them.
+    """
+    real = intervals.filter(F.col(lo) <= F.col(hi))
+    edges = real.select(*keys, F.explode(F.array(F.col(lo), F.col(hi) + 1)).alias("edge")).distinct()
+    return edges.join(stab(real, edges, keys, lo, hi, value, "edge", agg, "best"), [*keys, "edge"], "left")
+
+
 def stab_before(
     intervals: DataFrame,
     points: DataFrame,

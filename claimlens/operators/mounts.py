@@ -15,8 +15,10 @@ gives a row, so ties yield several rows. Finally a pod that was deleted
 before a claim it resolved to was created never started: all of its mount
 rows are dropped ("purge").
 
-Both lookups are stabbing queries answered by :mod:`claimlens.operators.intervals`,
-over distinct (name, t) pairs, so no (mount, claim) pairs are ever formed.
+Both rules make the answer a step function of t, worked out per name from the claims
+alone (:func:`claimlens.operators.intervals.steps`). One sweep in the order of (name, t)
+then looks up all pods: it runs side by side over hours of each name, so a name used
+everywhere is spread over many tasks, and no (mount, claim) pairs are ever formed.
 The default ``event_time`` mode resolves against the final claim table and
 does not depend on how the streams interleaved.
 """
@@ -27,7 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators.flatten import container_claim_mounts
-from claimlens.operators.intervals import AXIS_MAX, AXIS_MIN, stab, time_axis
+from claimlens.operators.intervals import AXIS_MAX, AXIS_MIN, steps, time_axis
+from claimlens.operators.sweeps import latest
+
+#: Length of the ranges in which the times of one name are swept: an hour.
+RANGE = 3_600_000_000
 
 MOUNT_COLUMNS = ["pod_uid", "pvc_uid", "container_name", "pvc_name", "read_only"]
 STEP_COLUMNS = ["pod_uid", "container_name", "pvc_name", "read_only", "pvc_uid"]
@@ -80,21 +86,23 @@ def resolve_names(mounts: DataFrame, claims: DataFrame, scope: str = "name") ->
         time_axis(F.col("pod_create")).alias("t"),
     ).select(*keys, "t")
     c_ax, d_ax = time_axis(F.col("c")), time_axis(F.col("d"))
-    back_iv = nc.select(*keys, c_ax.alias("lo"), F.coalesce(d_ax, F.lit(AXIS_MAX)).alias("hi"), "c")
-    fwd_hi = F.when(F.col("d").isNull(), c_ax).otherwise(F.least(c_ax, d_ax - F.lit(1)))
-    fwd_iv = nc.select(*keys, F.lit(AXIS_MIN).cast("long").alias("lo"), fwd_hi.alias("hi"), "c")
-    back = stab(back_iv, q, keys, "lo", "hi", "c", "t", "max", "m_b")
-    fwd = stab(fwd_iv, q, keys, "lo", "hi", "c", "t", "min", "m_f")
-    best = back.join(fwd, on=[*keys, "t"], how="full").select(
+    backward = nc.select(*keys, F.lit(True).alias("back"), c_ax.alias("lo"), F.coalesce(d_ax, F.lit(AXIS_MAX)).alias("hi"), c_ax.alias("c"))
+    until = F.when(F.col("d").isNull(), c_ax).otherwise(F.least(c_ax, d_ax - F.lit(1)))
+    forward = nc.select(*keys, F.lit(False).alias("back"), F.lit(AXIS_MIN).cast("long").alias("lo"), until.alias("hi"), (-c_ax).alias("c"))
+    # the latest claim, or the earliest as the largest of the negative times
+    known = steps(backward.unionByName(forward), [*keys, "back"], "lo", "hi", "c", "max")
+    step = F.struct("edge", "best")
+    known = known.select(*keys, F.col("edge").alias("t"), F.when(F.col("back"), step).alias("earlier"), F.when(~F.col("back"), step).alias("later"))
+    rows = q.filter(F.col("t").isNotNull()).distinct().withColumn("asked", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    order = [F.col("t"), F.col("asked").asc_nulls_first()]
+    best = latest(rows, keys, order, F.floor(F.col("t") / F.lit(RANGE)), ["earlier", "later"]).filter("asked").select(
         *keys,
         "t",
-        F.coalesce("m_b", "m_f").alias("m"),
-        F.when(F.col("m_b").isNotNull(), "backward").otherwise("forward").alias("step"),
-    )
-    matches = nc.select(*keys, F.col("c").alias("m"), "pvc_uid")
-    return best.join(matches, on=[*keys, "m"], how="inner").select(
-        *keys, "t", "step", "pvc_uid", F.col("m").alias("claim_create")
+        F.coalesce(F.col("earlier.best"), -F.col("later.best")).alias("m"),
+        F.when(F.col("earlier.best").isNotNull(), "backward").otherwise("forward").alias("step"),
     )
+    matches = nc.select(*keys, c_ax.alias("m"), "pvc_uid", F.col("c").alias("claim_create"))
+    return best.join(matches, on=[*keys, "m"], how="inner").select(*keys, "t", "step", "pvc_uid", "claim_create")
 
 
 def resolve_mounts(mounts: DataFrame, claims: DataFrame, scope: str = "name") -> DataFrame:

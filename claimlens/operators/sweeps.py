@@ -87,3 +87,20 @@ def running_total(
     else:
         total = F.greatest(F.col("_pre"), F.col("_in"))
     return d.withColumn(out, total).drop("_bk", "_val", "_in", "_pre")
+
+
+def latest(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, values: list[str]) -> DataFrame:
+    """The rows with each null of the columns ``values`` replaced by the key's last value before it.
+
+    Later values have to be larger ones, which holds for a struct that starts with
+    the position. Rows of a key are swept in ranges (``bucket``), side by side; each
+    range starts with what the earlier ones end with, found from one row per range.
+    """
+    d = df.withColumn("_bk", bucket)
+    ends = d.groupBy(*keys, "_bk").agg(*[F.max(v).alias(v) for v in values])
+    before = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, "_bk", *[F.max(v).over(before).alias(f"_before_{v}") for v in values])
+    inside = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    swept = d.select(*[c for c in d.columns if c not in values], *[F.max(v).over(inside).alias(v) for v in values])
+    swept = swept.join(carried, [*keys, "_bk"], "left")
+    return swept.select(*[F.coalesce(c, f"_before_{c}").alias(c) if c in values else F.col(c) for c in df.columns])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import lifecycle as L
 from claimlens.operators.backends import iscsi_backends, nfs_backends
-from claimlens.operators.events import replay_dedup
+from claimlens.operators.events import DEDUP_KEY, replay_dedup
 from claimlens.operators.flatten import pod_containers
 from claimlens.operators.mounts import mount_requests, pod_mounts, resolve_mounts
 from claimlens.sources.decode import EVENT_TYPES, decode_with_spec
@@ -43,7 +43,7 @@ def kind_events(log: DataFrame, kind: str, types: tuple[str, ...] | None = None)
     ev = decode_with_spec(log.filter(F.col("kind") == kind))
     if types:
         ev = ev.filter(F.col("type").isin(*types))
-    return replay_dedup(ev)
+    return replay_dedup(ev.repartition(*DEDUP_KEY))
 
 
 @dataclass

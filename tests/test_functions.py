@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimlens.functions import backend_id, ipv4_to_long, join_access_modes, join_command, quantity_to_bytes
-from claimlens.operators.intervals import AXIS_MAX, ancestors, dyadic_cover
+from claimlens.operators.intervals import AXIS_MAX, ancestors, dyadic_cover, steps
+from claimlens.operators.sweeps import latest
 
 
 def test_quantities(spark):
@@ -80,3 +83,15 @@ def test_dyadic_blocks_cover_exactly(spark, spans):
             assert r.lo <= b << lv and ((b + 1) << lv) - 1 <= r.hi
         hits = sum(1 for a in r.anc if (a["level"], a["block"]) in blocks)
         assert hits == (1 if r.lo <= r.p <= r.hi else 0)
+
+
+def test_points_looked_up_in_steps(spark):
+    rng = random.Random(5)
+    spans = [(rng.choice("ab"), lo := rng.randrange(300), lo + rng.randrange(-3, 90), rng.randrange(9)) for _ in range(40)]
+    points = [(key, t) for key in "abc" for t in range(0, 420, 7)]
+    known = steps(spark.createDataFrame(spans, "k string, lo long, hi long, v long"), ["k"], "lo", "hi", "v", "max")
+    rows = spark.createDataFrame(points, "k string, t long").withColumn("asked", F.lit(1)).unionByName(
+        known.select("k", F.col("edge").alias("t"), F.struct("edge", "best").alias("last")), allowMissingColumns=True)
+    found = latest(rows, ["k"], [F.col("t"), F.col("asked").asc_nulls_first()], F.floor(F.col("t") / 50), ["last"]).filter("asked = 1")
+    got = {(r.k, r.t): r.best for r in found.select("k", "t", "last.best").collect()}
+    assert got == {(k, t): max((v for key, lo, hi, v in spans if key == k and lo <= t <= hi), default=None) for k, t in points}
