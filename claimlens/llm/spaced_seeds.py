@@ -85,6 +85,45 @@ def _inside(offsets: np.ndarray, total: int, span: int) -> np.ndarray:
     return np.arange(max(total - span + 1, 0)) + span <= row_end[: max(total - span + 1, 0)]
 
 
+class SeedPlaces:
+    """Where one mask's seeds stand in the benchmark items.
+
+    Hits of neighbouring words lay item and document over each other in the same
+    way, so only the first of each such row of hits is listed. A text that repeats
+    one phrase thus has about as many hits as it has words, not their square.
+    """
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray):
+        self.values, value = np.unique(hashes, return_inverse=True)
+        self.step = len(self.values) + 1
+        before = np.zeros(len(places), np.int64)
+        follows = np.flatnonzero(np.diff(places) == 1) + 1
+        before[follows] = value[follows - 1] + 1
+        keys = value * self.step + before
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.places = keys[order], places[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.values >> np.uint64(44)] = True
+
+    def hits(self, hashes: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the document and in the items where the same seed stands and the words before don't hold the same one too."""
+        if not len(hashes) or not len(self.values):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)] & inside)
+        value = np.minimum(np.searchsorted(self.values, hashes[at]), len(self.values) - 1)
+        known = self.values[value] == hashes[at]
+        at, value = at[known], value[known]
+        low, high = np.searchsorted(self.keys, value * self.step), np.searchsorted(self.keys, (value + 1) * self.step)
+        # of these places, those from skip to go_on continue a row of hits
+        skip, go_on = high.copy(), high.copy()
+        follows = np.flatnonzero(np.diff(at) == 1) + 1
+        same = value[follows] * self.step + value[follows - 1] + 1
+        skip[follows], go_on[follows] = np.searchsorted(self.keys, same), np.searchsorted(self.keys, same, "right")
+        first, n = np.concatenate([low, go_on]), np.concatenate([skip - low, high - go_on])
+        which = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(np.concatenate([at, at]), n), self.places[which]
+
+
 def stretches(agree: np.ndarray, size: int, similarity: float) -> tuple[np.ndarray, int, int]:
     """Which places lie in a stretch that proves a copy of an item of `size` words, and start and end of the longest one.
 
@@ -117,9 +156,9 @@ def compare(words: np.ndarray, item: np.ndarray, starts: list[int], similarity:
         agree = words[first:last] == item[first - start : last - start]
         laid.append((start, first, last, agree))
         best = max(best, (float(agree.sum() / size), -first, last - first))
+        if best[0] == 1:
+            return 1.0, first, size, 1.0
     whole = (best[0], -best[1], best[2]) if best[0] >= similarity else None
-    if best[0] == 1:
-        return *whole, 1.0
     if sum(int(x[3].sum()) for x in laid) < similarity * min(size, STRETCH):
         return None
     held, longest = np.zeros(size, bool), (0, 0, 0.0)
@@ -154,11 +193,7 @@ def overlaps(docs: DataFrame, items: list[tuple[int, str]], masks: tuple[str, ..
     for mask, which in [*((m, sizes >= longest) for m in masks), *((m, short) for m in SHORT_MASKS if short.any())]:
         at = np.flatnonzero(_inside(bounds, len(text), len(mask))) if len(text) else np.zeros(0, np.int64)
         at = at[which[np.searchsorted(bounds, at, "right") - 1]]
-        h = seeds(text, mask)[at]
-        order = np.argsort(h, kind="stable")
-        maybe = np.zeros(1 << 20, bool)
-        maybe[h >> np.uint64(44)] = True
-        tables.append((mask, h[order], at[order], maybe))
+        tables.append((mask, SeedPlaces(seeds(text, mask)[at], at)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,15 +202,11 @@ def overlaps(docs: DataFrame, items: list[tuple[int, str]], masks: tuple[str, ..
                 words, offsets, _ = word_hashes(part.column(1))
                 rows_of = np.repeat(np.arange(len(part)), np.diff(offsets))
                 hits = []
-                for mask, known, places, maybe in tables:
-                    h = seeds(words, mask)
-                    at = np.flatnonzero(maybe[h >> np.uint64(44)] & _inside(offsets, len(words), len(mask))) if len(h) else np.zeros(0, np.int64)
-                    low, high = np.searchsorted(known, h[at]), np.searchsorted(known, h[at], "right")
-                    n = high - low
-                    which = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                    item = np.searchsorted(bounds, places[which], "right") - 1
+                for mask, known in tables:
+                    at, place = known.hits(seeds(words, mask), _inside(offsets, len(words), len(mask)))
+                    item = np.searchsorted(bounds, place, "right") - 1
                     # where the item would start in the document; negative if it is cut off
-                    hits.append(np.stack([rows_of[np.repeat(at, n)], item, np.repeat(at, n) - (places[which] - bounds[item])], 1))
+                    hits.append(np.stack([rows_of[at], item, at - (place - bounds[item])], 1))
                 found = []
                 for (row, item), group in groupby(np.unique(np.concatenate(hits), axis=0).tolist(), key=lambda x: (x[0], x[1])):
                     own = compare(words[offsets[row] : offsets[row + 1]], text[bounds[item] : bounds[item + 1]], [x[2] - int(offsets[row]) for x in group], similarity)
