@@ -4,22 +4,28 @@ The vocabulary is a fixed public one. Each language has a probability for every
 piece, learned by expectation-maximisation from words of labelled texts. A
 word's probability in a language is the sum over all its segmentations, found
 by a forward pass over its bytes; a text's is the product over its words.
+
+Words and pieces may have any length. Where no piece of the vocabulary reaches
+across a place in a word, all segmentations are cut there, so the parts on both
+sides are summed on their own and multiplied; long runs of letters, as in scripts
+without spaces, fall into many such parts. Probabilities are kept as logarithms.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.flat import SpanCache, lower_bytes, running_sum, runs, slices, span_hash, utf8
+from claimlens.llm.flat import BYTE_VALUES, SpanCache, lower_bytes, running_sum, runs, slices, span_hash, utf8
 
-#: Bytes of a word that are segmented together; longer runs of letters are cut there.
-WORD_BYTES = 32
-PIECE_BYTES = 12
+#: Bytes of words that are segmented at a time; a longer word is taken alone.
+BLOCK_BYTES = 1 << 17
 #: Labelled texts of each language that the probabilities are learned from.
 TEXTS_PER_LANGUAGE = 300
 EM_ROUNDS = 3
@@ -37,114 +43,120 @@ def letter_pieces(model_file: str) -> list[bytes]:
     for i in range(model.get_piece_size()):
         text = model.id_to_piece(i)
         if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)) and text.removeprefix("▁").isalpha() and text == text.lower():
-            raw = text.replace("▁", " ").encode()
-            if len(raw) <= PIECE_BYTES:
-                pieces.add(raw)
+            pieces.add(text.replace("▁", " ").encode())
     return sorted(pieces)
 
 
+@dataclass
+class Pieces:
+    """All pieces found in some words that stand on end, each word after a space.
+
+    `cuts` are the places that no piece reaches across, the borders of words among
+    them; `words` says which of the parts between them is the first of each word.
+    """
+
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+    cuts: np.ndarray
+    words: np.ndarray
+
+    def sums(self, logs: np.ndarray, backward: bool = False) -> np.ndarray:
+        """Log of the summed probability of all segmentations from the cut before each place up to it, or from it to the next cut.
+
+        At a cut itself it is that of the whole part before it, or after it. `logs` has a row per piece found.
+        """
+        origin, goal = (self.end, self.start) if backward else (self.start, self.end)
+        if backward:
+            steps = self.cuts[np.searchsorted(self.cuts, goal, "right")] - goal
+        else:
+            steps = goal - self.cuts[np.searchsorted(self.cuts, goal) - 1]
+        order = np.lexsort((goal, steps))
+        origin, goal, steps, logs = origin[order], goal[order], steps[order], logs[order]
+        inner = np.ones(self.cuts[-1] + 1, bool)
+        inner[self.cuts] = False
+        inner = inner[origin]
+        out = np.zeros((self.cuts[-1] + 1, logs.shape[1]))
+        first = np.flatnonzero(np.diff(goal, prepend=-1) | np.diff(steps, prepend=-1))
+        for a, b in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)).tolist(), len(steps)]):
+            ways = logs[a:b] + out[origin[a:b]] * inner[a:b, None]
+            own = first[np.searchsorted(first, a) : np.searchsorted(first, b)]
+            out[goal[own]] = np.logaddexp.reduceat(ways, own - a, axis=0)
+        return out
+
+
 class Segmenter:
-    """Forward passes over many words at once, for a fixed vocabulary."""
+    """Sums over the segmentations of many words at once, for a fixed vocabulary."""
 
     def __init__(self, pieces: list[bytes]):
         data = np.frombuffer(b"".join(pieces), np.uint8)
-        ends = np.cumsum([len(p) for p in pieces])
-        hashes = span_hash(running_sum(_values(data)), ends - [len(p) for p in pieces], ends)
-        self.n_pieces = len(pieces)
+        sizes = np.array([len(p) for p in pieces])
+        ends = np.cumsum(sizes)
+        hashes = span_hash(running_sum(BYTE_VALUES[data]), ends - sizes, ends)
+        self.n_pieces, self.sizes = len(pieces), np.unique(sizes).tolist()
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], order
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.hashes >> np.uint64(44)] = True
 
-    def pieces_of(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(word, start, end, piece) of every piece found in the rows of `words`, by end and then start."""
-        n, width = words.shape
-        sums = running_sum(_values(words.ravel()))
-        found = []
-        base = np.arange(n) * width
-        for end in range(1, width + 1):
-            for start in range(max(0, end - PIECE_BYTES), end):
-                rows = np.flatnonzero(lengths >= end)
-                if not len(rows):
-                    continue
-                h = span_hash(sums, base[rows] + start, base[rows] + end)
-                some = self.maybe[h >> np.uint64(44)]
-                rows, h = rows[some], h[some]
-                at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
-                hit = self.hashes[at] == h
-                found.append((rows[hit], start, end, self.ids[at[hit]]))
-        return found
-
-    def forward(self, found: list, n: int, chances: np.ndarray) -> np.ndarray:
-        """Probability of each prefix of each word: [end, word, language]."""
-        width = max((end for _, _, end, _ in found), default=0)
-        alpha = np.zeros((width + 1, n, chances.shape[1]))
-        alpha[0] = 1
-        for rows, start, end, piece in found:
-            alpha[end, rows] += alpha[start, rows] * chances[piece]
-        return alpha
-
-    def expected(self, found: list, lengths: np.ndarray, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def pieces_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Pieces:
+        """Every piece in the words at these places of `data`; there is one word at least."""
+        lengths = ends - starts + 1
+        borders = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.arange(borders[-1])
+        text = data[np.maximum(at + np.repeat(starts - 1 - borders[:-1], lengths), 0)]
+        text[borders[:-1]] = 32
+        room = np.repeat(borders[1:], lengths) - at
+        sums, found = running_sum(BYTE_VALUES[text]), []
+        for size in self.sizes:
+            at = at[room[at] >= size]
+            h = span_hash(sums, at, at + size)
+            some = np.flatnonzero(self.maybe[h >> np.uint64(44)])
+            near = np.minimum(np.searchsorted(self.hashes, h[some]), len(self.hashes) - 1)
+            hit = self.hashes[near] == h[some]
+            start = at[some[hit]]
+            found.append((start, start + size, self.ids[near[hit]]))
+        start, end, piece = (np.concatenate(x) for x in zip(*found, strict=True))
+        n = len(text) + 2
+        across = np.cumsum(np.bincount(start + 1, minlength=n) - np.bincount(end, minlength=n))[:-1]
+        cuts = np.flatnonzero(across == 0)
+        return Pieces(start, end, piece, cuts, np.searchsorted(cuts, borders[:-1]))
+
+    def log_chances(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        """Log probability of each word, a column for each of `logs`."""
+        found = self.pieces_of(data, starts, ends)
+        return np.add.reduceat(found.sums(logs[found.piece])[found.cuts[1:]], found.words, axis=0)
+
+    def expected(self, found: Pieces, logs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in `counts` copies of the words, over all segmentations; one language."""
-        n = len(lengths)
-        alpha = self.forward(found, n, chances[:, None])[..., 0]
-        beta = np.zeros_like(alpha)
-        beta[lengths, np.arange(n)] = 1
-        used = np.zeros(self.n_pieces)
-        total = alpha[lengths, np.arange(n)]
-        for rows, start, end, piece in reversed(found):
-            beta[start, rows] += beta[end, rows] * chances[piece]
-        for rows, start, end, piece in found:
-            weight = counts[rows] * alpha[start, rows] * chances[piece] * beta[end, rows] / total[rows]
-            used += np.bincount(piece, weight, self.n_pieces)
-        return used
-
-
-def _values(data: np.ndarray) -> np.ndarray:
-    from claimlens.llm.flat import BYTE_VALUES
-
-    return BYTE_VALUES[data]
-
-
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of runs of letters, of at most WORD_BYTES - 1 bytes."""
-    starts, ends = runs(_LETTER[data], offsets)
-    parts = -(-(ends - starts) // (WORD_BYTES - 1))
-    if len(parts) and parts.max() > 1:
-        step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + step * (WORD_BYTES - 1)
-        ends = np.minimum(np.repeat(ends, parts), starts + WORD_BYTES - 1)
-    return starts, ends
-
-
-def _matrix(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words as rows, each after a space and filled up with zeros, and their lengths."""
-    lengths = ends - starts + 1
-    at = starts[:, None] + np.arange(-1, int(lengths.max(initial=1)) - 1)
-    out = np.where(at < ends[:, None], data[np.clip(at, 0, max(0, len(data) - 1))], 0).astype(np.uint8)
-    out[:, 0] = 32
-    return out, lengths
+        own = logs[found.piece]
+        before, after = found.sums(own[:, None])[:, 0], found.sums(own[:, None], backward=True)[:, 0]
+        part = np.searchsorted(found.cuts, found.start, "right") - 1
+        whole = before[found.cuts[part + 1]]
+        before[found.cuts] = after[found.cuts] = 0
+        word = np.searchsorted(found.words, part, "right") - 1
+        return np.bincount(found.piece, counts[word] * np.exp(before[found.start] + own + after[found.end] - whole), self.n_pieces)
 
 
 def learn(labelled: dict[str, list[str]], segmenter: Segmenter, rounds: int = EM_ROUNDS) -> np.ndarray:
-    """Piece probabilities, a column for each language in order."""
+    """Logarithms of piece probabilities, a column for each language in order."""
     columns = []
     for texts in labelled.values():
         data, offsets = utf8(pa.array(texts, pa.string()))
         data = lower_bytes(data, latin=True)
-        starts, ends = _words(data, offsets)
-        _, first, counts = np.unique(span_hash(running_sum(_values(data)), starts, ends), return_index=True, return_counts=True)
-        words, lengths = _matrix(data, starts[first], ends[first])
-        found = segmenter.pieces_of(words, lengths)
-        chances = np.full(segmenter.n_pieces, 1 / segmenter.n_pieces)
-        for _ in range(rounds):
-            used = segmenter.expected(found, lengths, chances, counts) + 0.01
-            chances = used / used.sum()
-        columns.append(chances)
+        starts, ends = runs(_LETTER[data], offsets)
+        logs = np.full(segmenter.n_pieces, -np.log(segmenter.n_pieces))
+        if len(starts):
+            _, first, counts = np.unique(span_hash(running_sum(BYTE_VALUES[data]), starts, ends), return_index=True, return_counts=True)
+            found = segmenter.pieces_of(data, starts[first], ends[first])
+            for _ in range(rounds):
+                used = segmenter.expected(found, logs, counts) + 0.01
+                logs = np.log(used / used.sum())
+        columns.append(logs)
     return np.stack(columns, 1)
 
 
-def predict(docs: DataFrame, languages: list[str], chances: np.ndarray, pieces: list[bytes]) -> DataFrame:
+def predict(docs: DataFrame, languages: list[str], logs: np.ndarray, pieces: list[bytes]) -> DataFrame:
     """doc_id, lang_pred and score: the most likely language of each whole text, and its share among all languages.
 
     A null text or one without a letter gets `und` and score 0.
@@ -161,20 +173,16 @@ def predict(docs: DataFrame, languages: list[str], chances: np.ndarray, pieces:
                 for i in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
                     lettered[i] = any(c.isalpha() for c in part.column(1)[int(i)].as_py())
                 data = lower_bytes(data, latin=True)
-                starts, ends = _words(data, offsets)
+                starts, ends = runs(_LETTER[data], offsets)
 
                 def chance(which: np.ndarray) -> np.ndarray:
-                    out = np.empty((len(which), len(languages)))
-                    for c in range(0, len(which), 16384):
-                        some = which[c : c + 16384]
-                        words, lengths = _matrix(data, starts[some], ends[some])
-                        alpha = segmenter.forward(segmenter.pieces_of(words, lengths), len(some), chances)
-                        out[c : c + 16384] = np.log(np.maximum(alpha[lengths, np.arange(len(some))], 1e-300))
-                    return out
-
-                logs = cache.get(span_hash(running_sum(_values(data)), starts, ends), chance)
+                    block = np.cumsum(ends[which] - starts[which] + 1) // BLOCK_BYTES
+                    blocks = np.split(which, np.flatnonzero(np.diff(block)) + 1)
+                    return np.concatenate([segmenter.log_chances(data, starts[x], ends[x], logs) for x in blocks])
+
+                chances = cache.get(span_hash(running_sum(BYTE_VALUES[data]), starts, ends), chance)
                 row = np.searchsorted(offsets, starts, "right") - 1
-                total = np.stack([np.bincount(row, logs[:, k], len(part)) for k in range(len(languages))], 1)
+                total = np.stack([np.bincount(row, chances[:, k], len(part)) for k in range(len(languages))], 1)
                 share = np.exp(total - total.max(1, keepdims=True))
                 share = share.max(1) / share.sum(1)
                 best = np.array(languages, object)[total.argmax(1)]
