@@ -2,9 +2,10 @@
 
 One classifier sees the text: which signs it consists of, how often words repeat
 and which telling words it holds. The other sees only the page's metadata: source, language and length.
-In every round each of them labels the unlabelled documents it is sure about,
-and the other one learns from those too. Both are then calibrated on labelled
-documents kept aside, and their combination scores every document.
+Between rounds each of them goes through all unlabelled documents and labels those
+it is sure about, and the other one learns from a bounded number of them too. Both
+are calibrated on labelled documents kept aside, and their combination scores every
+document.
 
 A document is acceptable if it is labelled as good quality and not as toxic.
 """
@@ -15,15 +16,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.flat import BYTE_VALUES, lower_bytes, own_columns, running_sum, runs, slices, span_hash, utf8
+from claimlens.llm.flat import BYTE_VALUES, checkpointed, lower_bytes, own_columns, running_sum, runs, slices, span_hash, utf8
 
-#: The classifiers are fitted on at most so many labelled documents of each class, and so many unlabelled ones.
+#: The classifiers are fitted on at most so many labelled documents of each class,
 LABELLED_PER_CLASS = 4000
-UNLABELLED = 4000
+#: and on at most so many of each class that the other one has labelled in a round.
+TAUGHT_PER_CLASS = 1000
 ROUNDS = 3
 #: What a classifier has to be sure of to teach the other.
 CONFIDENT = 0.97
@@ -145,24 +148,9 @@ def linear(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.clip(x @ w[:-1] + w[-1], -15, 15)
 
 
-def cotrain(text: np.ndarray, metadata: np.ndarray, y: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weights of the text view, the metadata view and their combination; y is nan where no label is known."""
-    labelled = np.flatnonzero(~np.isnan(y))
-    aside = labelled[::4]
-    own = np.setdiff1d(labelled, aside)
-    views, taught = (text, metadata), [{}, {}]
-    for _ in range(rounds):
-        weights = []
-        for view, extra in zip(views, taught, strict=True):
-            rows = np.concatenate([own, np.array(list(extra), np.int64)])
-            weights.append(fit_logistic(view[rows], np.concatenate([y[own], list(extra.values())])))
-        for k, (view, w) in enumerate(zip(views, weights, strict=True)):
-            scale = fit_logistic(linear(view[aside], w)[:, None], y[aside])
-            p = sigmoid(linear(view, w) * scale[0] + scale[1])
-            for i in np.flatnonzero(np.isnan(y) & (np.abs(p - 0.5) >= CONFIDENT - 0.5)).tolist():
-                taught[1 - k][i] = float(p[i] > 0.5)
-    both = np.column_stack([linear(view[aside], w) for view, w in zip(views, weights, strict=True)])
-    return weights[0], weights[1], fit_logistic(both, y[aside], penalty=1.0)
+def calibrated(view: np.ndarray, w: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Probability that documents are acceptable by one view alone."""
+    return sigmoid(linear(view, w) * scale[0] + scale[1])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -171,18 +159,8 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(column("doc_id", "long").alias("doc_id"), column("text", "string").alias("text"), column("source", "string").alias("source"), column("lang", "string").alias("lang"))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS, unlabelled: int = UNLABELLED) -> TwoViews | None:
-    """Learns from labels (doc_id, quality, toxic); None if there are no examples of one of the classes.
-
-    Rows with the smallest hash of doc_id are taken. Copies of a text count once.
-    """
-    judged = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    judged = judged.select(F.col("doc_id").cast("long"), F.when(F.col("toxic") == 1, 0.0).when(F.col("quality").isNotNull(), F.col("quality").cast("double")).alias("y")).where("y is not null")
-    order = Window.partitionBy("y").orderBy(F.xxhash64("doc_id"), "doc_id")
-    there = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null")
-    chosen = judged.join(there, "doc_id", "left_semi").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n")
-    others = there.join(judged, "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled).select("doc_id", F.lit(None).cast("double").alias("y"))
-    rows = _texts(docs).join(F.broadcast(chosen.unionByName(others)), "doc_id")
+def _features(rows: DataFrame) -> pd.DataFrame:
+    """What both views need of some documents, on the driver; of copies of a text, the one with the smallest doc_id."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,27 +169,83 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS,
                 signs, hashes, row = text_view(part.column(1))
                 words = [np.unique(hashes[row == i]).view(np.int64) for i in range(len(part))]
                 sizes = pa.array(np.diff(utf8(part.column(1))[1]))
-                yield pa.record_batch([part.column(0), part.column(2), part.column(3), part.column(4), sizes, pa.array(signs.tolist(), pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int64()))], names=["doc_id", "source", "lang", "y", "size", "signs", "words"])
+                yield pa.record_batch([part.column(0), *part.columns[2:], sizes, pa.array(signs.tolist(), pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int64()))], names=["doc_id", "source", "lang", "y", "copy", "size", "signs", "words"])
 
-    seen = rows.select("doc_id", "text", "source", "lang", "y").mapInArrow(extract, "doc_id long, source string, lang string, y double, size long, signs array<long>, words array<long>").toArrow().to_pandas()
-    if not len(seen):
-        return None
-    seen["copy"] = [hash((tuple(s), w.tobytes())) for s, w in zip(seen["signs"], seen["words"], strict=True)]
-    seen = seen.sort_values("doc_id").drop_duplicates("copy").reset_index(drop=True)
+    rows = rows.select("doc_id", "text", "source", "lang", "y", F.xxhash64("text").alias("copy"))
+    seen = rows.mapInArrow(extract, "doc_id long, source string, lang string, y double, copy long, size long, signs array<long>, words array<long>").toArrow().to_pandas()
+    return seen.sort_values("doc_id").drop_duplicates("copy").reset_index(drop=True)
+
+
+def _teach(docs: DataFrame, judged: DataFrame, model: TwoViews, scales: list[np.ndarray], most: int) -> list[pd.DataFrame]:
+    """Goes through all documents without a label; for each view, documents that it is sure about, with its labels as y."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, text, metadata in _views(batches, model):
+            p = [calibrated(view, w, scale) for view, w, scale in zip((text, metadata), (model.text, model.metadata), scales, strict=True)]
+            yield pa.record_batch([ids, *map(pa.array, p)], names=["doc_id", "by_text", "by_metadata"])
+
+    unlabelled = _texts(docs).where("doc_id is not null").join(judged.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text", "source", "lang")
+    sure = [F.abs(F.col(c) - 0.5) >= CONFIDENT - 0.5 for c in ("by_text", "by_metadata")]
+    found = checkpointed(unlabelled.mapInArrow(judge, "doc_id long, by_text double, by_metadata double").where(sure[0] | sure[1]))
+    taught = []
+    for column, own in zip(("by_text", "by_metadata"), sure, strict=True):
+        label = (F.col(column) > 0.5).cast("double").alias("y")
+        classes = [found.where(own & (F.col(column) > 0.5 if good else F.col(column) <= 0.5)).select("doc_id", label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for good in (True, False)]
+        taught.append(_features(_texts(docs).join(F.broadcast(classes[0].unionByName(classes[1])), "doc_id")))
+    return taught
+
+
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS, taught_per_class: int = TAUGHT_PER_CLASS) -> TwoViews | None:
+    """Learns from labels (doc_id, quality, toxic); None if there are no examples of one of the classes.
+
+    Where there are more labelled documents, or more that a view is sure about, than
+    a fit may take, those with the smallest hash of doc_id are taken. Copies of a text count once.
+    """
+    judged = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    judged = judged.select(F.col("doc_id").cast("long"), F.when(F.col("toxic") == 1, 0.0).when(F.col("quality").isNotNull(), F.col("quality").cast("double")).alias("y")).where("y is not null")
+    order = Window.partitionBy("y").orderBy(F.xxhash64("doc_id"), "doc_id")
+    there = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null")
+    chosen = judged.join(there, "doc_id", "left_semi").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n")
+    seen = _features(_texts(docs).join(F.broadcast(chosen), "doc_id"))
     y = seen["y"].to_numpy(float)
     if min((y == 0).sum(), (y == 1).sum()) < 8:
         return None
-    words = [w.view(np.uint64) for w in seen["words"]]
-    own = np.flatnonzero(~np.isnan(y))
-    telling = telling_words([words[i] for i in own], y[own])
-    place = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    counts = np.stack(seen["signs"])
-    usual = usual_shares(counts)
-    text = np.column_stack([unusual(counts, usual), word_columns(np.concatenate(words), place, len(words), telling)])
+    aside = np.arange(len(y)) % 4 == 0
+    if min(len(np.unique(y[aside])), len(np.unique(y[~aside]))) < 2:
+        # ids that alternate between the classes
+        aside = np.isin(np.arange(len(y)), np.concatenate([np.flatnonzero(y == c)[::4] for c in (0, 1)]))
+    telling = telling_words([w.view(np.uint64) for w in seen["words"]], y)
+    usual = usual_shares(np.stack(seen["signs"]))
     known = tuple({v: i for i, v in enumerate(seen[c].value_counts().index[:200])} for c in ("source", "lang"))
-    metadata = metadata_view(seen["source"].tolist(), seen["lang"].tolist(), seen["size"].to_numpy(), known)
-    weights = cotrain(text, metadata, y)
-    return TwoViews(usual, telling, weights[0], known, weights[1], weights[2])
+
+    def columns(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        words = [w.view(np.uint64) for w in rows["words"]]
+        place = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        text = np.column_stack([unusual(np.stack(rows["signs"]), usual), word_columns(np.concatenate(words), place, len(words), telling)])
+        return text, metadata_view(rows["source"].tolist(), rows["lang"].tolist(), rows["size"].to_numpy(), known)
+
+    views = columns(seen)
+    lessons: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
+    for left in reversed(range(ROUNDS)):
+        weights = [fit_logistic(np.concatenate([view[~aside], *(x for x, _ in own)]), np.concatenate([y[~aside], *(t for _, t in own)])) for view, own in zip(views, lessons, strict=True)]
+        both = np.column_stack([linear(view[aside], w) for view, w in zip(views, weights, strict=True)])
+        model = TwoViews(usual, telling, weights[0], known, weights[1], fit_logistic(both, y[aside], penalty=1.0))
+        if left:
+            scales = [fit_logistic(both[:, [k]], y[aside]) for k in (0, 1)]
+            for k, rows in enumerate(_teach(docs, judged, model, scales, taught_per_class)):
+                # what one view is sure about teaches the other; a new round's labels replace the last one's
+                lessons[1 - k] = [(columns(rows)[1 - k], rows["y"].to_numpy(float))] if len(rows) else []
+    return model
+
+
+def _views(batches: Iterator[pa.RecordBatch], model: TwoViews) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids and the columns of both views, from batches of doc_id, text, source and lang."""
+    for batch in batches:
+        for a, b in slices(batch.column(1)):
+            part = batch.slice(a, b - a)
+            signs, hashes, row = text_view(part.column(1))
+            text = np.column_stack([unusual(signs, model.usual), word_columns(hashes, row, len(part), model.telling)])
+            yield part.column(0), text, metadata_view(part.column(2).to_pylist(), part.column(3).to_pylist(), np.diff(utf8(part.column(1))[1]), model.known)
 
 
 def score(docs: DataFrame, model: TwoViews | None) -> DataFrame:
@@ -225,14 +259,9 @@ def score(docs: DataFrame, model: TwoViews | None) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("quality", pa.float64()), ("accepted", pa.bool_())])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(1)):
-                part = batch.slice(a, b - a)
-                signs, hashes, row = text_view(part.column(1))
-                text = np.column_stack([unusual(signs, model.usual), word_columns(hashes, row, len(part), model.telling)])
-                metadata = metadata_view(part.column(2).to_pylist(), part.column(3).to_pylist(), np.diff(utf8(part.column(1))[1]), model.known)
-                p = model.scores(text, metadata)
-                yield pa.record_batch([part.column(0), pa.array(p), pa.array(p >= 0.5)], schema=schema)
+        for ids, text, metadata in _views(batches, model):
+            p = model.scores(text, metadata)
+            yield pa.record_batch([ids, pa.array(p), pa.array(p >= 0.5)], schema=schema)
 
     return _texts(docs).mapInArrow(apply, "doc_id long, quality double, accepted boolean")
 
