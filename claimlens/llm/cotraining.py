@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.flat import BYTE_VALUES, checkpointed, lower_bytes, own_columns, running_sum, runs, slices, span_hash, utf8
@@ -203,9 +203,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = LABELLED_PER_CLASS,
     """
     judged = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     judged = judged.select(F.col("doc_id").cast("long"), F.when(F.col("toxic") == 1, 0.0).when(F.col("quality").isNotNull(), F.col("quality").cast("double")).alias("y")).where("y is not null")
-    order = Window.partitionBy("y").orderBy(F.xxhash64("doc_id"), "doc_id")
     there = docs.select(F.col("doc_id").cast("long")).where("doc_id is not null")
-    chosen = judged.join(there, "doc_id", "left_semi").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n")
+    here = judged.join(there, "doc_id", "left_semi")
+    poor, good = (here.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1))
+    chosen = poor.unionByName(good)
     seen = _features(_texts(docs).join(F.broadcast(chosen), "doc_id"))
     y = seen["y"].to_numpy(float)
     if min((y == 0).sum(), (y == 1).sum()) < 8:
