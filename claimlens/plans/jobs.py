@@ -512,7 +512,9 @@ def stream_replay_dedup(spark, data_dir, root=None):
 
     root = root or f"{I.store_root(spark, data_dir, 'stream_replay_dedup')}/run-{uuid.uuid4().hex[:12]}"
     events = SH.stream_replay_dedup(SH.watch_log_stream(spark, table_path(data_dir, "watch_log")))
-    SH.copy_stream(events, f"{root}/rows", f"{root}/_stream").awaitTermination()
+    with SH.state_on_disk(spark):
+        query = SH.copy_stream(events, f"{root}/rows", f"{root}/_stream")
+    query.awaitTermination()
     return spark.read.schema(events.schema).parquet(f"{root}/rows")
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.operators.events import DEDUP_KEY
-from claimlens.operators.sweeps import running_total, utc_minute
+from claimlens.operators.sweeps import materialize, running_total, utc_minute
 from claimlens.sources.decode import parse_lines, status_events
 
 
@@ -37,25 +37,47 @@ def log_quality_summary(log: DataFrame) -> DataFrame:
     )
 
 
+#: Up to so many expired resume points, the epochs between them are sent to all tasks.
+MOST_MARKERS = 1000
+
+
+def _with_epochs(events: DataFrame, marks: DataFrame) -> DataFrame:
+    """Events with ``epoch``, the number of markers of their kind at or before their arrival.
+
+    Markers are rare, so their times usually make a small table of epochs,
+    which the events look up where they are. A log with more than
+    ``MOST_MARKERS`` of them gets a running count over both, split by minute
+    to stay parallel (see :func:`claimlens.operators.sweeps.running_total`).
+    """
+    marks = materialize(marks.filter("observed_at IS NOT NULL").groupBy("kind", "observed_at").agg(F.count(F.lit(1)).alias("m")))
+    if len(marks.select("kind").take(MOST_MARKERS + 1)) <= MOST_MARKERS:
+        w = Window.partitionBy("kind").orderBy("observed_at")
+        epochs = marks.select(
+            F.col("kind").alias("of"), F.col("observed_at").alias("since"),
+            F.lead("observed_at").over(w).alias("until"), F.sum("m").over(w).alias("epoch"),
+        )
+        t = F.col("observed_at")
+        within = (F.col("kind") == F.col("of")) & (t >= F.col("since")) & (F.col("until").isNull() | (t < F.col("until")))
+        found = events.join(F.broadcast(epochs), within, "left")
+        return found.withColumn("epoch", F.coalesce("epoch", F.lit(0))).drop("of", "since", "until")
+    rows = marks.withColumn("order", F.lit(0)).unionByName(
+        events.withColumn("order", F.lit(1)).withColumn("m", F.lit(0)), allowMissingColumns=True
+    )
+    rows = running_total(rows, ["kind"], [F.col("observed_at"), F.col("order")], utc_minute(F.col("observed_at")),
+                         F.col("m"), out="epoch")
+    return rows.filter(F.col("order") == 1).drop("order", "m")
+
+
 def relist_recovery(log: DataFrame, events: DataFrame) -> DataFrame:
     """Per kind and relist epoch: events, relisted ADDED events, and newly seen objects.
 
     An epoch is the number of expired-resume-point markers (Status 410) of
-    that kind at or before the event's arrival. Only three kinds exist, so
-    the running marker count is split by minute (see
-    :func:`claimlens.operators.sweeps.running_total`) to stay parallel.
+    that kind at or before the event's arrival.
     ``events`` may hold redelivered copies; the earliest one counts.
     """
-    marks = status_events(log).filter(F.col("code") == 410).select(
-        "kind", "observed_at", F.lit(0).alias("order"), F.lit(1).alias("m"),
-        F.lit(None).cast("string").alias("uid"), F.lit(None).cast("string").alias("type"),
-    )
+    marks = status_events(log).filter(F.col("code") == 410).select("kind", "observed_at")
     ev = events.groupBy(*DEDUP_KEY).agg(F.min("observed_at").alias("observed_at"))
-    ev = ev.select("kind", "observed_at", F.lit(1).alias("order"), F.lit(0).alias("m"), "uid", "type")
-    rows = marks.unionByName(ev)
-    rows = running_total(rows, ["kind"], [F.col("observed_at"), F.col("order")], utc_minute(F.col("observed_at")),
-                         F.col("m"), out="epoch")
-    ev = rows.filter(F.col("order") == 1).withColumn("epoch", F.col("epoch").cast("int"))
+    ev = _with_epochs(ev.select("kind", "observed_at", "uid", "type"), marks).withColumn("epoch", F.col("epoch").cast("int"))
     adds = ev.filter(F.col("type") == "ADDED")
     first = adds.groupBy("kind", "uid").agg(F.min("epoch").alias("first_epoch"))
     tagged = adds.join(first, ["kind", "uid"])

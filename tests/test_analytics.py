@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlens.plans import analytics_sql as AS
 from claimlens.plans import jobs as J
+from claimlens.plans import quality
 from claimlens.plans.history_sql import with_history
 from claimlens.testing import bag_difference, duckdb_connection, duckdb_rows, spark_rows
 
@@ -146,3 +147,9 @@ def test_reference_sql_does_not_depend_on_the_sql_session_zone(spark, sf001, nam
     want = duckdb_rows(duckdb_connection(sf001, time_zone="America/New_York"), sql)
     diff = bag_difference(got, want)
     assert not diff, diff
+
+
+def test_relist_epochs_by_table_and_by_running_count_agree(spark, sf0001, monkeypatch):
+    few = sorted(map(tuple, J.relist_recovery(spark, sf0001).collect()))
+    monkeypatch.setattr(quality, "MOST_MARKERS", 0)
+    assert few and sorted(map(tuple, J.relist_recovery(spark, sf0001).collect())) == few

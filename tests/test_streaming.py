@@ -80,3 +80,17 @@ def test_event_rate(spark, sf001):
     assert rate.agg(F.sum("lines")).first()[0] == read_watch_log(spark, src).count()
     starts = [r.window_start for r in rate.collect()]
     assert all(s.minute % 10 == 0 and s.second == 0 for s in starts)
+
+
+def test_state_on_disk_is_used_and_the_session_keeps_its_setting(spark, sf0001):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before, root = spark.conf.get(key), tempfile.mkdtemp(prefix="claimlens-state-")
+    events = SH.stream_replay_dedup(SH.watch_log_stream(spark, f"{sf0001}/watch_log.parquet"))
+    with SH.state_on_disk(spark):
+        query = SH.copy_stream(events, f"{root}/rows", f"{root}/_stream")
+    query.awaitTermination()
+    assert spark.conf.get(key) == before
+    state = [s for p in query.recentProgress for s in p["stateOperators"]]
+    assert any(name.startswith("rocksdb") for s in state for name in s["customMetrics"])
+    want = replay_dedup(decode_events(read_watch_log(spark, f"{sf0001}/watch_log.parquet"))).count()
+    assert spark.read.parquet(f"{root}/rows").count() == want
