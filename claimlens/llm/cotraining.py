@@ -184,9 +184,10 @@ def _teach(docs: DataFrame, judged: DataFrame, model: TwoViews, scales: list[np.
             p = [calibrated(view, w, scale) for view, w, scale in zip((text, metadata), (model.text, model.metadata), scales, strict=True)]
             yield pa.record_batch([ids, *map(pa.array, p)], names=["doc_id", "by_text", "by_metadata"])
 
-    unlabelled = _texts(docs).where("doc_id is not null").join(judged.select("doc_id"), "doc_id", "left_anti").select("doc_id", "text", "source", "lang")
     sure = [F.abs(F.col(c) - 0.5) >= CONFIDENT - 0.5 for c in ("by_text", "by_metadata")]
-    found = checkpointed(unlabelled.mapInArrow(judge, "doc_id long, by_text double, by_metadata double").where(sure[0] | sure[1]))
+    scored = _texts(docs).where("doc_id is not null").mapInArrow(judge, "doc_id long, by_text double, by_metadata double")
+    # labelled documents go only now, since a join before would shuffle texts
+    found = checkpointed(scored.where(sure[0] | sure[1]).join(judged.select("doc_id"), "doc_id", "left_anti"))
     taught = []
     for column, own in zip(("by_text", "by_metadata"), sure, strict=True):
         label = (F.col(column) > 0.5).cast("double").alias("y")
