@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimlens.operators import lifecycle as L
 from claimlens.operators.backends import iscsi_backends, nfs_backends
-from claimlens.operators.events import DEDUP_KEY, replay_dedup
+from claimlens.operators.events import replay_dedup
 from claimlens.operators.flatten import pod_containers
 from claimlens.operators.mounts import mount_requests, pod_mounts, resolve_mounts
 from claimlens.sources.decode import EVENT_TYPES, decode_with_spec
@@ -35,15 +35,16 @@ NEEDED = {POD: ("ADDED", "DELETED"), PV: EVENT_TYPES, PVC: EVENT_TYPES}
 def kind_events(log: DataFrame, kind: str, types: tuple[str, ...] | None = None) -> DataFrame:
     """Deduplicated decoded events of one stream kind, with the parsed spec.
 
-    Redeliveries are found by kind, uid, type and version, which spreads even the
-    events of a single object over all tasks. The per-uid folds that follow
+    Redeliveries are found by kind, uid, type and version, first within each task of
+    the scan, so a line delivered a million times isn't sent on as often. The key
+    spreads even the events of a single object. The per-uid folds that follow
     start in those tasks, so an object with a million updates sends each
     task's last one on.
     """
     ev = decode_with_spec(log.filter(F.col("kind") == kind))
     if types:
         ev = ev.filter(F.col("type").isin(*types))
-    return replay_dedup(ev.repartition(*DEDUP_KEY))
+    return replay_dedup(ev)
 
 
 @dataclass

@@ -40,8 +40,27 @@ def watch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_watch_log(spark, table_path(data_dir, "watch_log"))
 
 
+#: Tables in use, by session, folder and scope.
+_histories: dict[tuple[SparkSession, str, str], HistoryTables] = {}
+
+
 def history(spark: SparkSession, data_dir: str, scope: str = "name") -> HistoryTables:
-    return build_history(watch_log(spark, data_dir), scope=scope)
+    """The tables of the folder's log, shared by all jobs of the session.
+
+    They show the log as it was when the first job read it, until
+    :func:`forget_histories` is called. Planning them takes longer than most reports.
+    """
+    key = (spark, data_dir, scope)
+    if key not in _histories:
+        _histories[key] = build_history(watch_log(spark, data_dir), scope=scope)
+    return _histories[key]
+
+
+def forget_histories() -> None:
+    """Release what the jobs share; the next job reads its log anew."""
+    while _histories:
+        _, tables = _histories.popitem()
+        tables.release()
 
 
 def end_of_capture(log: DataFrame) -> int:
