@@ -75,6 +75,12 @@ class HistoryTables:
         self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return self._kept[-1]
 
+    def keep_again(self) -> None:
+        """Persist the frames anew that were dropped when someone cleared the session's cache."""
+        for df in self._kept:
+            if not df.storageLevel.useMemory:
+                df.persist(StorageLevel.MEMORY_AND_DISK)
+
     def release(self) -> None:
         """Give back the storage of all persisted frames; they are computed again when needed."""
         while self._kept:

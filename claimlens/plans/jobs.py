@@ -53,6 +53,7 @@ def history(spark: SparkSession, data_dir: str, scope: str = "name") -> HistoryT
     key = (spark, data_dir, scope)
     if key not in _histories:
         _histories[key] = build_history(watch_log(spark, data_dir), scope=scope)
+    _histories[key].keep_again()
     return _histories[key]
 
 
