@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from claimlens.plans import jobs as J
 
@@ -22,3 +23,10 @@ def test_jobs_share_tables_until_they_are_forgotten(spark, sf0001, tmp_path):
     J.forget_histories()
     assert not tables.pods.storageLevel.useMemory
     assert J.resource_counts(spark, folder).first() == J.resource_counts(spark, sf0001).first() != half
+
+
+@pytest.mark.parametrize("job", ["pod_mounts_arrival"])
+def test_plans_start_at_kept_rows(spark, sf0001, job):
+    """Plans that repeat the decoding of the log once per branch outgrow the driver's memory."""
+    J.forget_histories()
+    assert "from_json" not in getattr(J, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
