@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlens import build_history
 from claimlens.operators.events import replay_dedup
+from claimlens.plans import jobs as J
 from claimlens.plans.history import TABLES
 from claimlens.plans.incremental import HistoryStore
 from claimlens.sources.decode import decode_events
@@ -94,3 +95,13 @@ def test_state_on_disk_is_used_and_the_session_keeps_its_setting(spark, sf0001):
     assert any(name.startswith("rocksdb") for s in state for name in s["customMetrics"])
     want = replay_dedup(decode_events(read_watch_log(spark, f"{sf0001}/watch_log.parquet"))).count()
     assert spark.read.parquet(f"{root}/rows").count() == want
+
+
+def test_many_files_are_streamed_in_two_batches(spark, sf0001, tmp_path):
+    log = read_watch_log(spark, f"{sf0001}/watch_log.parquet")
+    log.repartition(5).write.parquet(f"{tmp_path}/watch_log.parquet")
+    store = J._streamed_store(spark, str(tmp_path), "stream_history")
+    assert len(store._manifests()) == 2
+    want = build_history(log)
+    for t in ("pod", "pvc", "pod_mount"):
+        assert bag(store.table(t)) == bag(want.table(t)), t
