@@ -11,7 +11,8 @@ occur nowhere else.
    with more of them than its bound allows has no links.
 3. For what is left, n-grams are ordered from rare to common. Linked sets share
    one of the first (1 - t) * size + 1. Classes that share such an n-gram go to
-   the same block.
+   the same block. Blocks hold all that is connected in this way, as long as that is
+   little; as a corpus grows, ever more of it is, and then each n-gram's classes have their own.
 4. In each block the product is computed in tiles, and overlaps are compared with
    the sizes. A tile returns links that keep its connected classes connected, not
    all pairs.
@@ -183,7 +184,13 @@ def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     rare = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - (F.col("size") - F.size("shared"))
     shared = checkpointed(shared.where(rare > 0).withColumn("rare", F.slice("shared", 1, rare.cast("int"))).select("id", "size", F.col("shared.gram").alias("grams"), F.array_distinct("rare.first").alias("firsts")))
     blocks = connected_components(shared.select(F.col("id").alias("a"), F.explode("firsts").alias("b"))).withColumnRenamed("node", "id")
-    placed = shared.drop("firsts").join(blocks, "id")
+    placed = shared.join(blocks, "id")
+
+    # Most classes of a block beyond one tile share n-grams with few of the others. They go by
+    # the first class that has such an n-gram, unless that makes more copies than pairs of tiles do.
+    kinds = placed.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"), F.avg(F.size("firsts")).alias("copies"))
+    groups = F.when(F.col("copies") < F.col("tiles"), F.col("firsts")).otherwise(F.array("component"))
+    placed = placed.join(kinds, "component").select("id", "size", "grams", F.explode(groups).alias("component"))
 
     # blocks of more than one tile: every pair of tiles is a block of its own
     tiles = placed.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
