@@ -25,7 +25,7 @@ def test_jobs_share_tables_until_they_are_forgotten(spark, sf0001, tmp_path):
     assert J.resource_counts(spark, folder).first() == J.resource_counts(spark, sf0001).first() != half
 
 
-@pytest.mark.parametrize("job", ["pod_mounts_arrival", "iscsi_volumes_for_pods"])
+@pytest.mark.parametrize("job", ["pod_mounts_arrival", "iscsi_volumes_for_pods", "unresolved_claim_references"])
 def test_plans_start_at_kept_rows(spark, sf0001, job):
     """Plans that repeat the decoding of the log once per branch outgrow the driver's memory."""
     J.forget_histories()
