@@ -22,7 +22,7 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 #: Bytes of text that a task turns into arrays at a time; a longer row is taken alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:

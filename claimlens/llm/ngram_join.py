@@ -37,6 +37,8 @@ COUNTED = 4
 TILE = 1024
 #: N-grams multiplied at a time.
 COLUMNS = 4096
+#: N-grams that so many documents of a tile hold, or fewer, aren't multiplied.
+FEW_HOLDERS = 16
 
 _WORD = np.ones(256, bool)
 _WORD[[0x20, *range(9, 14)]] = False
@@ -93,16 +95,27 @@ def _each_slice(docs: DataFrame, make, schema: str) -> DataFrame:
 
 def connected_in_tile(sizes: np.ndarray, row: np.ndarray, gram: np.ndarray, percent: int) -> np.ndarray:
     """For each document the first one that it is connected with; row and gram are the incidences."""
+    n = len(sizes)
     _, column = np.unique(gram, return_inverse=True)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    n, overlap = len(sizes), 0
+    # rows that share a doc_id may list an n-gram more than once
+    column, row = np.divmod(np.unique(column * n + row), n)
+    holders = np.bincount(column)
+    overlap = np.zeros((n, n), np.float32)
+    few = holders[column] <= FEW_HOLDERS
+    # most n-grams of a large group are in few of its documents, whose pairs are counted one by one
+    some, own = row[few], column[few]
+    for k in range(1, FEW_HOLDERS):
+        pair = np.flatnonzero(own[k:] == own[:-k])
+        np.add.at(overlap, (some[pair], some[pair + k]), np.float32(1))
+    overlap += overlap.T
+    # the common ones are multiplied as a matrix, without gaps between their numbers
+    row, column = row[~few], (np.cumsum(holders > FEW_HOLDERS) - 1)[column[~few]]
     for c in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
         a, b = np.searchsorted(column, [c, c + COLUMNS])
-        part = np.zeros((n, COLUMNS), np.float32)
+        part = np.zeros((n, min(COLUMNS, int(column[-1]) + 1 - c)), np.float32)
         part[row[a:b], column[a:b] - c] = 1
-        overlap = overlap + part @ part.T
-    overlap = np.asarray(overlap, np.float64).reshape(n, n) if len(column) else np.zeros((n, n))
+        overlap += part @ part.T
+    overlap = overlap.astype(np.float64)
     linked = 100 * overlap >= percent * (sizes[:, None] + sizes[None, :] - overlap)
     np.fill_diagonal(linked, True)
     label = np.arange(n)
@@ -138,7 +151,9 @@ def _links_in_blocks(incidences: DataFrame, percent: int) -> DataFrame:
         if held is not None and len(held):
             yield solve(held)
 
-    return incidences.repartition("block").sortWithinPartitions("block").mapInPandas(run, "a long, b long")
+    # few rows can be much work, so their tasks aren't put together by size
+    tasks = int(incidences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return incidences.repartition(tasks, "block").sortWithinPartitions("block").mapInPandas(run, "a long, b long")
 
 
 def jaccard_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
