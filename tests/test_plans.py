@@ -7,7 +7,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimlens import build_history
 from claimlens.plans import jobs as J
 from claimlens.sources.watch_log import read_capture_files
 
@@ -33,6 +35,14 @@ def test_plan_stays_on_the_jvm_without_pairs(spark, sf0001, name):
         assert op not in plan, f"{name}: {op}"
 
 
+def test_a_change_type_written_with_escapes_counts(spark):
+    # made-up capture line for the test
+    line = (r'{"type":"\u0041DDED","object":{"kind":"Pod","metadata":{"uid":"p1","name":"web","namespace":"a",'
+            '"resourceVersion":"1","creationTimestamp":"2024-01-01T00:00:00Z"},"spec":{"containers":[]}}}')
+    log = spark.sql("select 'pods' kind, timestamp'2024-01-01 00:00:01' observed_at").withColumn("json", F.lit(line))
+    assert [r.uid for r in build_history(log).pod.collect()] == ["p1"]
+
+
 def test_read_raw_capture_files(spark):
     folder = tempfile.mkdtemp(prefix="claimlens-capture-")
     os.makedirs(f"{folder}/pods")
@@ -50,7 +60,5 @@ def test_read_raw_capture_files(spark):
     log = read_capture_files(spark, {"pods": f"{folder}/pods"})
     rows = log.collect()
     assert [r.json for r in rows] == lines and all(r.kind == "pods" and r.observed_at for r in rows)
-    from claimlens import build_history
-
     pod = build_history(log).pod.collect()
     assert len(pod) == 1 and pod[0].delete_time is not None
