@@ -35,7 +35,7 @@ def test_plan_stays_on_the_jvm_without_pairs(spark, sf0001, name):
         assert op not in plan, f"{name}: {op}"
 
 
-@pytest.mark.parametrize("name", ["iscsi_volumes_for_pods", "mount_mode_differences"])
+@pytest.mark.parametrize("name", ["iscsi_volumes_for_pods", "unresolved_claim_references", "mount_mode_differences"])
 def test_tables_that_grow_with_the_log_are_not_sent_through_the_driver(spark, sf0001, name):
     plan = getattr(J, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
