@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from claimlens.functions import backend_id, ipv4_to_long, join_access_modes, join_command, quantity_to_bytes
-from claimlens.operators.intervals import AXIS_MAX, ancestors, dyadic_cover, steps
+from claimlens.operators.intervals import AXIS_MAX, ancestors, dyadic_cover, ranked_ends, steps
 from claimlens.operators.sweeps import latest
 
 
@@ -95,3 +95,26 @@ def test_points_looked_up_in_steps(spark):
     found = latest(rows, ["k"], [F.col("t"), F.col("asked").asc_nulls_first()], F.floor(F.col("t") / 50), ["last"]).filter("asked = 1")
     got = {(r.k, r.t): r.best for r in found.select("k", "t", "last.best").collect()}
     assert got == {(k, t): max((v for key, lo, hi, v in spans if key == k and lo <= t <= hi), default=None) for k, t in points}
+
+
+def test_steps_of_a_key_in_many_ranges(spark):
+    """Ranges of a width of 16 split the edges of a key; shared and far edges count, too."""
+    rng = random.Random(7)
+    spans = [("a", lo := rng.randrange(300), lo + rng.randrange(-3, 200), rng.randrange(99)) for _ in range(60)]
+    spans += [("a", 0, 40, 7), ("a", 0, AXIS_MAX, 0), ("b", 5, 5, 1)]
+    known = steps(spark.createDataFrame(spans, "k string, lo long, hi long, v long"), ["k"], "lo", "hi", "v", "max", width=16)
+    edges = {(k, t) for k, lo, hi, _ in spans if lo <= hi for t in (lo, hi + 1)}
+    assert {(r.k, r.edge): r.best for r in known.collect()} == {
+        (k, t): max((v for key, lo, hi, v in spans if key == k and lo <= t <= hi), default=None) for k, t in edges}
+
+
+def test_edges_are_looked_up_on_as_many_levels_as_their_key_needs(spark):
+    rows = spark.createDataFrame([("a", 10**15, 3 * 10**15, 1), ("b", 5, 9, 2), ("b", 7, 8, 3)], "k string, lo long, hi long, v long")
+    ranks = {(r.k, r.edge): (r.rank, r.ends) for r in ranked_ends(rows, ["k"], "lo", "hi", "v").collect()}
+    assert ranks == {("a", 10**15): (0, 2), ("a", 3 * 10**15 + 1): (1, 2),
+                     ("b", 5): (0, 4), ("b", 7): (1, 4), ("b", 9): (2, 4), ("b", 10): (3, 4)}
+
+
+def test_a_byte_count_is_a_short_expression(spark):
+    plan = spark.range(1).select(quantity_to_bytes(F.col("id").cast("string")))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 10_000
