@@ -5,7 +5,10 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from claimlens import build_history
 from claimlens.plans import jobs as J
+from claimlens.plans.history import kind_events
+from claimlens.sources.watch_log import POD
 
 
 def test_jobs_share_tables_until_they_are_forgotten(spark, sf0001, tmp_path):
@@ -30,3 +33,22 @@ def test_plans_start_at_kept_rows(spark, sf0001, job):
     """Plans that repeat the decoding of the log once per branch outgrow the driver's memory."""
     J.forget_histories()
     assert "from_json" not in getattr(J, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_kept_rows_are_not_written_to_disk_twice(spark, sf0001):
+    J.forget_histories()
+    J.resource_counts(spark, sf0001).first()
+    spark.catalog.clearCache()
+    pods = J.history(spark, sf0001).pods
+    assert pods.storageLevel.useMemory and not pods.storageLevel.useDisk
+
+
+def test_text_of_deletions_is_not_shuffled(spark, sf0001):
+    log = J.watch_log(spark, sf0001)
+    events = build_history(log).pod_events
+    assert events.filter("type = 'DELETED'").count() > 0
+    assert events.filter("type = 'DELETED' and (json is not null or spec is not null)").isEmpty()
+    assert events.filter("type = 'ADDED' and json is null").isEmpty()
+    rest = [c for c in events.columns if c not in ("json", "spec")]
+    whole = kind_events(log, POD, ("ADDED", "DELETED"))
+    assert sorted(map(str, events.select(*rest).collect())) == sorted(map(str, whole.select(*rest).collect()))
