@@ -52,3 +52,10 @@ def test_text_of_deletions_is_not_shuffled(spark, sf0001):
     rest = [c for c in events.columns if c not in ("json", "spec")]
     whole = kind_events(log, POD, ("ADDED", "DELETED"))
     assert sorted(map(str, events.select(*rest).collect())) == sorted(map(str, whole.select(*rest).collect()))
+
+
+def test_mount_requests_are_worked_out_once(spark, sf0001):
+    """Matching claims reads them three times; each time the containers of all pods would be unfolded."""
+    J.forget_histories()
+    J.mount_asof_backward(spark, sf0001)
+    assert J.history(spark, sf0001).mounts.storageLevel.useMemory
