@@ -7,8 +7,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.sources.decode import decode_with_spec, status_events
-from claimlens.sources.watch_log import WATCH_LOG_SCHEMA
+from claimlens.sources.decode import decode_events, decode_with_spec, status_events
+from claimlens.sources.watch_log import WATCH_LOG_SCHEMA, read_watch_log
 
 from tests.logs import at
 
@@ -45,3 +45,8 @@ def test_only_whole_lines_are_events(spark):
 def test_a_field_of_another_shape_is_null_and_the_rest_stays(spark, stream, odd, field, want):
     row = decode_with_spec(frame(spark, stream, [odd])).select("uid", "rv", F.col(field).alias("kept")).collect()
     assert row == [("u", 7, want)]
+
+
+def test_a_line_is_checked_once_however_often_it_is_filtered(spark, sf0001):
+    events = decode_events(read_watch_log(spark, f"{sf0001}/watch_log.parquet")).filter("type = 'ADDED'")
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("concat([, json") == 1
