@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from claimlens import build_history
 from claimlens.plans import jobs as J
 from claimlens.plans.history import kind_events
-from claimlens.sources.watch_log import POD
+from claimlens.sources.watch_log import POD, WATCH_LOG_SCHEMA
+
+from tests.logs import LogBuilder, at
 
 
 def test_jobs_share_tables_until_they_are_forgotten(spark, sf0001, tmp_path):
@@ -59,3 +63,22 @@ def test_mount_requests_are_worked_out_once(spark, sf0001):
     J.forget_histories()
     J.mount_asof_backward(spark, sf0001)
     assert J.history(spark, sf0001).mounts.storageLevel.useMemory
+
+
+def test_only_deletions_of_pods_are_grouped_by_version(spark, sf0001):
+    """Grouping the other events too would shuffle the text of all pods twice."""
+    pods = build_history(J.watch_log(spark, sf0001), persist=False).pods
+    _, by_version = pods._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(kind", 1)
+    assert re.search(r"Contains\(json#\d+, DELETED\)", by_version) and not re.search(r"Contains\(json#\d+, ADDED\)", by_version)
+
+
+def test_copies_do_not_change_when_a_pod_began_and_ended(spark):
+    log = LogBuilder()
+    log.pod("ADDED", "p1", "one", 10, mounts=["x"])
+    log.pod("DELETED", "p1", "one", 10, deleted=30)
+    log.pod("DELETED", "p1", "one", 10, deleted=40)
+    first, older, _ = log.rows
+    again = [(row[0], at(500), *row[2:]) for row in (first, older)]
+    want = build_history(log.frame(spark)).pod.collect()
+    assert [r.delete_time.timestamp() for r in want] == [at(40).timestamp()]
+    assert build_history(spark.createDataFrame([*log.rows, *again], WATCH_LOG_SCHEMA)).pod.collect() == want
