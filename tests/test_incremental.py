@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections import Counter
 
 import pytest
@@ -181,3 +182,21 @@ def test_a_late_claim_reads_only_the_bucket_of_its_name(spark, monkeypatch):
     assert {name: len(buckets) for name, buckets in asked.items() if buckets} == dict.fromkeys(
         ["keys", "claims_fold", "closures", "pvc", "mounts_by_claim_name", "claims_by_name", "requests", "pod_mount"], 1)
     assert store.table("pod_mount").filter("pvc_uid is not null").select("pod_uid", "pvc_uid").collect() == [("p7", "c7")]
+
+
+def test_the_three_kinds_are_merged_side_by_side(spark, monkeypatch):
+    """One after the other, dozens of small jobs keep most cores waiting."""
+    rows = _late_claim_log().rows
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="claimlens-store-"), buckets=2)
+    store.build(spark.createDataFrame(rows[:4], WATCH_LOG_SCHEMA))
+    fold, all_begun = HistoryStore._merge_fold, threading.Barrier(3, timeout=60)
+
+    def wait_for_the_others(self, *args):
+        all_begun.wait()
+        return fold(self, *args)
+
+    monkeypatch.setattr(HistoryStore, "_merge_fold", wait_for_the_others)
+    store.merge(spark.createDataFrame(rows[4:], WATCH_LOG_SCHEMA))
+    want = build_history(spark.createDataFrame(rows, WATCH_LOG_SCHEMA))
+    for t in TABLES:
+        assert bag(store.table(t)) == bag(want.table(t)), t
